@@ -38,6 +38,12 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a large shuffle should be able to keep busy."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Share a scan of a few small files among all cores; larger scans are left as they are.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scorewright.functions.vectors import quoted
+
 
 def hash_bucket(key: str, salt: str, n_buckets: int) -> Column:
     """The first eight hex digits of ``md5(salt:key)``, modulo ``n_buckets``.
@@ -12,5 +14,5 @@ def hash_bucket(key: str, salt: str, n_buckets: int) -> Column:
     MD5 is available in every database, so a bucket can be recomputed outside Spark. Different salts
     give independent buckets.
     """
-    digest = F.md5(F.concat(F.lit(f"{salt}:"), F.col(key).cast("string")))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % n_buckets).cast("int")
+    digits = f"left(md5('{salt}:' || string({quoted(key)})), 8)"
+    return F.expr(f"int(bigint(conv({digits}, 16, 10)) % {n_buckets})")

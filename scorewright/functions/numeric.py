@@ -27,11 +27,16 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def array_literal(values: ArrayLike, element_type: str = "double") -> str:
+    """SQL for an array of numbers. It is one string, not one expression each, until it is folded."""
+    listed = ",".join(map(repr, np.asarray(values).tolist()))
+    texts = f"split('{listed}', ',')" if listed else "array()"
+    return f"cast({texts} as array<{element_type}>)"
+
+
 def constant_array(values: ArrayLike, element_type: str = "double") -> Column:
-    """An array literal. It reaches the JVM as one string and is folded during planning."""
-    elements = np.asarray(values).tolist()
-    texts = F.split(F.lit(",".join(map(repr, elements))), ",") if elements else F.array()
-    return texts.cast(f"array<{element_type}>")
+    """An array of numbers that is the same for all rows."""
+    return F.expr(array_literal(values, element_type))
 
 
 def sigmoid(log_odds: Column) -> Column:

@@ -1,64 +1,13 @@
-"""Strict reading of numbers in text.
+"""What counts as a number in text.
 
-Spark's casts also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats. None of those is a
-measurement, so text is matched against the decimal grammar before it is cast.
+Casts also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats. None of those is a
+measurement, so text is matched against these patterns before it is cast.
 """
 
-from __future__ import annotations
-
-from enum import IntEnum
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from scorewright.functions.numeric import is_finite
-
 WHITE_SPACE = " \t\r\n"
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-
-# Possessive quantifiers keep matching linear, and off the stack, on very long lines.
-INTEGER = r"[+-]?+[0-9]++"
-NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-
-
-class FieldKind(IntEnum):
-    """What a field holds. A column needs the largest kind among its fields."""
 
-    EMPTY = 0
-    INT = 1
-    BIGINT = 2
-    DOUBLE = 3
-    STRING = 4
+# Each text matches in one way only, which keeps backtracking linear.
+INTEGER = r"[+-]?[0-9]+"
+NUMBER = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-
-def strip(text: Column) -> Column:
-    """Remove spaces, tabs, CR and LF from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text matches a pattern."""
-    return text.rlike(rf"\A{pattern}\z")
-
-
-def field_kind(text: Column) -> Column:
-    """The narrowest :class:`FieldKind` that holds a stripped field."""
-    number = text.cast("double")
-    fractional = F.when(is_finite(number), FieldKind.DOUBLE.value).otherwise(FieldKind.STRING.value)
-    whole = (
-        F.when(number.between(INT_MIN, INT_MAX), FieldKind.INT.value)
-        .when(text.try_cast("bigint").isNotNull(), FieldKind.BIGINT.value)
-        .otherwise(fractional)
-    )
-    return (
-        F.when(matches(text, INTEGER), whole)
-        .when(matches(text, NUMBER), fractional)
-        .when(text == "", FieldKind.EMPTY.value)
-        .otherwise(FieldKind.STRING.value)
-    )
-
-
-def parse_label(text: Column) -> Column:
-    """0.0 or 1.0 for stripped text that is numerically 0 or 1, however spelled; otherwise null."""
-    number = text.cast("double")
-    return F.when(matches(text, NUMBER), F.when(number == 0, 0.0).when(number == 1, 1.0))
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1

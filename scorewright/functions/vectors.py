@@ -11,12 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from scorewright.functions.numeric import array_sum, constant_array
+from scorewright.functions.numeric import array_literal, array_sum, constant_array
 
 # Index of the additional cell, of value 1, through which rows are counted beside their values.
 ROW_MARKER = -1
@@ -45,6 +43,11 @@ def sparse_features(names: Sequence[str]) -> Column:
     return features.alias("features", metadata={"width": len(names), "names": list(names)})
 
 
+def needed_width() -> Column:
+    """An aggregate: the least number of features that covers every stored index."""
+    return F.expr("coalesce(max(array_max(features.indices)) + 1L, 0)")
+
+
 def with_width(rows: DataFrame, width: int) -> DataFrame:
     """Record the number of features, for sources that learn it from the data."""
     return rows.withMetadata("features", {"width": width})
@@ -67,9 +70,9 @@ def names_of(rows: DataFrame) -> list[str]:
 
 def stored_cells() -> Column:
     """A generator of one ``(index, value)`` per stored value, and one ``ROW_MARKER`` per row."""
-    indices = F.concat(F.array(F.lit(ROW_MARKER)), "features.indices")
-    values = F.concat(F.array(F.lit(1.0)), "features.values")
-    return F.inline(F.arrays_zip(indices, values)).alias("index", "value")
+    indices = f"concat(array({ROW_MARKER}), features.indices)"
+    values = "concat(array(1d), features.values)"
+    return F.expr(f"inline(arrays_zip({indices}, {values})) as (index, value)")
 
 
 def map_stored(term: Callable[[Column, Column], Column]) -> Column:
@@ -79,8 +82,9 @@ def map_stored(term: Callable[[Column, Column], Column]) -> Column:
 
 def dot(weights: np.ndarray) -> Column:
     """The dot product of the features with one weight per feature."""
-    table = constant_array(weights)
-    return array_sum(map_stored(lambda index, value: value * table[index]))
+    product = f"(index, value) -> value * {array_literal(weights)}[index]"
+    products = f"zip_with(features.indices, features.values, {product})"
+    return F.expr(f"aggregate({products}, 0d, (total, product) -> total + product)")
 
 
 def sum_terms(term: Callable[[Column, Column], Column], at_zero: np.ndarray) -> Column:
@@ -107,17 +111,3 @@ def centred_dot(centres: np.ndarray, weights: np.ndarray) -> Column:
     return sum_terms(
         lambda index, value: (value - centre_of[index]) * weight_of[index], -centres * weights
     )
-
-
-def ml_vector(width: int) -> Column:
-    """The features as an MLlib sparse vector, in a column named ``vector``.
-
-    SQL has no constructor for that type, but the JSON reader produces it. Going through JSON is
-    exact and avoids both a Python worker and a dense intermediate.
-    """
-    fields = F.struct(
-        F.lit(0).alias("type"), F.lit(width).alias("size"), "features.indices", "features.values"
-    )
-    text = F.to_json(F.struct(fields.alias("vector")))
-    vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
-    return vector.alias("vector", metadata={"ml_attr": {"num_attrs": width}})

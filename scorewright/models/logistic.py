@@ -1,4 +1,4 @@
-"""Single logistic regressions, fitted by MLlib.
+"""Single logistic regressions, fitted by MLlib to rows with a ``label`` and a ``vector``.
 
 MLlib standardizes internally without centring the rows, so sparse features stay sparse and any
 width works. For several related fits at once, see :mod:`scorewright.models.shared_fits`.
@@ -6,9 +6,6 @@ width works. For several related fits at once, see :mod:`scorewright.models.shar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -16,14 +13,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.frames import cached
 from scorewright.functions.numeric import all_finite
-from scorewright.functions.vectors import ml_vector, names_of, width_of
+from scorewright.functions.vectors import names_of
 from scorewright.models.linear import NO_PENALTY, LinearModel, Penalty
-from scorewright.operators.balancing import class_counts, require_both_classes
-from scorewright.operators.moments import MAX_MODEL_WIDTH, require_width
 
 UNTIL_CONVERGED = 1000
+TOLERANCE = 1e-5
 
 # An iteration does little work per row, so it pays to run it in fewer, fuller tasks than the scan.
 ROWS_PER_TASK = 200_000
@@ -31,24 +26,24 @@ MIN_TASKS = 4
 
 
 def fit_logistic(
-    rows: DataFrame, penalty: Penalty = NO_PENALTY, max_iter: int = UNTIL_CONVERGED
+    vectors: DataFrame, penalty: Penalty = NO_PENALTY, max_iter: int = UNTIL_CONVERGED
 ) -> LinearModel:
-    """Minimize the mean log-loss of labelled rows plus a penalty."""
-    with _training_vectors(rows) as vectors:
-        fitted = _estimator("vector", penalty, max_iter).fit(vectors)
+    """Minimize the mean log-loss plus a penalty."""
+    fitted = _estimator("vector", penalty, max_iter).fit(_in_full_tasks(vectors))
     return LinearModel(fitted.intercept, fitted.coefficients.toArray())
 
 
-def fit_scoring_model(rows: DataFrame, penalty: Penalty) -> PipelineModel:
+def fit_scoring_model(vectors: DataFrame, penalty: Penalty) -> PipelineModel:
     """Feature order, scaling and classifier as one model that applies to unpacked tables.
 
     The scaler does not centre. Centring would only move the intercept, and make the vectors dense.
     """
-    assembler = VectorAssembler(inputCols=names_of(rows), outputCol="vector", handleInvalid="keep")
+    names = names_of(vectors)
+    assembler = VectorAssembler(inputCols=names, outputCol="vector", handleInvalid="keep")
     scaler = StandardScaler(inputCol="vector", outputCol="scaled")
     stages = [scaler, _estimator("scaled", penalty, UNTIL_CONVERGED)]
-    with _training_vectors(rows) as vectors:
-        return PipelineModel([assembler, *Pipeline(stages=stages).fit(vectors).stages])
+    fitted = Pipeline(stages=stages).fit(_in_full_tasks(vectors))
+    return PipelineModel([assembler, *fitted.stages])
 
 
 def apply_scoring_model(model: PipelineModel, table: DataFrame, *kept: str) -> DataFrame:
@@ -64,13 +59,10 @@ def _estimator(features: str, penalty: Penalty, max_iter: int) -> LogisticRegres
         regParam=penalty.reg_param,
         elasticNetParam=penalty.elastic_net,
         maxIter=max_iter,
+        tol=TOLERANCE,
     )
 
 
-@contextmanager
-def _training_vectors(rows: DataFrame) -> Iterator[DataFrame]:
-    width = require_width(width_of(rows), MAX_MODEL_WIDTH)
-    with cached(rows.select("label", ml_vector(width))) as vectors:
-        counts = class_counts(vectors)
-        require_both_classes(*counts)
-        yield vectors.coalesce(max(MIN_TASKS, sum(counts) // ROWS_PER_TASK))
+def _in_full_tasks(vectors: DataFrame) -> DataFrame:
+    n_tasks = max(MIN_TASKS, vectors.count() // ROWS_PER_TASK)
+    return vectors.select("label", "vector").coalesce(n_tasks)

@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.functions.vectors import width_of
 from scorewright.models.linear import LinearModel, Penalty
 from scorewright.models.newton import NewtonSearch
 from scorewright.operators.balancing import (
@@ -26,7 +27,7 @@ from scorewright.operators.balancing import (
     require_both_classes,
     require_non_negative,
 )
-from scorewright.operators.blocks import Block, BlockTable
+from scorewright.operators.blocks import Block, aggregate_blocks
 from scorewright.operators.moments import Census, Moments, reciprocal
 from scorewright.operators.splitting import TRAIN
 
@@ -49,10 +50,10 @@ def fit_together(rows: DataFrame, census: Census, fits: Sequence[Fit]) -> list[L
     """Fit all models to cached rows. A fit with a basis needs a ``covariance_census``."""
     if "part" in rows.columns:
         rows = rows.where(F.col("part").isin([part for fit in fits for part in fit.parts]))
-    table = BlockTable(rows)
+    n_partitions = rows.rdd.getNumPartitions()
     searches = [_Search(fit, census) for fit in fits]
     while probes := {at: search.probe() for at, search in enumerate(searches) if not search.done}:
-        for at, sums in _measure_all(table, probes).items():
+        for at, sums in _measure_all(rows, n_partitions, probes).items():
             searches[at].advance(*sums)
     return [search.model() for search in searches]
 
@@ -82,12 +83,14 @@ class _Probe(NamedTuple):
     centres: np.ndarray
 
 
-def _measure_all(table: BlockTable, probes: dict[int, _Probe]) -> dict[int, tuple]:
-    n_values = sum(table.width + len(probe.columns) ** 2 for probe in probes.values())
-    return table.aggregate(
+def _measure_all(rows: DataFrame, n_partitions: int, probes: dict[int, _Probe]) -> dict[int, tuple]:
+    n_values = sum(width_of(rows) + len(probe.columns) ** 2 for probe in probes.values())
+    return aggregate_blocks(
+        rows,
         lambda block: {at: _measure(block, probe) for at, probe in probes.items()},
         n_bytes=8 * n_values,
         combine=lambda left, right: tuple(a + b for a, b in zip(left, right)),
+        n_partitions=n_partitions,
     )
 
 

@@ -1,0 +1,38 @@
+"""Handing rows over to MLlib."""
+
+from __future__ import annotations
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from scorewright.functions.vectors import width_of
+from scorewright.operators.balancing import class_counts, require_both_classes
+from scorewright.operators.moments import MAX_MODEL_WIDTH, require_width
+from scorewright.operators.splitting import training_rows
+from scorewright.run import Run
+
+
+def stage_vectors(run: Run, rows: DataFrame) -> DataFrame:
+    """Write the rows as the run's ``vectors`` and read them back with an MLlib ``vector`` column.
+
+    MLlib ships its input's lineage with every task of every iteration, and recomputes it for a lost
+    executor; a written table cuts it short. The features are written in the layout of a sparse
+    MLlib vector, so reading them as one converts nothing. Each ``part`` gets files of its own, so
+    samples drawn from the training files do not depend on the held-out rows.
+
+    Fails unless the training rows hold both classes.
+    """
+    width = require_width(width_of(rows), MAX_MODEL_WIDTH)
+    layout = F.expr(f"struct(0y as type, {width} as size, features.indices, features.values)")
+    table = rows.withColumn("vector", layout).drop("features")
+    is_split = "part" in table.columns
+    run.save("vectors", table, partition_by=["part"] if is_split else [])
+
+    vector = StructField("vector", VectorUDT(), metadata={"ml_attr": {"num_attrs": width}})
+    schema = StructType([*table.schema.fields[:-1], vector])
+    features = F.unwrap_udt("vector").alias("features", metadata=rows.schema["features"].metadata)
+    vectors = run.spark.read.schema(schema).parquet(run.path("vectors")).select("*", features)
+    require_both_classes(*class_counts(training_rows(vectors) if is_split else vectors))
+    return vectors

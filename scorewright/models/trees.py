@@ -11,7 +11,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
@@ -60,12 +59,6 @@ class Node(NamedTuple):
         return self.threshold is None
 
 
-def standardize_vectors(vectors: DataFrame) -> DataFrame:
-    """Replace ``vector`` by its values at mean 0 and sample deviation 1 over these rows."""
-    scaler = StandardScaler(withMean=True, inputCol="vector", outputCol="scaled").fit(vectors)
-    return scaler.transform(vectors).drop("vector").withColumnRenamed("scaled", "vector")
-
-
 def fit_tree(vectors: DataFrame, **settings) -> DecisionTreeRegressionModel:
     """One Gini tree whose leaves hold their share of positive rows."""
     return DecisionTreeRegressor(**GROWTH | {"leafCol": "leaf"} | settings).fit(vectors)

@@ -15,22 +15,19 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import scorewright
+from scorewright.frames import parallelism
 from scorewright.functions.vectors import width_of
 from scorewright.operators.splitting import TRAIN
 
-# Task code travels with the task, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(scorewright)
-
 ROWS_PER_BLOCK = 2048
-MERGE_FAN_IN = 16
-MAX_COLLECTED_BYTES = 64 * 2**20
+MERGE_FAN_IN = 8
+MAX_COLLECTED_BYTES = 32 * 2**20
 
-_SUMMARY_SCHEMA = "origin int, payload binary"
+_SCHEMA = "origin int, payload binary"
 
 type Summary = dict[Hashable, Any]
 
@@ -79,44 +76,40 @@ class Block:
         return matrix
 
 
-class BlockTable:
-    """Rows with ``label``, ``features`` and optionally ``part``, read block by block."""
-
-    def __init__(self, rows: DataFrame):
-        part = F.col("part") if "part" in rows.columns else F.lit(TRAIN)
-        self.width = width_of(rows)
-        self._rows = rows.select("label", part.alias("part"), "features.indices", "features.values")
-        self._n_partitions = self._rows.select("part").rdd.getNumPartitions()
+def aggregate_blocks(
+    rows: DataFrame,
+    summarize: Callable[[Block], Summary],
+    n_bytes: int,
+    combine: Callable[[Any, Any], Any] = operator.add,
+    n_partitions: int | None = None,
+) -> Summary:
+    """Summarize labelled rows block by block, in one pass, and combine the values of each key.
 
-    def aggregate(
-        self,
-        summarize: Callable[[Block], Summary],
-        n_bytes: int,
-        combine: Callable[[Any, Any], Any] = operator.add,
-    ) -> Summary:
-        """Summarize every block in one pass and combine the values that share a key.
+    ``n_bytes`` is about the size of one summary. Executors merge summaries until those that remain
+    are few and small enough to collect. Knowing ``n_partitions`` can save them the first merge.
+    """
+    width = width_of(rows)
 
-        ``n_bytes`` is about the size of one summary. Executors merge summaries until those that
-        remain are few and small enough to collect.
-        """
-        width = self.width
+    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_batch(_merged(map(summarize, _blocks(batches, width)), combine))
 
-        def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = (summarize(block) for block in _blocks(batches, width))
-            yield _as_batch(_merged(summaries, combine))
+    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_batch(_merged(_from_batches(batches), combine))
 
-        def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            payloads = (payload.as_buffer() for batch in batches for payload in batch["payload"])
-            yield _as_batch(_merged(map(pickle.loads, payloads), combine))
+    def merged_into(n_tasks: int, summaries: DataFrame) -> DataFrame:
+        return summaries.repartitionById(n_tasks, "origin").mapInArrow(merge_partition, _SCHEMA)
 
-        summaries = self._rows.mapInArrow(summarize_partition, _SUMMARY_SCHEMA)
-        n_summaries = self._n_partitions
-        while n_summaries > max(1, min(MERGE_FAN_IN**2, MAX_COLLECTED_BYTES // max(n_bytes, 1))):
-            n_summaries = math.ceil(n_summaries / MERGE_FAN_IN)
-            regrouped = summaries.repartitionById(n_summaries, "origin")
-            summaries = regrouped.mapInArrow(merge_partition, _SUMMARY_SCHEMA)
-        payloads = summaries.toArrow()["payload"]
-        return _merged((pickle.loads(payload.as_buffer()) for payload in payloads), combine)
+    part = "part" if "part" in rows.columns else f"{TRAIN} as part"
+    columns = rows.selectExpr("label", part, "features.indices", "features.values")
+    summaries = columns.mapInArrow(summarize_partition, _SCHEMA)
+    if n_partitions is None:
+        n_partitions = math.ceil(parallelism(rows.sparkSession) / MERGE_FAN_IN)
+        summaries = merged_into(n_partitions, summaries)
+    collectable = max(1, min(MERGE_FAN_IN**2, MAX_COLLECTED_BYTES // max(n_bytes, 1)))
+    while n_partitions > collectable:
+        n_partitions = math.ceil(n_partitions / MERGE_FAN_IN)
+        summaries = merged_into(n_partitions, summaries)
+    return _merged(_from_batches(summaries.toArrow().to_batches()), combine)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:
@@ -138,6 +131,10 @@ def _as_batch(summary: Summary) -> pa.RecordBatch:
     return pa.record_batch({"origin": origin, "payload": [pickle.dumps(summary)]})
 
 
+def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Summary]:
+    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
+
+
 def _scatter_sum(
     targets: np.ndarray, size: int, factors: np.ndarray, table: np.ndarray, sources: np.ndarray
 ) -> np.ndarray:

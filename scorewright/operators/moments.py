@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scorewright.errors import UnusableDataError
 from scorewright.functions.vectors import ROW_MARKER, stored_cells, width_of
-from scorewright.operators.blocks import Block, BlockTable
+from scorewright.operators.blocks import Block, aggregate_blocks
 from scorewright.operators.splitting import TRAIN
 
 # Widths up to which one value per feature, or per pair of features, is held in memory.
@@ -146,7 +146,7 @@ def covariance_census(rows: DataFrame) -> Census:
     """Like :func:`take_census`, with whole covariance matrices."""
     width = require_width(width_of(rows), MAX_COVARIANCE_WIDTH)
     n_groups = 8 if "part" in rows.columns else 2
-    groups = BlockTable(rows).aggregate(_block_moments, n_groups * 8 * width**2, merge_moments)
+    groups = aggregate_blocks(rows, _block_moments, n_groups * 8 * width**2, merge_moments)
     return Census({key: Moments(*moments) for key, moments in groups.items()}, (width, width))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.errors import UnusableDataError
-from scorewright.operators.blocks import Block, BlockTable
+from scorewright.functions.vectors import width_of
+from scorewright.operators.blocks import Block, aggregate_blocks
 from scorewright.operators.moments import Moments, require_width
 
 # A component with less than this share of the first one's variance is rounding noise.
@@ -63,17 +64,16 @@ def iterated_components(rows: DataFrame, moments: Moments, k: int, seed: int = 0
     """
     if moments.n_rows < 2:
         raise UnusableDataError("principal components need at least two rows")
-    table = BlockTable(rows)
-    n_directions = min(k + SPARE_DIRECTIONS, table.width)
-    require_width(table.width, MAX_BASIS_VALUES // (k + SPARE_DIRECTIONS))
+    width = require_width(width_of(rows), MAX_BASIS_VALUES // (k + SPARE_DIRECTIONS))
+    n_directions = min(k + SPARE_DIRECTIONS, width)
 
     # Scaling a random start by the deviations points it at the features that vary the most.
-    image = np.random.default_rng(seed).standard_normal((table.width, n_directions))
+    image = np.random.default_rng(seed).standard_normal((width, n_directions))
     image *= moments.std[:, None]
     explained = 0.0
     for _ in range(MAX_PASSES):
         basis = np.linalg.qr(image).Q
-        image = _covariance_times(rows, table, moments, basis)
+        image = _covariance_times(rows, moments, basis)
         variances, rotation = _leading_eigenvectors(basis.T @ image, k)
         previous, explained = explained, np.cumsum(variances)
         if np.all(explained - previous <= SETTLED_GAIN * explained):
@@ -103,9 +103,7 @@ def projected(loadings: np.ndarray) -> Column:
     return project("features.indices", "features.values")
 
 
-def _covariance_times(
-    rows: DataFrame, table: BlockTable, moments: Moments, basis: np.ndarray
-) -> np.ndarray:
+def _covariance_times(rows: DataFrame, moments: Moments, basis: np.ndarray) -> np.ndarray:
     centre = moments.mean @ basis
     shared = rows.sparkSession.sparkContext.broadcast(np.asfortranarray(basis))
 
@@ -114,7 +112,7 @@ def _covariance_times(
         return {"product": block.transposed_times(scores), "drift": scores.sum(axis=0)}
 
     try:
-        sums = table.aggregate(multiply, basis.nbytes)
+        sums = aggregate_blocks(rows, multiply, basis.nbytes)
     finally:
         shared.unpersist()
     return (sums["product"] - np.outer(moments.mean, sums["drift"])) / (moments.n_rows - 1)

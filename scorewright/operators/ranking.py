@@ -15,9 +15,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorewright.frames import parallelism
 from scorewright.operators.quantiles import POINTS_PER_SKETCH, sketch_points, sketch_quantiles
 
-BANDS_PER_PARTITION = 4
+BANDS_PER_TASK = 4
 
 
 def area_under_roc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -106,8 +107,7 @@ def thinned_roc_points(scored: DataFrame, by: Sequence[str], max_points: int) ->
 def _counts_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     # Adding 0.0 turns -0.0 into 0.0, which keeps the two in one band.
     scored = scored.select(*by, "label", (F.col("score") + 0.0).alias("score"))
-    n_partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_bands = BANDS_PER_PARTITION * n_partitions
+    n_bands = BANDS_PER_TASK * parallelism(scored.sparkSession)
     cuts = scored.approxQuantile("score", [k / n_bands for k in range(1, n_bands)], 0.25 / n_bands)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     banded = Bucketizer(splits=splits, inputCol="score", outputCol="band").transform(scored)

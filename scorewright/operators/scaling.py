@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,12 @@ def standardized(dense: Column | str, moments: Moments) -> Column:
     return F.transform(dense, lambda value, index: (value - mean[index]) * scale[index])
 
 
+def with_standardized_vector(vectors: DataFrame) -> DataFrame:
+    """Append ``standardized``: the MLlib ``vector`` at mean 0 and deviation 1 over these rows."""
+    scaler = StandardScaler(withMean=True, withStd=True, inputCol="vector", outputCol="standardized")
+    return scaler.fit(vectors).transform(vectors)
+
+
 def with_unit_deviation(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
     """Append ``scaled``: each stored value over its feature's deviation, or 0 if that is 0.
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scorewright.frames import cached
-from scorewright.functions.vectors import with_width
+from scorewright.functions.vectors import needed_width, with_width
 from scorewright.run import Run
 from scorewright.sources import STATUSES, VALID
 
@@ -41,7 +42,13 @@ def valid_for_one_pass(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
     tally = Observation()
     counts = [F.expr(f"count_if(status = '{status}')").alias(status) for status in STATUSES]
     yield valid_only(rows.observe(tally, *counts))
-    _record(run, rows, tally.get)
+    try:
+        counted = tally.get
+    except Py4JJavaError:
+        # If no row was valid, adaptive execution has pruned the empty stage and its observation.
+        set_aside(run, rows)
+    else:
+        _record(run, rows, counted)
 
 
 @contextmanager
@@ -53,8 +60,7 @@ def all_cached(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
     if "line" in rows.columns:
         rows = rows.withColumn("line", F.when(F.col("status") != VALID, F.col("line")))
     with cached(rows):
-        width = F.zeroifnull(F.max(F.array_max("features.indices")) + 1)
-        tallies = rows.groupBy("status").agg(F.count("*"), width).collect()
+        tallies = rows.groupBy("status").agg(F.count("*"), needed_width()).collect()
         _record(run, rows, {status: count for status, count, _ in tallies})
         if "width" in rows.schema["features"].metadata:
             yield rows

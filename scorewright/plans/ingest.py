@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.frames import cached, small_table
-from scorewright.functions.vectors import dense_features, quoted
+from scorewright.functions.vectors import dense_features, needed_width, quoted
 from scorewright.operators.screening import rejected_lines, valid_only
 from scorewright.run import Run
 from scorewright.sources import catalog, csv_lines, sparse_lines
@@ -59,7 +59,7 @@ def sparse_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     run = Run(spark, "sparse_load", output_dir)
     with cached(catalog.usage_lines(spark, data_dir)) as parsed:
         valid = valid_only(parsed)
-        (width,) = valid.agg(F.zeroifnull(F.max(F.array_max("features.indices")) + 1)).first()
+        (width,) = valid.agg(needed_width()).first()
         run.save("quarantine", rejected_lines(parsed, sparse_lines.SKIPPED))
         vectors = valid.select(
             "line_id",

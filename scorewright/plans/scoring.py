@@ -13,6 +13,7 @@ from scorewright.functions.numeric import predicted_class
 from scorewright.models import stored
 from scorewright.models.logistic import apply_scoring_model, fit_scoring_model
 from scorewright.models.multinomial_bayes import MultinomialBayes, count_totals
+from scorewright.models.staging import stage_vectors
 from scorewright.operators.screening import valid_for_one_pass, valid_only
 from scorewright.operators.splitting import TRAIN, held_out_rows, with_holdout
 from scorewright.run import Run
@@ -70,7 +71,8 @@ def fit_save_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     run = Run(spark, "fit_save_score", output_dir)
     with valid_for_one_pass(run, catalog.customers(spark, data_dir)) as rows:
-        fit_scoring_model(rows, RIDGE).write().overwrite().save(run.path("model"))
+        vectors = stage_vectors(run, rows.select("label", "features"))
+    fit_scoring_model(vectors, RIDGE).write().overwrite().save(run.path("model"))
 
     feed = catalog.read_table(spark, data_dir, "customer_feed")
     scored = apply_scoring_model(PipelineModel.load(run.path("model")), feed, "snapshot_id", "id")

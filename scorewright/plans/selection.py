@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 
 from scorewright import settings
 from scorewright.frames import cached, small_table
-from scorewright.functions.vectors import ml_vector, names_of, width_of
+from scorewright.functions.vectors import names_of
 from scorewright.models import trees
 from scorewright.models.gaussian_bayes import GaussianBayes
 from scorewright.models.linear import NO_PENALTY, TERM_SCHEMA, LinearModel
 from scorewright.models.logistic import fit_logistic
 from scorewright.models.multinomial_bayes import MultinomialBayes, count_totals
 from scorewright.models.shared_fits import Fit, fit_together
+from scorewright.models.staging import stage_vectors
 from scorewright.models.tuning import Validation, judge, parts_outside, tune_logistic
 from scorewright.operators import pca
 from scorewright.operators.balancing import UNWEIGHTED, balancing_weights, require_both_classes
 from scorewright.operators.confusion import CELLS
 from scorewright.operators.moments import Census, covariance_census, take_census
 from scorewright.operators.ranking import areas_of
-from scorewright.operators.screening import valid_cached
+from scorewright.operators.scaling import with_standardized_vector
+from scorewright.operators.screening import valid_cached, valid_for_one_pass
 from scorewright.operators.splitting import (
     FOLDS,
     TEST,
@@ -252,31 +254,29 @@ def compare_classifiers(
 ) -> DataFrame:
     """Train the five model families side by side on one split and rank them by test AUC."""
     run = Run(spark, "compare_classifiers", output_dir)
+    with valid_for_one_pass(run, _holdout(spark, data_dir)) as rows:
+        vectors = stage_vectors(run, rows.select("part", "label", "features"))
+    vectors = with_standardized_vector(vectors)
+    training = training_rows(vectors)
+
     growers = {"tree": trees.fit_tree, "forest": trees.fit_forest, "boosted": trees.fit_boosted}
-    with (
-        valid_cached(run, _holdout(spark, data_dir)) as rows,
-        cached(rows.select("part", "label", "features", ml_vector(width_of(rows)))) as vectors,
-        ThreadPoolExecutor(len(growers)) as pool,
-    ):
-        census = take_census(rows)
-        require_both_classes(*census.class_counts([TRAIN]))
-        standardized = trees.standardize_vectors(vectors)
-        growing = {
-            name: pool.submit(inheritable_thread_target(spark)(grow), training_rows(standardized))
+    with ThreadPoolExecutor(len(growers)) as pool:
+        in_thread = inheritable_thread_target(spark)
+        grown = {
+            name: pool.submit(in_thread(grow), training, featuresCol="standardized")
             for name, grow in growers.items()
         }
-        logistic = fit_logistic(training_rows(rows), max_iter=settings.LONG_FIT)
-        bayes = GaussianBayes(census.by_class([TRAIN]), scaling=census.over())
-        scores = {"logistic": logistic.log_odds(), "bayes": bayes.log_odds()}
-
-        scored = held_out_rows(standardized)
-        for name, model in growing.items():
-            predicted = trees.with_probability(model.result(), scored)
-            scored = predicted.select(*scored.columns, F.col("probability").alias(name))
-        scored = run.save("scores", scored.withColumns(scores).drop("part", "features", "vector"))
-
+        logistic = fit_logistic(training, max_iter=settings.LONG_FIT)
+        census = take_census(vectors)
+    bayes = GaussianBayes(census.by_class([TRAIN]), scaling=census.over())
+
+    scores = {"logistic": logistic.log_odds(), "bayes": bayes.log_odds()}
+    scored = held_out_rows(vectors).withColumns(scores)
+    for name, model in grown.items():
+        predicted = trees.with_probability(model.result(), scored)
+        scored = predicted.select(*scored.columns, F.col("probability").alias(name))
     names = [*scores, *growers]
-    aucs = areas_of(scored, [F.col(name) for name in names])
+    aucs = areas_of(run.save("scores", scored.select("label", *names)), list(map(F.col, names)))
     return small_table(
         spark,
         [

@@ -6,15 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewright.frames import cached, small_table
-from scorewright.functions.vectors import ml_vector, names_of, width_of
+from scorewright.frames import small_table
+from scorewright.functions.vectors import names_of, width_of
 from scorewright.models import trees
 from scorewright.models.gaussian_bayes import PARAMETER_SCHEMA, GaussianBayes
 from scorewright.models.linear import NO_PENALTY, TERM_SCHEMA, Penalty
 from scorewright.models.logistic import UNTIL_CONVERGED, fit_logistic
 from scorewright.models.multinomial_bayes import MultinomialBayes, count_totals
 from scorewright.models.shared_fits import Fit, fit_softmax, fit_together
-from scorewright.operators.balancing import balancing_weights, class_counts, require_both_classes
+from scorewright.models.staging import stage_vectors
+from scorewright.operators.balancing import balancing_weights
 from scorewright.operators.moments import take_census
 from scorewright.operators.screening import valid_cached, valid_for_one_pass
 from scorewright.run import Run
@@ -49,11 +50,9 @@ def logistic_elastic_net(
 
 def logistic_lasso(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit lasso logistic regression, which keeps only the standardized features that matter."""
-    run = Run(spark, "logistic_lasso", output_dir)
-    with valid_cached(run, catalog.customers(spark, data_dir)) as rows:
-        moments = take_census(rows).over()
-        model = fit_logistic(rows, LASSO)
-        loss = model.mean_log_loss(rows)
+    vectors = _customer_vectors(Run(spark, "logistic_lasso", output_dir), data_dir)
+    model = fit_logistic(vectors, LASSO)
+    moments, loss = take_census(vectors).over(), model.mean_log_loss(vectors)
     intercept, weights = model.standardized(moments)
     return small_table(
         spark,
@@ -202,22 +201,23 @@ def multinomial_bayes_fit(
     return MultinomialBayes(totals).likelihoods(SMOOTHING)
 
 
+def _customer_vectors(run: Run, data_dir: str) -> DataFrame:
+    with valid_for_one_pass(run, catalog.customers(run.spark, data_dir)) as rows:
+        return stage_vectors(run, rows.select("label", "features"))
+
+
 def _logistic_terms(
     run: Run, data_dir: str, penalty: Penalty, max_iter: int = UNTIL_CONVERGED
 ) -> DataFrame:
-    with valid_cached(run, catalog.customers(run.spark, data_dir)) as rows:
-        moments = take_census(rows).over()
-        model = fit_logistic(rows, penalty, max_iter)
-    return small_table(run.spark, model.terms(names_of(rows), moments), TERM_SCHEMA)
+    vectors = _customer_vectors(run, data_dir)
+    model = fit_logistic(vectors, penalty, max_iter)
+    terms = model.terms(names_of(vectors), take_census(vectors).over())
+    return small_table(run.spark, terms, TERM_SCHEMA)
 
 
 def _grow(
     run: Run, data_dir: str, fit: Callable[[DataFrame], trees.TreeModel]
 ) -> tuple[trees.TreeModel, list[trees.Node]]:
-    with (
-        valid_for_one_pass(run, catalog.customers(run.spark, data_dir)) as rows,
-        cached(rows.select("label", ml_vector(width_of(rows)))) as vectors,
-    ):
-        require_both_classes(*class_counts(vectors))
-        model = fit(vectors)
-    return model, trees.save_and_list_nodes(run, model, names_of(rows))
+    vectors = _customer_vectors(run, data_dir)
+    model = fit(vectors)
+    return model, trees.save_and_list_nodes(run, model, names_of(vectors))

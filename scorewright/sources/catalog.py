@@ -50,9 +50,8 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def customers(spark: SparkSession, data_dir: str, dense: bool = False) -> DataFrame:
     """``satisfaction`` as ``id``, ``target``, ``features``, ``label`` and ``status``."""
     table = read_table(spark, data_dir, "satisfaction")
-    numbered = table.withColumn("row_no", F.col("_metadata.row_index"))
-    packed = pack(numbered, names_except(table, "id", "target"), dense)
-    return labelled_rows(spread(packed, "row_no").drop("row_no"))
+    names = names_except(table, "id", "target")
+    return labelled_rows(pack(spread(table, "_metadata.row_index"), names, dense))
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from scorewright.errors import UnusableDataError
 from scorewright.frames import evaluated_once
-from scorewright.functions.text import WHITE_SPACE, FieldKind, field_kind, parse_label, strip
+from scorewright.functions.csv_fields import BIGINT, EMPTY, INT, SQL_TYPES, TEXT, csv_fields
+from scorewright.functions.text import WHITE_SPACE
 from scorewright.functions.vectors import quoted
 from scorewright.sources import VALID
 
@@ -62,53 +63,33 @@ def parse_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Append ``id``, ``label``, ``features``, ``kinds`` and ``status`` to a table of lines.
 
     The status is the first that applies of ``blank``, ``header``, ``field_count``, ``bad_id``,
-    ``bad_feature``, ``bad_target`` and ``valid``. Most fields are a plain ``0``, so only the others
-    are checked, cast and stored. ``kinds`` holds the :class:`FieldKind` of the key, of each stored
-    feature and of the target, from which column types follow without reading the text again.
+    ``bad_feature``, ``bad_target`` and ``valid``. ``kinds`` tells what the key, each stored feature
+    and the target hold, from which the column types follow without reading the text again.
     """
-    kept = lines.columns
-    fields, key, target = F.col("fields"), F.col("key_text"), F.col("target_text")
-    is_complete = F.size(fields) == layout.n_fields
-    feature_fields = F.when(is_complete, F.slice(fields, 2, layout.n_features))
-    slots = F.transform(feature_fields, lambda text, at: F.when(text == "0", -1).otherwise(at))
-    stored_texts = F.transform("indices", lambda index: strip(fields[index + 1]))
-    tokens = (
-        lines.withColumn("fields", F.split("line", ","))
-        .withColumns(
-            {
-                "key_text": strip(F.element_at(fields, 1)),
-                "target_text": strip(F.element_at(fields, -1)),
-                "indices": F.array_remove(slots, -1),
-            }
-        )
-        .withColumns({"texts": stored_texts, "label": parse_label(target)})
-        .withColumn(
-            "kinds", F.transform(F.concat(F.array(key), "texts", F.array(target)), field_kind)
-        )
-    )
-
-    has_key = F.element_at("kinds", 1).isin(FieldKind.INT.value, FieldKind.BIGINT.value)
-    has_numbers = ~F.arrays_overlap(
-        F.slice("kinds", 2, F.size("texts")), F.lit([FieldKind.EMPTY.value, FieldKind.STRING.value])
-    )
-    values = F.when(has_numbers, F.col("texts").cast("array<double>"))
-    features = F.struct("indices", values.alias("values"))
-    status = (
-        F.when((F.size(fields) == 1) & (key == ""), "blank")
-        .when(key == layout.key_name, "header")
-        .when(~is_complete, "field_count")
-        .when(~has_key, "bad_id")
-        .when(~has_numbers, "bad_feature")
-        .when(F.isnull("label"), "bad_target")
-        .otherwise(VALID)
+    has_key = f"fields.kinds[0] in ({INT}, {BIGINT})"
+    status = F.expr(
+        f"""case
+            when fields.n_fields = 1 and fields.first = '' then 'blank'
+            when is_header then 'header'
+            when fields.n_fields != {layout.n_fields} then 'field_count'
+            when not {has_key} then 'bad_id'
+            when not fields.inner_are_numbers then 'bad_feature'
+            when fields.last != 0 and fields.last != 1 then 'bad_target'
+            else '{VALID}'
+        end as status"""
     )
-    parsed = tokens.select(
-        *kept,
-        F.when(has_key, key.cast("bigint")).alias("id"),
-        "label",
-        features.alias("features", metadata={"width": layout.n_features}),
-        "kinds",
-        status.alias("status"),
+    features = F.struct("fields.indices", "fields.values")
+    parsed = (
+        lines.withColumn("fields", csv_fields("line"))
+        .withColumn("is_header", F.col("fields.first") == layout.key_name)
+        .select(
+            *lines.columns,
+            F.expr(f"if({has_key}, bigint(fields.first), null) as id"),
+            F.expr("case fields.last when 0 then 0d when 1 then 1d end as label"),
+            features.alias("features", metadata={"width": layout.n_features}),
+            F.expr(f"if(fields.n_fields = {layout.n_fields}, fields.kinds, null) as kinds"),
+            status,
+        )
     )
     return parsed.withColumn("status", evaluated_once(F.col("status")))
 
@@ -118,29 +99,28 @@ def infer_columns(parsed: DataFrame, layout: CsvLayout) -> list[CsvColumn]:
 
     Names come from the earliest header. A column without any value is a ``string``.
     """
-    indices = F.concat(F.lit([-1]), "features.indices", F.lit([layout.n_features]))
-    fields = parsed.select(
-        "line_id", "status", F.inline(F.arrays_zip(indices, "kinds")).alias("index", "kind")
+    indices = f"concat(array(-1), features.indices, array({layout.n_features}))"
+    fields = parsed.selectExpr(
+        "line_id",
+        "status = 'header' as is_header",
+        f"inline(arrays_zip({indices}, kinds)) as (index, kind)",
     )
-    is_header = F.col("status") == "header"
-    kind = F.when(~is_header, F.col("kind"))
-    tallies = fields.groupBy((F.col("index") + 2).alias("column_no")).agg(
-        F.count(kind).alias("n_stored"),
-        F.coalesce(F.max(kind), F.lit(FieldKind.EMPTY.value)).alias("widest"),
-        F.count_if(kind == FieldKind.EMPTY.value).alias("n_empty"),
-        F.count_if(kind == FieldKind.STRING.value).alias("n_text"),
-        F.min(F.when(is_header, F.col("line_id"))).alias("first_header"),
+    tallies = fields.groupBy(F.expr("index + 2 as column_no")).agg(
+        F.expr("count_if(not is_header) as n_stored"),
+        F.expr(f"max(if(is_header, {EMPTY}, kind)) as widest"),
+        F.expr(f"count_if(not is_header and kind = {EMPTY}) as n_empty"),
+        F.expr(f"count_if(not is_header and kind = {TEXT}) as n_text"),
+        F.expr("min(if(is_header, line_id, null)) as first_header"),
     )
     by_column = {column_no: tally for column_no, *tally in tallies.collect()}
 
-    unseen = (0, FieldKind.EMPTY, 0, 0, None)
+    unseen = (0, EMPTY, 0, 0, None)
     n_lines, *_, first_header = by_column.get(1, unseen)
     columns = []
     for column_no, name in enumerate(_header_names(parsed, first_header, layout), start=1):
         n_stored, widest, n_empty, n_text, _ = by_column.get(column_no, unseen)
         has_plain_zeros = n_stored < n_lines
-        kind = FieldKind(max(widest, FieldKind.INT) if has_plain_zeros else widest)
-        inferred_type = "string" if kind is FieldKind.EMPTY else kind.name.lower()
+        inferred_type = SQL_TYPES[max(widest, INT) if has_plain_zeros else widest]
         columns.append(CsvColumn(column_no, name, inferred_type, n_empty, n_text))
     return columns
 

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.frames import evaluated_once
-from scorewright.functions.numeric import all_finite
-from scorewright.functions.text import INT_MAX, INT_MIN, INTEGER, NUMBER, matches, parse_label, strip
+from scorewright.functions.text import INT_MAX, INT_MIN, INTEGER, NUMBER, WHITE_SPACE
 from scorewright.sources import VALID
 
 # Statuses of the lines that carry no data, and so are neither loaded nor quarantined.
 SKIPPED = ("blank", "comment")
 
-_SPACE = r" \t\r\n"
-_WELL_FORMED = rf"{NUMBER}(?:[{_SPACE}]++{INTEGER}:{NUMBER})*+"
+# The possessive repetition keeps a line with thousands of pairs off the matcher's stack.
+_WELL_FORMED = rf"\A{NUMBER}(?:[{WHITE_SPACE}]+{INTEGER}:{NUMBER})*+\z"
 
 
 def parse_sparse_lines(lines: DataFrame, counts_only: bool = False) -> DataFrame:
@@ -24,45 +23,38 @@ def parse_sparse_lines(lines: DataFrame, counts_only: bool = False) -> DataFrame
     ``bad_index`` and ``valid``. With ``counts_only``, a valid line with a negative value is marked
     ``valid_signed`` instead, which keeps it away from count models. Explicit zeros stay stored.
     """
-    kept = lines.columns
-    text = F.col("text")
-    numbers = F.split(text, rf"[{_SPACE}:]+").cast("array<double>")
     tokens = (
-        lines.withColumn("text", strip(F.col("line")))
-        .withColumns(
-            {
-                "label_text": F.regexp_extract(text, rf"\A[^{_SPACE}]*+", 0),
-                "numbers": F.when(matches(text, _WELL_FORMED), numbers),
-            }
+        lines.selectExpr("*", f"btrim(line, '{WHITE_SPACE}') as text")
+        .selectExpr(
+            "*",
+            f"regexp_extract(text, '^[^{WHITE_SPACE}]*', 0) as label_text",
+            f"""case when text rlike r'{_WELL_FORMED}'
+                then cast(split(text, '[{WHITE_SPACE}:]+') as array<double>) end as numbers""",
         )
-        .withColumns(
-            {
-                "label": parse_label(F.col("label_text")),
-                "numbered": F.filter("numbers", lambda _, at: at % 2 == 1),
-                "values": F.filter("numbers", lambda _, at: (at % 2 == 0) & (at > 0)),
-            }
+        .selectExpr(
+            "*",
+            rf"""case when label_text rlike r'\A{NUMBER}\z'
+                 then case double(label_text) when 0 then 0d when 1 then 1d end end as label""",
+            "filter(numbers, (number, at) -> at % 2 = 1) as numbered",
+            "filter(numbers, (number, at) -> at % 2 = 0 and at > 0) as values",
         )
     )
-
-    numbered = F.col("numbered")
-    fits_int = F.forall(numbered, lambda index: index.between(INT_MIN, INT_MAX))
-    out_of_order = F.filter(
-        numbered, lambda index, at: index <= F.coalesce(F.get(numbered, at - 1), F.lit(0.0))
-    )
-    status = (
-        F.when(text == "", "blank")
-        .when(text.startswith("#"), "comment")
-        .when(F.isnull("label"), "bad_label")
-        .when(~(all_finite("values") & fits_int), "bad_pair")
-        .when(F.size(out_of_order) > 0, "bad_index")
-        .when(F.lit(counts_only) & (F.array_min("values") < 0), "valid_signed")
-        .otherwise(VALID)
-    )
-    indices = F.transform(numbered, lambda index: (index - 1).try_cast("int"))
-    parsed = tokens.select(
-        *kept,
-        "label",
-        F.struct(indices.alias("indices"), "values").alias("features"),
-        status.alias("status"),
+    status = F.expr(
+        f"""case
+            when text = '' then 'blank'
+            when startswith(text, '#') then 'comment'
+            when label is null then 'bad_label'
+            when numbers is null
+                or array_min(numbered) < {INT_MIN} or array_max(numbered) > {INT_MAX}
+                or array_min(values) = double('-inf') or array_max(values) = double('inf')
+                then 'bad_pair'
+            when array_min(numbered) < 1 or numbered != sort_array(array_distinct(numbered))
+                then 'bad_index'
+            when {counts_only} and array_min(values) < 0 then 'valid_signed'
+            else '{VALID}'
+        end as status"""
     )
+    indices = "transform(numbered, index -> try_cast(index - 1 as int))"
+    features = F.expr(f"struct({indices} as indices, values) as features")
+    parsed = tokens.select(*lines.columns, "label", features, status)
     return parsed.withColumn("status", evaluated_once(F.col("status")))
