@@ -8,7 +8,11 @@ import numpy as np
 
 from scorewright.models.linear import Penalty
 
+# The search ends with the first step that promises less than this. Without a penalty the minimum can
+# lie at infinity, where a feature separates the classes, so it is not pursued as far.
 CONVERGED_GAIN = 1e-9
+UNPENALIZED_CONVERGED_GAIN = 1e-6
+
 MAX_FREE_TERMS = 2048
 MAX_HALVINGS = 30
 MAX_SWEEPS = 500
@@ -32,6 +36,7 @@ class NewtonSearch:
         is_penalized = np.arange(len(start)) > 0
         self._l1, self._l2 = penalty.l1 * is_penalized, penalty.l2 * is_penalized
         self._penalty = penalty
+        self._least_gain = CONVERGED_GAIN if penalty.reg_param else UNPENALIZED_CONVERGED_GAIN
         self._steps_left = max_steps
         self._halvings_left = MAX_HALVINGS
         self._best, self._best_objective = start, math.inf
@@ -63,7 +68,7 @@ class NewtonSearch:
         self.point[free] = after
         self.free = self._free_terms(slope)
         self._steps_left -= 1
-        self.done = gain + held_back @ held_back < CONVERGED_GAIN
+        self.done = gain + held_back @ held_back < self._least_gain
 
     def _steepness(self, slope: np.ndarray) -> np.ndarray:
         """How fast each term alone could lower the objective; all zero at the minimum."""

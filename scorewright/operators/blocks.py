@@ -27,6 +27,7 @@ ROWS_PER_BLOCK = 2048
 MERGE_FAN_IN = 8
 MAX_COLLECTED_BYTES = 32 * 2**20
 
+_TERMS_PER_CHUNK = 1024
 _SCHEMA = "origin int, payload binary"
 
 type Summary = dict[Hashable, Any]
@@ -39,7 +40,7 @@ class Block:
         self._batch = batch
         self.width = width
         self.n_rows = batch.num_rows
-        self.indices = batch["indices"].flatten().to_numpy()
+        self.indices = batch["indices"].flatten().to_numpy().astype(np.intp)
         self.values = batch["values"].flatten().to_numpy()
         self.row_of = np.repeat(np.arange(self.n_rows), batch["indices"].value_lengths().to_numpy())
 
@@ -141,5 +142,14 @@ def _scatter_sum(
     """``result[targets[k]] += factors[k] * table[sources[k]]`` for every stored value ``k``."""
     if table.ndim == 1:
         return np.bincount(targets, factors * table[sources], size)
-    columns = [np.bincount(targets, factors * column[sources], size) for column in table.T]
-    return np.array(columns).T
+    by_target = np.argsort(targets, kind="stable")
+    n_terms = np.bincount(targets, minlength=size)
+    first_term = np.cumsum(n_terms) - n_terms
+    result = np.zeros((size, table.shape[1]))
+    # Targets with equally many terms form a rectangular array, which is summed in one call.
+    for count in np.unique(n_terms[n_terms > 0]):
+        alike = np.flatnonzero(n_terms == count)
+        for chunk in np.array_split(alike, math.ceil(len(alike) * count / _TERMS_PER_CHUNK)):
+            terms = by_target[first_term[chunk, np.newaxis] + np.arange(count)]
+            result[chunk] = np.einsum("tk,tkc->tc", factors[terms], table[sources[terms]])
+    return result

@@ -92,20 +92,20 @@ def projected(loadings: np.ndarray) -> Column:
     Each row is summed on its own in index order, so equal features give equal coordinates.
     """
     width, k = loadings.shape
-    by_component = np.asfortranarray(loadings)
+    by_feature = np.ascontiguousarray(loadings)
 
     @F.arrow_udf("array<double>")
     def project(indices: pa.Array, values: pa.Array) -> pa.Array:
         block = Block(pa.record_batch({"indices": indices, "values": values}), width)
         offsets = np.arange(block.n_rows + 1, dtype=np.int32) * k
-        return pa.ListArray.from_arrays(offsets, block.times(by_component).ravel())
+        return pa.ListArray.from_arrays(offsets, block.times(by_feature).ravel())
 
     return project("features.indices", "features.values")
 
 
 def _covariance_times(rows: DataFrame, moments: Moments, basis: np.ndarray) -> np.ndarray:
     centre = moments.mean @ basis
-    shared = rows.sparkSession.sparkContext.broadcast(np.asfortranarray(basis))
+    shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis))
 
     def multiply(block: Block) -> dict[str, np.ndarray]:
         scores = block.times(shared.value) - centre

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from scorewright.frames import parallelism
 from scorewright.operators.quantiles import POINTS_PER_SKETCH, sketch_points, sketch_quantiles
 
+MIN_BANDS = 128
 BANDS_PER_TASK = 4
+CUT_SAMPLE_SHARE = 0.02
 
 
 def area_under_roc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -27,7 +29,8 @@ def area_under_roc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     The area is the share of (positive, negative) pairs that are ranked correctly, a tie counting
     one half. It is null if a class is missing.
     """
-    bands = _join_ranges(_with_tied_wins(_counts_by_score(scored, by)), [*by, "band"], "score")
+    counts = _with_tied_wins(_counts_by_score(scored, by))
+    bands = _join_ranges(counts, ["cell", *by, "band"], "score")
     return _areas(_join_ranges(bands, by, "band"), by)
 
 
@@ -107,14 +110,16 @@ def thinned_roc_points(scored: DataFrame, by: Sequence[str], max_points: int) ->
 def _counts_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     # Adding 0.0 turns -0.0 into 0.0, which keeps the two in one band.
     scored = scored.select(*by, "label", (F.col("score") + 0.0).alias("score"))
-    n_bands = BANDS_PER_TASK * parallelism(scored.sparkSession)
-    cuts = scored.approxQuantile("score", [k / n_bands for k in range(1, n_bands)], 0.25 / n_bands)
+    n_bands = max(MIN_BANDS, BANDS_PER_TASK * parallelism(scored.sparkSession))
+    levels = [band / n_bands for band in range(1, n_bands)]
+    cuts = scored.sample(CUT_SAMPLE_SHARE, seed=0).approxQuantile("score", levels, 0.5 / n_bands)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     banded = Bucketizer(splits=splits, inputCol="score", outputCol="band").transform(scored)
-    return banded.groupBy(*by, F.col("band").cast("int").alias("band"), "score").agg(
-        F.count_if(F.col("label") == 1).alias("positives"),
-        F.count_if(F.col("label") == 0).alias("negatives"),
+    counts = banded.groupBy(*by, F.expr("coalesce(int(band), 0) as band"), "score").agg(
+        F.expr("count_if(label = 1) as positives"), F.expr("count_if(label = 0) as negatives")
     )
+    # A sort compares its leading key fastest, so a hash of group and band leads the windows.
+    return counts.withColumn("cell", F.xxhash64(*by, "band"))
 
 
 def _with_tied_wins(counts: DataFrame) -> DataFrame:
@@ -146,19 +151,19 @@ def _areas(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 def _descending_totals(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per distinct score: the positives, negatives and scores at or above it, and in its group."""
     measures = ("positives", "negatives", "scores")
+    cell = ["cell", *by, "band"]
     counts = _counts_by_score(scored, by).withColumn("scores", F.lit(1))
 
     group = Window.partitionBy(*by)
     higher_bands = group.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
-    bands = counts.groupBy(*by, "band").agg(*(F.sum(name).alias(name) for name in measures))
+    bands = counts.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in measures))
     offsets = bands.select(
-        *by,
-        "band",
+        *cell,
         *(F.sum(name).over(higher_bands).alias(f"{name}_above") for name in measures),
         *(F.sum(name).over(group).alias(f"all_{name}") for name in measures),
     ).where("all_positives > 0 and all_negatives > 0")
 
-    band = Window.partitionBy(*by, "band").orderBy(F.desc("score"))
+    band = Window.partitionBy(*cell).orderBy(F.desc("score"))
     in_band = band.rowsBetween(Window.unboundedPreceding, 0)
     so_far = {
         f"{name}_so_far": F.zeroifnull(f"{name}_above") + F.sum(name).over(in_band)
@@ -168,4 +173,5 @@ def _descending_totals(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         "fpr": F.col("negatives_so_far") / F.col("all_negatives"),
         "tpr": F.col("positives_so_far") / F.col("all_positives"),
     }
-    return counts.join(offsets, [*by, "band"]).withColumns(so_far).withColumns(rates)
+    # The join shuffles by the same keys as the window, so the counts move only once for both.
+    return counts.join(offsets.hint("shuffle_hash"), cell).withColumns(so_far).withColumns(rates)

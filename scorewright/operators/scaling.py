@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 from pyspark.ml.feature import StandardScaler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.numeric import constant_array
 from scorewright.functions.vectors import ROW_MARKER
 from scorewright.operators.lookup import look_up
 from scorewright.operators.moments import Moments
@@ -22,15 +21,11 @@ def scaler_rows(names: Sequence[str], moments: Moments) -> Iterator[tuple]:
         yield (name, moments.n_rows, mean, std) if moments.n_rows else (name, 0, None, None)
 
 
-def standardized(dense: Column | str, moments: Moments) -> Column:
-    """A dense feature array at mean 0 and deviation 1; a constant feature becomes 0."""
-    mean, scale = constant_array(moments.mean), constant_array(moments.scale)
-    return F.transform(dense, lambda value, index: (value - mean[index]) * scale[index])
-
-
 def with_standardized_vector(vectors: DataFrame) -> DataFrame:
     """Append ``standardized``: the MLlib ``vector`` at mean 0 and deviation 1 over these rows."""
-    scaler = StandardScaler(withMean=True, withStd=True, inputCol="vector", outputCol="standardized")
+    if vectors.isEmpty():
+        return vectors.withColumn("standardized", F.col("vector"))
+    scaler = StandardScaler(withMean=True, inputCol="vector", outputCol="standardized")
     return scaler.fit(vectors).transform(vectors)
 
 

@@ -1,4 +1,4 @@
-"""Handing rows over to MLlib."""
+"""Writing parsed rows down once, for MLlib and for results that are read later."""
 
 from __future__ import annotations
 
@@ -21,18 +21,21 @@ def stage_vectors(run: Run, rows: DataFrame) -> DataFrame:
     executor; a written table cuts it short. The features are written in the layout of a sparse
     MLlib vector, so reading them as one converts nothing. Each ``part`` gets files of its own, so
     samples drawn from the training files do not depend on the held-out rows.
-
-    Fails unless the training rows hold both classes.
     """
     width = require_width(width_of(rows), MAX_MODEL_WIDTH)
     layout = F.expr(f"struct(0y as type, {width} as size, features.indices, features.values)")
     table = rows.withColumn("vector", layout).drop("features")
-    is_split = "part" in table.columns
-    run.save("vectors", table, partition_by=["part"] if is_split else [])
+    run.save("vectors", table, partition_by=["part"] if "part" in table.columns else [])
 
     vector = StructField("vector", VectorUDT(), metadata={"ml_attr": {"num_attrs": width}})
     schema = StructType([*table.schema.fields[:-1], vector])
     features = F.unwrap_udt("vector").alias("features", metadata=rows.schema["features"].metadata)
-    vectors = run.spark.read.schema(schema).parquet(run.path("vectors")).select("*", features)
-    require_both_classes(*class_counts(training_rows(vectors) if is_split else vectors))
+    return run.spark.read.schema(schema).parquet(run.path("vectors")).select("*", features)
+
+
+def stage_for_training(run: Run, rows: DataFrame) -> DataFrame:
+    """Like :func:`stage_vectors`, but fail unless the training rows hold both classes."""
+    vectors = stage_vectors(run, rows)
+    training = training_rows(vectors) if "part" in vectors.columns else vectors
+    require_both_classes(*class_counts(training))
     return vectors

@@ -8,14 +8,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.frames import small_table
+from scorewright.frames import small_table, spread
 from scorewright.functions.numeric import predicted_class
 from scorewright.models import stored
 from scorewright.models.logistic import apply_scoring_model, fit_scoring_model
 from scorewright.models.multinomial_bayes import MultinomialBayes, count_totals
-from scorewright.models.staging import stage_vectors
-from scorewright.operators.screening import valid_for_one_pass, valid_only
+from scorewright.operators.screening import valid_for_one_pass
 from scorewright.operators.splitting import TRAIN, held_out_rows, with_holdout
+from scorewright.operators.staging import stage_for_training
 from scorewright.run import Run
 from scorewright.settings import HOLDOUT_TRAIN_PERCENT, RIDGE, SMOOTHING
 from scorewright.sources import catalog
@@ -34,7 +34,7 @@ def batch_score_linear(
 
     Writes ``scores``. A snapshot with a missing or non-finite feature keeps its rows, unscored.
     """
-    feed = catalog.read_table(spark, data_dir, "customer_feed")
+    feed = spread(catalog.read_table(spark, data_dir, "customer_feed"))
     names = catalog.snapshot_features(feed)
     models = catalog.read_table(spark, data_dir, "linear_models")
     return _score_feed(
@@ -52,7 +52,7 @@ def batch_score_trees(
 
     Writes ``scores``. A snapshot with a missing or non-finite feature keeps its rows, unscored.
     """
-    feed = catalog.read_table(spark, data_dir, "customer_feed")
+    feed = spread(catalog.read_table(spark, data_dir, "customer_feed"))
     names = catalog.snapshot_features(feed)
     models = catalog.read_table(spark, data_dir, "tree_models")
     return _score_feed(
@@ -71,10 +71,10 @@ def fit_save_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     run = Run(spark, "fit_save_score", output_dir)
     with valid_for_one_pass(run, catalog.customers(spark, data_dir)) as rows:
-        vectors = stage_vectors(run, rows.select("label", "features"))
+        vectors = stage_for_training(run, rows.select("label", "features"))
     fit_scoring_model(vectors, RIDGE).write().overwrite().save(run.path("model"))
 
-    feed = catalog.read_table(spark, data_dir, "customer_feed")
+    feed = spread(catalog.read_table(spark, data_dir, "customer_feed"))
     scored = apply_scoring_model(PipelineModel.load(run.path("model")), feed, "snapshot_id", "id")
     return scored.distinct().withColumn("prediction", predicted_class(F.col("probability")))
 
@@ -84,15 +84,14 @@ def multinomial_bayes_holdout(
 ) -> DataFrame:
     """Train multinomial naive Bayes on 60% of the sparse lines and score the others."""
     run = Run(spark, "multinomial_bayes_holdout", output_dir)
-    parsed = catalog.usage_lines(spark, data_dir, counts_only=True)
-    parsed = with_holdout(parsed, "line_id", HOLDOUT_TRAIN_PERCENT)
-    with valid_for_one_pass(run, parsed) as lines:
-        bayes = MultinomialBayes(run.save("totals", count_totals(lines)))
+    with valid_for_one_pass(run, catalog.usage_lines(spark, data_dir, counts_only=True)) as lines:
+        split = with_holdout(lines, "line_id", HOLDOUT_TRAIN_PERCENT)
+        rows = run.save("vectors", split.select("line_id", "label", "part", "features"))
+    bayes = MultinomialBayes(run.save("totals", count_totals(rows)))
 
-    held_out = held_out_rows(valid_only(parsed))
     log_odds = F.col("evidence")[0] + bayes.prior_log_odds([TRAIN], SMOOTHING)
     return (
-        bayes.with_evidence(held_out, "line_id", [TRAIN], [SMOOTHING])
+        bayes.with_evidence(held_out_rows(rows), "line_id", [TRAIN], [SMOOTHING])
         .select("line_id", "label", log_odds.alias("log_odds"))
         .withColumn("prediction", (F.col("log_odds") > 0).cast("double"))
     )

@@ -20,14 +20,12 @@ from scorewright.models.linear import NO_PENALTY, TERM_SCHEMA, LinearModel
 from scorewright.models.logistic import fit_logistic
 from scorewright.models.multinomial_bayes import MultinomialBayes, count_totals
 from scorewright.models.shared_fits import Fit, fit_together
-from scorewright.models.staging import stage_vectors
 from scorewright.models.tuning import Validation, judge, parts_outside, tune_logistic
 from scorewright.operators import pca
 from scorewright.operators.balancing import UNWEIGHTED, balancing_weights, require_both_classes
 from scorewright.operators.confusion import CELLS
 from scorewright.operators.moments import Census, covariance_census, take_census
 from scorewright.operators.ranking import areas_of
-from scorewright.operators.scaling import with_standardized_vector
 from scorewright.operators.screening import valid_cached, valid_for_one_pass
 from scorewright.operators.splitting import (
     FOLDS,
@@ -41,6 +39,7 @@ from scorewright.operators.splitting import (
     with_holdout,
     with_validation,
 )
+from scorewright.operators.staging import stage_for_training
 from scorewright.run import Run
 from scorewright.sources import catalog
 
@@ -252,20 +251,20 @@ def class_weight_comparison(
 def compare_classifiers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the five model families side by side on one split and rank them by test AUC."""
+    """Train the five model families side by side on one split and rank them by test AUC.
+
+    Standardizing the features needs no dense copy of them here: naive Bayes and logistic regression
+    fold it into their parameters, and it does not change where a tree divides the rows.
+    """
     run = Run(spark, "compare_classifiers", output_dir)
     with valid_for_one_pass(run, _holdout(spark, data_dir)) as rows:
-        vectors = stage_vectors(run, rows.select("part", "label", "features"))
-    vectors = with_standardized_vector(vectors)
+        vectors = stage_for_training(run, rows.select("part", "label", "features"))
     training = training_rows(vectors)
 
     growers = {"tree": trees.fit_tree, "forest": trees.fit_forest, "boosted": trees.fit_boosted}
     with ThreadPoolExecutor(len(growers)) as pool:
         in_thread = inheritable_thread_target(spark)
-        grown = {
-            name: pool.submit(in_thread(grow), training, featuresCol="standardized")
-            for name, grow in growers.items()
-        }
+        grown = {name: pool.submit(in_thread(grow), training) for name, grow in growers.items()}
         logistic = fit_logistic(training, max_iter=settings.LONG_FIT)
         census = take_census(vectors)
     bayes = GaussianBayes(census.by_class([TRAIN]), scaling=census.over())

@@ -14,10 +14,10 @@ from scorewright.models.linear import NO_PENALTY, TERM_SCHEMA, Penalty
 from scorewright.models.logistic import UNTIL_CONVERGED, fit_logistic
 from scorewright.models.multinomial_bayes import MultinomialBayes, count_totals
 from scorewright.models.shared_fits import Fit, fit_softmax, fit_together
-from scorewright.models.staging import stage_vectors
 from scorewright.operators.balancing import balancing_weights
 from scorewright.operators.moments import take_census
 from scorewright.operators.screening import valid_cached, valid_for_one_pass
+from scorewright.operators.staging import stage_for_training
 from scorewright.run import Run
 from scorewright.settings import (
     ELASTIC_NET,
@@ -203,7 +203,7 @@ def multinomial_bayes_fit(
 
 def _customer_vectors(run: Run, data_dir: str) -> DataFrame:
     with valid_for_one_pass(run, catalog.customers(run.spark, data_dir)) as rows:
-        return stage_vectors(run, rows.select("label", "features"))
+        return stage_for_training(run, rows.select("label", "features"))
 
 
 def _logistic_terms(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import filesystem
-from scorewright.frames import spread
+from scorewright.frames import leaves_cores_idle, spread
 from scorewright.functions.numeric import predicted_class
 from scorewright.sources.csv_lines import CsvLayout, parse_csv_lines
 from scorewright.sources.feature_tables import labelled_rows, names_except, pack
@@ -34,12 +34,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    """One table as a stream of the files that arrive in it; a few small ones use all cores."""
+    table = read_table(spark, data_dir, name)
+    reader = spark.readStream.schema(table.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern also matches a table that is a single file.
-    return reader.parquet(filesystem.join(data_dir, f"{{{name}}}.parquet"))
+    stream = reader.parquet(filesystem.join(data_dir, f"{{{name}}}.parquet"))
+    if leaves_cores_idle(table):
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,7 +55,7 @@ def customers(spark: SparkSession, data_dir: str, dense: bool = False) -> DataFr
     """``satisfaction`` as ``id``, ``target``, ``features``, ``label`` and ``status``."""
     table = read_table(spark, data_dir, "satisfaction")
     names = names_except(table, "id", "target")
-    return labelled_rows(pack(spread(table, "_metadata.row_index"), names, dense))
+    return labelled_rows(pack(spread(table), names, dense))
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,13 +137,14 @@ def loadable_columns(parsed: DataFrame, layout: CsvLayout) -> dict[str, str]:
 
 def typed_rows(parsed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The valid lines as ``line_id`` and one typed column per field."""
-    casts = []
-    for position, (name, sql_type) in enumerate(columns.items()):
-        # A double reads every spelling of a number, but it would round large 64-bit integers.
-        field = f"fields[{position}]" if sql_type == "bigint" else f"double(fields[{position}])"
-        casts.append(f"cast({field} as {sql_type}) as {quoted(name)}")
-    valid = parsed.where(F.col("status") == VALID)
-    return valid.withColumn("fields", F.split("line", ",")).selectExpr("line_id", *casts)
+    *others, (target, target_type) = columns.items()
+    schema = ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in others)
+    padded = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    fields = F.from_csv(F.substring_index("line", ",", len(others)), schema, padded)
+    # The target comes from the parsed label, because a declared integer may be spelled 1.0.
+    return parsed.where(F.col("status") == VALID).select(
+        "line_id", F.inline(F.array(fields)), F.col("label").cast(target_type).alias(target)
+    )
 
 
 def _header_names(parsed: DataFrame, line_id: int | None, layout: CsvLayout) -> list[str | None]:

@@ -12,8 +12,10 @@ from scorewright.sources import VALID
 # Statuses of the lines that carry no data, and so are neither loaded nor quarantined.
 SKIPPED = ("blank", "comment")
 
+_SPACE, _TOKEN = f"[{WHITE_SPACE}]", f"[^{WHITE_SPACE}]"
+
 # The possessive repetition keeps a line with thousands of pairs off the matcher's stack.
-_WELL_FORMED = rf"\A{NUMBER}(?:[{WHITE_SPACE}]+{INTEGER}:{NUMBER})*+\z"
+_WELL_FORMED = rf"\A{NUMBER}(?:{_SPACE}+{INTEGER}:{NUMBER})*+\z"
 
 
 def parse_sparse_lines(lines: DataFrame, counts_only: bool = False) -> DataFrame:
@@ -27,16 +29,15 @@ def parse_sparse_lines(lines: DataFrame, counts_only: bool = False) -> DataFrame
         lines.selectExpr("*", f"btrim(line, '{WHITE_SPACE}') as text")
         .selectExpr(
             "*",
-            f"regexp_extract(text, '^[^{WHITE_SPACE}]*', 0) as label_text",
-            f"""case when text rlike r'{_WELL_FORMED}'
-                then cast(split(text, '[{WHITE_SPACE}:]+') as array<double>) end as numbers""",
+            f"regexp_extract(text, '^{_TOKEN}*', 0) as label_text",
+            f"text rlike r'{_WELL_FORMED}' as is_well_formed",
         )
         .selectExpr(
             "*",
             rf"""case when label_text rlike r'\A{NUMBER}\z'
                  then case double(label_text) when 0 then 0d when 1 then 1d end end as label""",
-            "filter(numbers, (number, at) -> at % 2 = 1) as numbered",
-            "filter(numbers, (number, at) -> at % 2 = 0 and at > 0) as values",
+            _numbers_after_label("numbered", f"regexp_replace(text, ':{_TOKEN}+', '')", f"{_SPACE}+"),
+            _numbers_after_label("values", "text", f"{_SPACE}+[^:]+:"),
         )
     )
     status = F.expr(
@@ -44,7 +45,7 @@ def parse_sparse_lines(lines: DataFrame, counts_only: bool = False) -> DataFrame
             when text = '' then 'blank'
             when startswith(text, '#') then 'comment'
             when label is null then 'bad_label'
-            when numbers is null
+            when not is_well_formed
                 or array_min(numbered) < {INT_MIN} or array_max(numbered) > {INT_MAX}
                 or array_min(values) = double('-inf') or array_max(values) = double('inf')
                 then 'bad_pair'
@@ -58,3 +59,8 @@ def parse_sparse_lines(lines: DataFrame, counts_only: bool = False) -> DataFrame
     features = F.expr(f"struct({indices} as indices, values) as features")
     parsed = tokens.select(*lines.columns, "label", features, status)
     return parsed.withColumn("status", evaluated_once(F.col("status")))
+
+
+def _numbers_after_label(name: str, text: str, separator: str) -> str:
+    tokens = f"slice(split({text}, '{separator}'), 2, octet_length(text))"
+    return f"if(is_well_formed, cast({tokens} as array<double>), null) as {name}"

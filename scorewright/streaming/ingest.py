@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.frames import cached, spread
+from scorewright.frames import cached
 from scorewright.operators.balancing import BALANCING_MARGIN
 from scorewright.operators.screening import rejected_lines
 from scorewright.run import Run
@@ -40,7 +40,7 @@ def stream_csv_load(
     }
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_csv_lines(spread(lines, "line_id"), layout).drop("features", "kinds")
+        parsed = parse_csv_lines(lines, layout).drop("features", "kinds")
         with cached(parsed):
             customers.write(typed_rows(parsed, layout.declared_columns), batch_id)
             quarantine.write(rejected_lines(parsed, SKIPPED), batch_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewright.frames import evaluated_once, small_table, spread
+from scorewright.frames import evaluated_once, small_table
 from scorewright.models.moment_logistic import fit_from_moments
 from scorewright.models.multinomial_bayes import MultinomialBayes, add_up, count_totals
 from scorewright.operators.moments import (
@@ -68,7 +68,7 @@ def stream_bayes_update(
     stored_totals, published = BatchFolders(run, "totals"), BatchFolders(run, "model")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_sparse_lines(spread(batch, "line_id"), counts_only=True)
+        parsed = parse_sparse_lines(batch, counts_only=True)
         with valid_for_one_pass(batch_run(run, batch_id), parsed) as lines:
             totals = count_totals(lines)
             if (earlier := stored_totals.before(batch_id)) is not None:
