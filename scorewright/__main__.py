@@ -1,4 +1,4 @@
-"""Run any analysis, job or stream by name: ``python -m scorewright NAME --data DIR --output DIR``."""
+"""Run any plan, job or stream by name: ``python -m scorewright NAME --data DIR --output DIR``."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from scorewright import jobs, launch, plans, streaming
 from scorewright.run import Run
+from scorewright.sources.catalog import FILES_PER_BATCH
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -43,7 +44,7 @@ def main() -> None:
         subparser.add_argument("--data", required=True, help="folder that holds the input tables")
         launch.add_output_option(subparser)
         if "files_per_batch" in inspect.signature(function).parameters:
-            subparser.add_argument("--files-per-batch", type=int, help="default: all that wait")
+            subparser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     options = parser.parse_args()
 
     function = available[options.name]

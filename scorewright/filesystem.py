@@ -29,6 +29,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def claim_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """Mark a folder as the output of a job, so that the job only ever replaces its own tables."""
+    marker, entries = f"_OUTPUT_OF_{name}", children(spark, folder)
+    if marker not in entries:
+        if entries:
+            raise FileExistsError(f"{folder} is neither empty nor an earlier output of {name}")
+        file_system, location = _resolve(spark, join(folder, marker))
+        file_system.create(location).close()
+    return folder
+
+
 def new_scratch_folder(spark: SparkSession, name: str) -> str:
     """Create a folder that every executor can reach and that lasts as long as the application."""
     folder = join(_shared_folder(spark), f"{name}-{uuid.uuid4().hex}")

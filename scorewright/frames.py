@@ -30,10 +30,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def evaluated_once(value: Column) -> Column:
-    """The same value, in a form that later filters are not pushed through.
+    """The same value, in a form that Catalyst does not copy into later filters and lambdas.
 
-    Catalyst moves a filter below a projection by copying the projected expression into it. For a
-    parsed line, that would repeat the parsing once for every mention of one of its parts.
+    A filter moves below a projection by taking a copy of the projected expression. For a parsed
+    line, that would repeat the parsing once for every mention of one of its parts.
     """
     return F.explode(F.array(value))
 

@@ -28,7 +28,7 @@ def application(name: str) -> Iterator[SparkSession]:
     with SparkSession.builder.appName(f"scorewright {name}").getOrCreate() as spark:
         try:
             yield spark
-        except UnusableDataError as error:
+        except (UnusableDataError, FileExistsError) as error:
             raise SystemExit(f"{name}: {error}") from error
 
 

@@ -1,4 +1,4 @@
-"""Single logistic regressions, fitted by MLlib to rows with a ``label`` and a ``vector``.
+"""Single logistic regressions, fitted by MLlib to rows from ``stage_for_training``.
 
 MLlib standardizes internally without centring the rows, so sparse features stay sparse and any
 width works. For several related fits at once, see :mod:`scorewright.models.shared_fits`.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.numeric import all_finite
-from scorewright.functions.vectors import names_of
+from scorewright.functions.vectors import names_of, width_of
 from scorewright.models.linear import NO_PENALTY, LinearModel, Penalty
 
 UNTIL_CONVERGED = 1000
@@ -30,7 +30,7 @@ def fit_logistic(
 ) -> LinearModel:
     """Minimize the mean log-loss plus a penalty."""
     fitted = _estimator("vector", penalty, max_iter).fit(_in_full_tasks(vectors))
-    return LinearModel(fitted.intercept, fitted.coefficients.toArray())
+    return LinearModel(fitted.intercept, fitted.coefficients.toArray()[: width_of(vectors)])
 
 
 def fit_scoring_model(vectors: DataFrame, penalty: Penalty) -> PipelineModel:

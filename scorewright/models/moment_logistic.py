@@ -1,10 +1,9 @@
-"""Ridge logistic regression from class moments alone, for data that cannot be read again.
+"""Ridge logistic regression from moments alone, for rows that cannot be read again.
 
-A row's log-odds add up many features, so within a class they are close to normally distributed,
-with a mean and variance that follow from the class's moments. The expected log-loss is then a
-one-dimensional integral. Moments merge exactly, so the model does not depend on arrival order or
-batch boundaries. An update that starts from the previous model would forget one class whenever the
-rows arrive sorted by label.
+Rows are grouped by class and by a band of their log-odds on arrival. Within a group, any similar
+model's log-odds are close to normally distributed, with a mean and variance that follow from the
+group's moments. The expected log-loss is then a sum of one-dimensional integrals. Unlike a gradient
+or Newton update of the previous model, this forgets nothing when rows arrive sorted by label.
 """
 
 from __future__ import annotations
@@ -13,10 +12,18 @@ import math
 
 import numpy as np
 from numpy.polynomial.hermite_e import hermegauss
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from scorewright.frames import evaluated_once
+from scorewright.functions.numeric import constant_array
 from scorewright.models.linear import LinearModel, Penalty
 from scorewright.models.newton import NewtonSearch
-from scorewright.operators.moments import Moments, merge_moments
+from scorewright.operators.moments import Census, Moments, covariance_census
+
+# Edges of the bands, in log-odds above those of the base rate. Part 0 holds the rows that arrived
+# before there was a model to band them by.
+BAND_EDGES = np.array([-math.inf, -1.0, 0.0, 1.5])
 
 MAX_STEPS = 100
 
@@ -24,28 +31,45 @@ _NODES, _NODE_WEIGHTS = hermegauss(48)
 _NODE_WEIGHTS /= _NODE_WEIGHTS.sum()
 
 
-def fit_from_moments(negatives: Moments, positives: Moments, reg_param: float) -> LinearModel:
+def absorb(earlier: Census, rows: DataFrame, reg_param: float) -> Census:
+    """Add cached rows to the earlier moments: one pass to draft a model, one to band them by it."""
+    unbanded = earlier.merged(covariance_census(rows))
+    if not all(unbanded.class_counts()):
+        return unbanded
+    draft = fit_from_moments(unbanded, reg_param)
+    edges = constant_array(BAND_EDGES + _base_log_odds(unbanded))
+    band = F.size(F.filter(edges, lambda edge: edge <= F.col("log_odds")))
+    banded = rows.withColumn("log_odds", evaluated_once(draft.log_odds())).withColumn("part", band)
+    return earlier.merged(covariance_census(banded))
+
+
+def fit_from_moments(census: Census, reg_param: float) -> LinearModel:
     """Minimize the expected log-loss plus a ridge penalty on the standardized coefficients.
 
     Until both classes have been seen, the model is a smoothed base rate.
     """
-    pooled = Moments(*merge_moments(negatives, positives))
-    base_rate = math.log((positives.n_rows + 0.5) / (negatives.n_rows + 0.5))
-    start = np.append(base_rate, np.zeros(len(pooled.mean)))
-    if not (negatives.n_rows and positives.n_rows):
-        return LinearModel(base_rate, start[1:])
+    pooled = census.over()
+    start = np.append(_base_log_odds(census), np.zeros(len(pooled.mean)))
+    if not all(census.class_counts()):
+        return LinearModel(float(start[0]), start[1:])
 
-    classes = [_NormalClass(0, negatives, pooled), _NormalClass(1, positives, pooled)]
+    groups = [_NormalGroup(label, own, pooled) for (_, label), own in census.groups.items()]
     search = NewtonSearch(start, np.zeros(len(start)), Penalty(reg_param, 0.0), MAX_STEPS)
     while not search.done:
-        shares = [normal_class.derivatives(search.point) for normal_class in classes]
-        search.advance(*(sum(terms) for terms in zip(*shares)))
+        shares = [group.derivatives(search.point) for group in groups]
+        loss, gradient, hessian = map(sum, zip(*shares))
+        search.advance(loss, gradient, hessian[np.ix_(search.free, search.free)])
     coefficients = search.point[1:] * pooled.scale + 0.0
     return LinearModel(float(search.point[0] - coefficients @ pooled.mean), coefficients)
 
 
-class _NormalClass:
-    """One class as a normal distribution over ``(1, standardized features)``."""
+def _base_log_odds(census: Census) -> float:
+    n_negative, n_positive = census.class_counts()
+    return math.log((n_positive + 0.5) / (n_negative + 0.5))
+
+
+class _NormalGroup:
+    """Rows of one class as a normal distribution over ``(1, standardized features)``."""
 
     def __init__(self, label: int, moments: Moments, pooled: Moments):
         scale = pooled.scale
@@ -55,7 +79,7 @@ class _NormalClass:
         self._covariance = np.pad(moments.scatter * np.outer(scale, scale) / moments.n_rows, (1, 0))
 
     def derivatives(self, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """This class's share of the expected loss, and of its gradient and Hessian."""
+        """This group's share of the expected loss, and of its gradient and Hessian."""
         pull = self._covariance @ point
         deviation = math.sqrt(max(point @ pull, 0.0))
         axis = pull / deviation if deviation else np.zeros(len(pull))

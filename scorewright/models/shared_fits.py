@@ -76,7 +76,8 @@ def fit_softmax(
 class _Probe(NamedTuple):
     """What a task needs to measure one model."""
 
-    model: LinearModel
+    intercept: float
+    coefficients: np.ndarray
     parts: tuple[int, ...]
     row_weights: np.ndarray
     columns: np.ndarray
@@ -99,7 +100,7 @@ def _measure(block: Block, probe: _Probe) -> tuple:
     block = block.where(np.isin(block.parts, probe.parts))
     labels = block.labels
     weights = probe.row_weights[labels.astype(int)]
-    log_odds = block.times(probe.model.coefficients) + probe.model.intercept
+    log_odds = block.times(probe.coefficients) + probe.intercept
     probability = (1.0 + np.tanh(log_odds / 2)) / 2
     residuals = weights * (probability - labels)
     loss = weights @ np.logaddexp(0.0, (1.0 - 2.0 * labels) * log_odds)
@@ -147,7 +148,10 @@ class _Search:
     def probe(self) -> _Probe:
         mean = self._moments.mean
         columns = self._newton.free[1:] - 1 if self._fit.basis is None else np.arange(len(mean))
-        return _Probe(self.model(), self._fit.parts, self._row_weights, columns, mean[columns])
+        model, parts = self.model(), self._fit.parts
+        return _Probe(
+            model.intercept, model.coefficients, parts, self._row_weights, columns, mean[columns]
+        )
 
     def advance(self, loss: float, residual: float, slopes: np.ndarray, hessian: np.ndarray) -> None:
         free_inputs = self._newton.free[1:] - 1

@@ -55,6 +55,10 @@ class Moments(NamedTuple):
         """The sample covariance matrix, for moments gathered by :func:`covariance_census`."""
         return self.scatter / max(self.n_rows - 1, 1)
 
+    def merged(self, other: Moments) -> Moments:
+        """The moments of the rows of both."""
+        return Moments(*_pool(self, other))
+
     def variances_along(self, directions: np.ndarray) -> np.ndarray:
         """The sample variance of the rows' dot products with each column of ``directions``."""
         return np.sum(directions * (self.covariance @ directions), axis=0)
@@ -64,15 +68,22 @@ class Census:
     """The moments of each ``(part, label)``, from which those of any union follow."""
 
     def __init__(self, groups: Mapping[tuple[int, int], Moments], scatter_shape: tuple[int, ...]):
-        self._groups = dict(sorted(groups.items()))
+        self.groups = dict(sorted(groups.items()))
         self._empty = Moments(0, np.zeros(scatter_shape[0]), np.zeros(scatter_shape))
 
+    def merged(self, other: Census) -> Census:
+        """The census of the rows of both."""
+        groups = dict(self.groups)
+        for key, moments in other.groups.items():
+            groups[key] = groups.get(key, self._empty).merged(moments)
+        return Census(groups, self._empty.scatter.shape)
+
     def over(self, parts: Collection[int] | None = None, label: int | None = None) -> Moments:
         """The moments of some parts and one class; by default, of all."""
         total = self._empty
-        for (part, group_label), moments in self._groups.items():
+        for (part, group_label), moments in self.groups.items():
             if (parts is None or part in parts) and label in (None, group_label):
-                total = Moments(*merge_moments(total, moments))
+                total = total.merged(moments)
         return total
 
     def by_class(self, parts: Collection[int] | None = None) -> tuple[Moments, Moments]:
@@ -90,17 +101,6 @@ def reciprocal(values: np.ndarray) -> np.ndarray:
     return np.divide(1.0, values, out=np.zeros(len(values)), where=values != 0)
 
 
-def merge_moments(left: tuple, right: tuple) -> tuple:
-    """Pool two ``(n_rows, mean, scatter)`` by the update of Chan, Golub and LeVeque."""
-    (n_left, left_mean, left_scatter), (n_right, right_mean, right_scatter) = left, right
-    if not (n_left and n_right):
-        return left if n_left else right
-    n_rows, gap = n_left + n_right, right_mean - left_mean
-    between = gap * gap if left_scatter.ndim == 1 else np.outer(gap, gap)
-    scatter = left_scatter + right_scatter + between * (n_left * n_right / n_rows)
-    return n_rows, left_mean + gap * (n_right / n_rows), scatter
-
-
 def stored_moments(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_stored``, ``mean`` and ``squares`` of the stored values of each feature ``index``.
 
@@ -146,7 +146,7 @@ def covariance_census(rows: DataFrame) -> Census:
     """Like :func:`take_census`, with whole covariance matrices."""
     width = require_width(width_of(rows), MAX_COVARIANCE_WIDTH)
     n_groups = 8 if "part" in rows.columns else 2
-    groups = aggregate_blocks(rows, _block_moments, n_groups * 8 * width**2, merge_moments)
+    groups = aggregate_blocks(rows, _block_moments, n_groups * 8 * width**2, _pool)
     return Census({key: Moments(*moments) for key, moments in groups.items()}, (width, width))
 
 
@@ -157,6 +157,17 @@ def require_width(width: int, limit: int) -> int:
     return width
 
 
+def _pool(left: tuple, right: tuple) -> tuple:
+    """Pool two ``(n_rows, mean, scatter)`` by the update of Chan, Golub and LeVeque."""
+    (n_left, left_mean, left_scatter), (n_right, right_mean, right_scatter) = left, right
+    if not (n_left and n_right):
+        return left if n_left else right
+    n_rows, gap = n_left + n_right, right_mean - left_mean
+    between = gap * gap if left_scatter.ndim == 1 else np.outer(gap, gap)
+    scatter = left_scatter + right_scatter + between * (n_left * n_right / n_rows)
+    return n_rows, left_mean + gap * (n_right / n_rows), scatter
+
+
 def _block_moments(block: Block) -> dict[tuple[int, int], tuple]:
     groups = {}
     for part, label in set(zip(block.parts.tolist(), block.labels.tolist())):

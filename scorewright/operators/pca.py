@@ -42,17 +42,16 @@ class Components:
         return np.cumsum(self.variances) / self.total_variance
 
 
-def exact_components(moments: Moments, k: int, standardize: bool = False) -> Components:
-    """The ``k`` leading components of the features as they are, or of their standardized values."""
-    covariance = moments.covariance
-    if k > len(covariance):
-        raise UnusableDataError(f"{len(covariance)} features are too few for {k} components")
+def exact_components(moments: Moments, k: int) -> Components:
+    """The ``k`` leading components of the features in their own units."""
     if not moments.std.any():
         raise UnusableDataError("principal components need a feature that varies")
-    if standardize:
-        covariance = covariance * np.outer(moments.scale, moments.scale)
-    variances, loadings = _leading_eigenvectors(covariance, k)
-    return Components(variances, _signed(loadings), float(np.trace(covariance)))
+    return _decomposed(moments.covariance, k)
+
+
+def standardized_components(moments: Moments, k: int) -> Components:
+    """The ``k`` leading components of the standardized features, in which constants count as 0."""
+    return _decomposed(moments.covariance * np.outer(moments.scale, moments.scale), k)
 
 
 def iterated_components(rows: DataFrame, moments: Moments, k: int, seed: int = 0) -> Components:
@@ -118,6 +117,13 @@ def _covariance_times(rows: DataFrame, moments: Moments, basis: np.ndarray) -> n
     return (sums["product"] - np.outer(moments.mean, sums["drift"])) / (moments.n_rows - 1)
 
 
+def _decomposed(covariance: np.ndarray, k: int) -> Components:
+    if k > len(covariance):
+        raise UnusableDataError(f"{len(covariance)} features are too few for {k} components")
+    variances, loadings = _leading_eigenvectors(covariance, k)
+    return Components(variances, _signed(loadings), float(np.trace(covariance)))
+
+
 def _leading_eigenvectors(symmetric: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     values, vectors = np.linalg.eigh(symmetric)
     return np.maximum(values[::-1][:k], 0.0), vectors[:, ::-1][:, :k]

@@ -30,12 +30,6 @@ def rejected_lines(parsed: DataFrame, skipped: Sequence[str]) -> DataFrame:
     return rejected.select("line_id", "file_name", "line_no", F.col("status").alias("reason"), "line")
 
 
-def set_aside(run: Run, rows: DataFrame) -> DataFrame:
-    """Set invalid rows aside in a pass of their own and return the valid ones."""
-    _record(run, rows, dict(rows.groupBy("status").count().collect()))
-    return valid_only(rows)
-
-
 @contextmanager
 def valid_for_one_pass(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
     """The valid rows, for a block that reads them once. The others are counted during that pass."""
@@ -46,9 +40,8 @@ def valid_for_one_pass(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
         counted = tally.get
     except Py4JJavaError:
         # If no row was valid, adaptive execution has pruned the empty stage and its observation.
-        set_aside(run, rows)
-    else:
-        _record(run, rows, counted)
+        counted = dict(rows.groupBy("status").count().collect())
+    _record(run, rows, counted)
 
 
 @contextmanager

@@ -22,7 +22,8 @@ def stage_vectors(run: Run, rows: DataFrame) -> DataFrame:
     MLlib vector, so reading them as one converts nothing. Each ``part`` gets files of its own, so
     samples drawn from the training files do not depend on the held-out rows.
     """
-    width = require_width(width_of(rows), MAX_MODEL_WIDTH)
+    # MLlib refuses vectors of size 0.
+    width = max(1, require_width(width_of(rows), MAX_MODEL_WIDTH))
     layout = F.expr(f"struct(0y as type, {width} as size, features.indices, features.values)")
     table = rows.withColumn("vector", layout).drop("features")
     run.save("vectors", table, partition_by=["part"] if "part" in table.columns else [])

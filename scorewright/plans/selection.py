@@ -190,6 +190,7 @@ def pca_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     sizes = settings.COMPONENT_SWEEP
     with valid_cached(Run(spark, "pca_sweep", output_dir), _holdout(spark, data_dir)) as rows:
         census = covariance_census(rows)
+        require_both_classes(*census.class_counts([TRAIN]))
         found = pca.exact_components(census.over(), max(sizes))
         basis = found.loadings * pca.is_substantial(found.variances)
         fits = [Fit(settings.COMPONENT_RIDGE, basis=basis[:, :k]) for k in sizes]
@@ -208,9 +209,10 @@ def pca_scaling_comparison(
     run = Run(spark, "pca_scaling_comparison", output_dir)
     with valid_cached(run, _holdout(spark, data_dir)) as rows:
         census = covariance_census(rows)
+        require_both_classes(*census.class_counts([TRAIN]))
         moments = census.over()
         plain = pca.exact_components(moments, settings.N_PLOTTED_COMPONENTS)
-        scaled = pca.exact_components(moments, settings.N_PLOTTED_COMPONENTS, standardize=True)
+        scaled = pca.standardized_components(moments, settings.N_PLOTTED_COMPONENTS)
         bases = [plain.loadings, scaled.loadings * moments.scale[:, np.newaxis]]
         fits = [Fit(settings.COMPONENT_RIDGE, basis=basis) for basis in bases]
         plain_auc, scaled_auc = _test_aucs(rows, fit_together(rows, census, fits))

@@ -14,8 +14,9 @@ from scorewright import filesystem
 class Run:
     """Where one execution of a job writes its tables and reports what it found.
 
-    With an ``output_dir`` the tables stay there, and running again replaces them. Without one they
-    go to a fresh folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+    With an ``output_dir`` the tables stay there, and running again replaces them; a folder that
+    holds anything else is refused. Without one they go to a fresh folder under
+    ``spark.checkpoint.dir`` that lasts as long as the application.
     """
 
     def __init__(self, spark: SparkSession, name: str, output_dir: str | None = None):
@@ -27,7 +28,9 @@ class Run:
     @cached_property
     def folder(self) -> str:
         """The folder that holds every table of this run."""
-        return self.output_dir or filesystem.new_scratch_folder(self.spark, self.name)
+        if self.output_dir is None:
+            return filesystem.new_scratch_folder(self.spark, self.name)
+        return filesystem.claim_folder(self.spark, self.output_dir, self.name)
 
     def path(self, name: str) -> str:
         """Location of one of this run's tables or models."""

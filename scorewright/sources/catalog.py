@@ -25,20 +25,19 @@ from scorewright.sources.sparse_lines import parse_sparse_lines
 CUSTOMER_CSV = CsvLayout(n_features=320)
 SNAPSHOT_COLUMNS = ("snapshot_id", "id", "taken_at", "received_at")
 
+# A stream works off a large backlog in batches of this many files, committing after each.
+FILES_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, as it is stored."""
     return spark.read.parquet(filesystem.join(data_dir, f"{name}.parquet"))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """One table as a stream of the files that arrive in it; a few small ones use all cores."""
     table = read_table(spark, data_dir, name)
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern also matches a table that is a single file.
     stream = reader.parquet(filesystem.join(data_dir, f"{{{name}}}.parquet"))
     if leaves_cores_idle(table):
@@ -51,11 +50,10 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name), "line_id")
 
 
-def customers(spark: SparkSession, data_dir: str, dense: bool = False) -> DataFrame:
+def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``satisfaction`` as ``id``, ``target``, ``features``, ``label`` and ``status``."""
     table = read_table(spark, data_dir, "satisfaction")
-    names = names_except(table, "id", "target")
-    return labelled_rows(pack(spread(table), names, dense))
+    return labelled_rows(pack(spread(table), names_except(table, "id", "target")))
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:

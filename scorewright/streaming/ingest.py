@@ -18,7 +18,7 @@ def stream_csv_load(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = catalog.FILES_PER_BATCH,
 ) -> DataFrame:
     """Load arriving CSV lines under the declared columns, and count each file's rows and classes.
 

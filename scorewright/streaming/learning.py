@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.frames import evaluated_once, small_table
-from scorewright.models.moment_logistic import fit_from_moments
+from scorewright.functions.vectors import width_of
+from scorewright.models.moment_logistic import absorb, fit_from_moments
 from scorewright.models.multinomial_bayes import MultinomialBayes, add_up, count_totals
-from scorewright.operators.moments import (
-    Moments,
-    collect_census,
-    covariance_census,
-    merge_moments,
-    stored_moments,
-)
+from scorewright.operators.moments import Census, Moments, collect_census, stored_moments
 from scorewright.operators.scaling import SCALER_SCHEMA, scaler_rows
-from scorewright.operators.screening import valid_for_one_pass
+from scorewright.operators.screening import valid_cached, valid_for_one_pass
 from scorewright.run import Run
 from scorewright.settings import RIDGE, SMOOTHING
 from scorewright.sources import catalog
-from scorewright.sources.feature_tables import has_finite_features, labelled_rows, names_except, pack
+from scorewright.sources.feature_tables import (
+    has_finite_features,
+    labelled_rows,
+    names_except,
+    pack,
+)
 from scorewright.sources.sparse_lines import parse_sparse_lines
+from scorewright.streaming.redelivery import first_copies, state_on_disk
 from scorewright.streaming.sinks import BatchFolders, batch_run, drain
 
-CLASS_MOMENTS_SCHEMA = "label int, n_rows bigint, mean array<double>, scatter array<double>"
+MOMENTS_SCHEMA = "part int, label int, n_rows bigint, mean array<double>, scatter array<double>"
 MODEL_SCHEMA = "n_rows bigint, n_positive bigint, intercept double, coefficients array<double>"
 
 
@@ -32,7 +32,7 @@ def stream_scaler_stats(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = catalog.FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each feature's mean and deviation over the distinct, complete snapshots that arrived.
 
@@ -49,8 +49,9 @@ def stream_scaler_stats(
 
     packed = pack(feed, names).select("snapshot_id", "features")
     checked = packed.withColumn("is_complete", evaluated_once(has_finite_features(packed)))
-    snapshots = checked.where("is_complete").dropDuplicates(["snapshot_id"])
-    drain(run, stored_moments(snapshots), publish, mode="complete")
+    snapshots = first_copies(checked.where("is_complete"), "snapshot_id")
+    with state_on_disk(spark):
+        drain(run, stored_moments(snapshots), publish, mode="complete")
     return published.latest()
 
 
@@ -58,7 +59,7 @@ def stream_bayes_update(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = catalog.FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a multinomial naive Bayes model equal to a full refit as sparse lines arrive.
 
@@ -84,31 +85,41 @@ def stream_logistic_update(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = catalog.FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a ridge logistic model close to a full refit as labelled customers arrive.
 
-    Every batch is read once and merged into ``class_moments``, from which it publishes ``model``.
+    Every batch is merged into the stored ``moments``, from which it publishes ``model``.
     """
     run = Run(spark, "stream_logistic_update", output_dir)
-    state, published = BatchFolders(run, "class_moments"), BatchFolders(run, "model")
+    stored, published = BatchFolders(run, "moments"), BatchFolders(run, "model")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with valid_for_one_pass(batch_run(run, batch_id), labelled_rows(batch)) as rows:
-            classes = list(covariance_census(rows).by_class())
-        if (earlier := state.before(batch_id)) is not None:
-            for label, n_rows, mean, scatter in earlier.collect():
-                stored = (n_rows, np.array(mean), np.reshape(scatter, (len(mean), len(mean))))
-                classes[label] = Moments(*merge_moments(stored, classes[label]))
-        records = [(at, n, mean, scatter.ravel()) for at, (n, mean, scatter) in enumerate(classes)]
-        state.write(small_table(spark, records, CLASS_MOMENTS_SCHEMA), batch_id)
-
-        negatives, positives = classes
-        model = fit_from_moments(negatives, positives, RIDGE.reg_param)
-        n_rows = negatives.n_rows + positives.n_rows
-        record = (n_rows, positives.n_rows, model.intercept, model.coefficients)
+        earlier = _load_census(stored.before(batch_id), width_of(batch))
+        with valid_cached(batch_run(run, batch_id), labelled_rows(batch)) as rows:
+            census = absorb(earlier, rows, RIDGE.reg_param)
+        stored.write(_census_table(spark, census), batch_id)
+
+        model = fit_from_moments(census, RIDGE.reg_param)
+        n_negative, n_positive = census.class_counts()
+        record = (n_negative + n_positive, n_positive, model.intercept, model.coefficients)
         published.write(small_table(spark, [record], MODEL_SCHEMA), batch_id)
 
     customers = catalog.stream_table(spark, data_dir, "satisfaction", files_per_batch)
     drain(run, pack(customers, names_except(customers, "id", "target")), update)
     return published.latest()
+
+
+def _census_table(spark: SparkSession, census: Census) -> DataFrame:
+    groups = census.groups.items()
+    rows = [(*key, n_rows, mean, scatter.ravel()) for key, (n_rows, mean, scatter) in groups]
+    return small_table(spark, rows, MOMENTS_SCHEMA)
+
+
+def _load_census(table: DataFrame | None, width: int) -> Census:
+    rows = [] if table is None else table.toArrow().to_pandas().itertuples(index=False)
+    groups = {
+        (part, label): Moments(n_rows, mean, scatter.reshape(width, width))
+        for part, label, n_rows, mean, scatter in rows
+    }
+    return Census(groups, (width, width))

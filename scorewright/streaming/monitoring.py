@@ -19,7 +19,7 @@ def stream_daily_confusion(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = catalog.FILES_PER_BATCH,
 ) -> DataFrame:
     """Count each run's hits and errors per UTC day; a late row corrects the day it was scored on.
 
@@ -38,7 +38,7 @@ def stream_auc(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = catalog.FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep an estimate of each run's area under ROC, within 0.0014, without keeping its rows.
 

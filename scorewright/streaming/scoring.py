@@ -11,6 +11,7 @@ from scorewright.models.stored import newest_linear_scorer
 from scorewright.run import Run
 from scorewright.sources import catalog
 from scorewright.sources.feature_tables import has_finite_features, pack
+from scorewright.streaming.redelivery import first_copies, state_on_disk
 from scorewright.streaming.sinks import BatchFolders, NewestRowTable, drain
 
 
@@ -18,7 +19,7 @@ def stream_score(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = catalog.FILES_PER_BATCH,
 ) -> DataFrame:
     """Score each arriving snapshot exactly once, however late or often it is delivered.
 
@@ -34,7 +35,8 @@ def stream_score(
             quarantine.write(_rejected(batch), batch_id)
 
     scored = _scored_feed(spark, data_dir, files_per_batch)
-    drain(run, scored.dropDuplicates(["snapshot_id"]), append)
+    with state_on_disk(spark):
+        drain(run, first_copies(scored, "snapshot_id"), append)
     return scores.read().select("snapshot_id", "id", "model_id", "probability", "prediction")
 
 
@@ -42,7 +44,7 @@ def stream_latest_score(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = catalog.FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each customer's current score: that of the snapshot taken last, not delivered last.
 
@@ -65,7 +67,7 @@ def stream_latest_score(
     return current.select("id", "snapshot_id", "probability", "prediction")
 
 
-def _scored_feed(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+def _scored_feed(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     feed = catalog.stream_table(spark, data_dir, "customer_feed", files_per_batch)
     names = catalog.snapshot_features(feed)
     scorer = newest_linear_scorer(catalog.read_table(spark, data_dir, "linear_models"), len(names))

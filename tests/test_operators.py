@@ -8,6 +8,7 @@ from pytest import approx
 
 from scorewright import UnusableDataError
 from scorewright.functions.vectors import centred_dot
+from scorewright.jobs.sparse_logistic import sparse_logistic_job
 from scorewright.models.multinomial_bayes import count_totals
 from scorewright.operators import blocks, lookup, moments, quantiles
 from scorewright.operators.balancing import balancing_weights, require_non_negative
@@ -146,3 +147,14 @@ def test_parts_do_not_depend_on_partitioning_or_on_other_rows(spark):
         return dict(with_folds(rows, "id", 70).where(F.col("id") < 200).collect())
 
     assert parts(spark.range(200, numPartitions=1)) == parts(spark.range(900).repartition(7))
+
+
+def test_lines_without_any_pair_give_models_without_features(spark, tmp_path):
+    lines = made_up.line_table(["0", "1", "1", "1"] * 5)
+    data_dir = made_up.write_folder(tmp_path, {"sparse_lines": lines})
+    for query in (training.sparse_elastic_net, sparse_logistic_job):
+        assert query(spark, data_dir).first()[:4] == (20, 0, approx(np.log(3)), [])
+    assert features.sparse_pca_approx(spark, data_dir).collect() == []
+    assert training.multinomial_bayes_fit(spark, data_dir).collect() == []
+    holdout = scoring.multinomial_bayes_holdout(spark, data_dir)
+    assert_matches_sql(holdout, scoring_sql.MULTINOMIAL_BAYES_HOLDOUT, data_dir)
