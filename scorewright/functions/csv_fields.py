@@ -80,7 +80,7 @@ def _read_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     is_integer = pc.match_substring_regex(texts, f"^{INTEGER}$").to_numpy(zero_copy_only=False)
     fits_64_bits = np.abs(numbers) < 2.0**63
-    # Integers on both sides of the 64-bit limit round to the same double.
+    # Integers on both sides of the 64-bit limit become the same double.
     for at in np.flatnonzero(is_integer & (np.abs(numbers) == 2.0**63)):
         fits_64_bits[at] = -(2**63) <= Decimal(texts[at].as_py()) < 2**63
     tests = {

@@ -28,7 +28,7 @@ def array_sum(values: Column) -> Column:
 
 
 def array_literal(values: ArrayLike, element_type: str = "double") -> str:
-    """SQL for an array of numbers. It is one string, not one expression each, until it is folded."""
+    """SQL for an array of numbers, as one string to fold rather than an expression for each."""
     listed = ",".join(map(repr, np.asarray(values).tolist()))
     texts = f"split('{listed}', ',')" if listed else "array()"
     return f"cast({texts} as array<{element_type}>)"

@@ -1,5 +1,5 @@
 """Whole jobs, from raw text lines to a judged model.
 
-Each module runs on its own, as ``python -m scorewright.jobs.NAME``. Its ``train`` takes any table of
-lines, and the function named after the job applies that to a data folder.
+Each module runs on its own, as ``python -m scorewright.jobs.NAME``. Its ``train`` takes any table
+of lines, and the function named after the job applies that to a data folder.
 """

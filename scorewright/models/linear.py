@@ -66,7 +66,7 @@ class LinearModel:
         return dot(self.coefficients) + self.intercept
 
     def standardized(self, moments: Moments) -> tuple[float, np.ndarray]:
-        """Intercept and coefficients of the same model over features standardized by ``moments``."""
+        """Intercept and coefficients over the features standardized by ``moments``."""
         intercept = self.intercept + float(self.coefficients @ moments.mean)
         return intercept, self.coefficients * moments.std
 
@@ -85,6 +85,7 @@ class LinearModel:
         """The model's weighted mean log-loss over labelled rows."""
         label = F.col("label")
         losses = rows.withColumn("log_odds", self.log_odds()).select(
-            class_weights.of(label).alias("weight"), log_loss(F.col("log_odds"), label).alias("loss")
+            class_weights.of(label).alias("weight"),
+            log_loss(F.col("log_odds"), label).alias("loss"),
         )
         return losses.agg(F.expr("sum(weight * loss) / sum(weight)")).first()[0]

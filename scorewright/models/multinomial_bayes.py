@@ -26,7 +26,8 @@ def count_totals(rows: DataFrame) -> DataFrame:
     part = F.col("part") if "part" in rows.columns else F.lit(TRAIN)
     cells = rows.select(part.alias("part"), F.col("label").cast("int"), stored_cells())
     refusal = F.raise_error(F.lit("multinomial naive Bayes needs values that are not negative"))
-    return add_up(cells.withColumn("total", F.when(cells.value < 0, refusal).otherwise(cells.value)))
+    count = F.when(F.col("value") < 0, refusal).otherwise(F.col("value"))
+    return add_up(cells.withColumn("total", count))
 
 
 def add_up(totals: DataFrame) -> DataFrame:
@@ -107,12 +108,12 @@ class MultinomialBayes:
         def evidence(name: str, smoothing: float) -> Column:
             extra = smoothing * max(self.width, 1)
             normalizer = math.log((negative_mass + extra) / (positive_mass + extra))
-            return array_sum(
-                F.zip_with("features.values", name, lambda count, ratio: count * (ratio + normalizer))
-            )
+            terms = F.zip_with("features.values", name, lambda n, ratio: n * (ratio + normalizer))
+            return array_sum(terms)
 
         fetched = look_up(rows, key, F.col("features.indices"), ratios, self.width)
-        return fetched.withColumn("evidence", F.array(*map(evidence, names, smoothings))).drop(*names)
+        by_smoothing = F.array(*map(evidence, names, smoothings))
+        return fetched.withColumn("evidence", by_smoothing).drop(*names)
 
     def _by_class(self, measure: str, parts: Collection[int] | None) -> list[float]:
         chosen = [group for group in self._groups if parts is None or group.part in parts]

@@ -8,8 +8,8 @@ import numpy as np
 
 from scorewright.models.linear import Penalty
 
-# The search ends with the first step that promises less than this. Without a penalty the minimum can
-# lie at infinity, where a feature separates the classes, so it is not pursued as far.
+# The search ends with the first step that promises less than this. Without a penalty the minimum
+# can lie at infinity, where a feature separates the classes, so it is not pursued as far.
 CONVERGED_GAIN = 1e-9
 UNPENALIZED_CONVERGED_GAIN = 1e-6
 

@@ -153,7 +153,9 @@ class _Search:
             model.intercept, model.coefficients, parts, self._row_weights, columns, mean[columns]
         )
 
-    def advance(self, loss: float, residual: float, slopes: np.ndarray, hessian: np.ndarray) -> None:
+    def advance(
+        self, loss: float, residual: float, slopes: np.ndarray, hessian: np.ndarray
+    ) -> None:
         free_inputs = self._newton.free[1:] - 1
         if self._fit.basis is not None:
             turn = np.zeros((len(hessian), len(free_inputs) + 1))

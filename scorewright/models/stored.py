@@ -19,7 +19,6 @@ from scorewright.functions.numeric import (
     all_finite,
     array_sum,
     constant_array,
-    is_finite,
     predicted_class,
     sigmoid,
 )

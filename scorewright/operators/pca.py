@@ -1,4 +1,4 @@
-"""Principal components: exact from a covariance matrix, or iterated where that would be too wide."""
+"""Principal components: exact from a covariance matrix, or iterated where that is too wide."""
 
 from __future__ import annotations
 

@@ -39,6 +39,6 @@ def sketch_quantiles(rows: DataFrame, value: str, by: Sequence[str]) -> DataFram
 
 
 def sketch_points(sketches: DataFrame, value: str) -> DataFrame:
-    """One row per quantile. Its integer ``weight`` is in units of ``1 / POINTS_PER_SKETCH`` rows."""
+    """One row per quantile, with an integer ``weight`` in units of ``1 / POINTS_PER_SKETCH``."""
     points = sketches.withColumn(value, F.explode("quantiles"))
     return points.withColumnRenamed("n_rows", "weight").drop("quantiles")

@@ -67,7 +67,7 @@ def sketched_area_under_roc(sketches: DataFrame, by: Sequence[str]) -> DataFrame
 
 
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The whole curve of each group with both classes: ``point_no``, ``threshold``, ``fpr``, ``tpr``.
+    """Each two-class group's whole curve: ``point_no``, ``threshold``, ``fpr``, ``tpr``.
 
     There is one point per distinct score, from the highest down, between the corners (0, 0) and
     (1, 1), which have no threshold.
@@ -128,7 +128,7 @@ def _with_tied_wins(counts: DataFrame) -> DataFrame:
 
 
 def _join_ranges(ranges: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Join each group's adjoining score ranges: a positive also beats all lower ranges' negatives."""
+    """Join each group's score ranges: a positive also beats the negatives of all lower ranges."""
     lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.coalesce(F.sum("negatives").over(lower), F.lit(0)).cast("double")
     return (

@@ -27,7 +27,7 @@ def valid_only(rows: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame, skipped: Sequence[str]) -> DataFrame:
     """Lines that should have carried data but cannot be loaded, with where and why."""
     rejected = parsed.where(~F.col("status").isin(VALID, *skipped))
-    return rejected.select("line_id", "file_name", "line_no", F.col("status").alias("reason"), "line")
+    return rejected.selectExpr("line_id", "file_name", "line_no", "status as reason", "line")
 
 
 @contextmanager

@@ -87,7 +87,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the candidate with the best mean fold AUC in each logged search; ties go to the first."""
+    """Find each logged search's candidate with the best mean fold AUC; ties go to the first."""
     runs = catalog.read_table(spark, data_dir, "model_runs")
     searched = runs.where(F.isnotnull("search_id") & F.isnotnull("candidate"))
     candidates = (

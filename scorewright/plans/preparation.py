@@ -106,7 +106,8 @@ def train_test_split(
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each training row in one of three validation folds, by a second hash of its id."""
-    training = _satisfaction(spark, data_dir).where(splitting.is_training("id", TUNING_TRAIN_PERCENT))
+    table = _satisfaction(spark, data_dir)
+    training = table.where(splitting.is_training("id", TUNING_TRAIN_PERCENT))
     return training.select("id", "target", splitting.fold("id").alias("fold"))
 
 

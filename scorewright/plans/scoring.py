@@ -100,7 +100,8 @@ def multinomial_bayes_holdout(
 def _score_feed(
     run: Run, feed: DataFrame, checked: DataFrame, make_scorer: Callable[[Row], stored.Scorer]
 ) -> DataFrame:
-    for model in checked.where(F.isnotnull("defect")).select("model_id", "defect").toLocalIterator():
+    skipped = checked.where(F.isnotnull("defect")).select("model_id", "defect")
+    for model in skipped.toLocalIterator():
         run.log.warning("skipped model %d: %s", model.model_id, model.defect)
 
     scores = small_table(run.spark, [], SCORE_SCHEMA)

@@ -15,7 +15,8 @@ _EVERY_SNAPSHOT_AND_MODEL = """
 LINEAR_SCORES = f"""
     sound_models AS (
         SELECT * FROM linear_models
-        WHERE len(centers) = {_WIDTH} AND len(spreads) = len(centers) AND len(weights) = len(centers)
+        WHERE len(centers) = {_WIDTH}
+          AND len(spreads) = len(centers) AND len(weights) = len(centers)
           AND len(list_filter(centers || spreads || weights || [intercept], lambda x: isfinite(x)))
               = 3 * len(centers) + 1),
     terms AS (
@@ -82,7 +83,8 @@ def bayes_evidence(is_fitted: str, smoothing: float) -> str:
             GROUP BY feature_index),
         ratios AS (
             SELECT feature_index,
-                   ln(positive / sum(positive) OVER () / (negative / sum(negative) OVER ())) AS ratio
+                   ln(positive / sum(positive) OVER ())
+                       - ln(negative / sum(negative) OVER ()) AS ratio
             FROM totals)
         SELECT line_id, label, coalesce(sum(x * ratio ORDER BY feature_index), 0) AS evidence
         FROM count_lines

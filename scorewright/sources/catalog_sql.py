@@ -15,12 +15,12 @@ ALL_FINITE = "len(list_filter(features, lambda x: isfinite(x))) = len(features)"
 def number(text: str) -> str:
     """The finite decimal number in a text, or null."""
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_DECIMAL}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{_DECIMAL}') AND isfinite({value}), {value}, NULL)"
 
 
 def integer(text: str, sql_type: str) -> str:
     """The integer in a text, or null if there is none or it does not fit the type."""
-    return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+') THEN TRY_CAST({text} AS {sql_type}) END"
+    return rf"if(regexp_full_match({text}, '[+-]?\d+'), TRY_CAST({text} AS {sql_type}), NULL)"
 
 
 def bucket(salt: str, key: str, n_buckets: int) -> str:
@@ -48,7 +48,8 @@ def standardized_cells(table: str) -> str:
     return f"""(
         SELECT cell.*, if(std = 0, 0, (x - centre) / std) AS z
         FROM {cells(table)} AS cell
-        JOIN (SELECT feature_no, avg(x) AS centre, {DEVIATION} AS std FROM {cells(table)} GROUP BY 1)
+        JOIN (SELECT feature_no, avg(x) AS centre, {DEVIATION} AS std
+              FROM {cells(table)} GROUP BY feature_no)
         USING (feature_no))"""
 
 

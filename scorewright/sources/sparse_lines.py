@@ -25,6 +25,7 @@ def parse_sparse_lines(lines: DataFrame, counts_only: bool = False) -> DataFrame
     ``bad_index`` and ``valid``. With ``counts_only``, a valid line with a negative value is marked
     ``valid_signed`` instead, which keeps it away from count models. Explicit zeros stay stored.
     """
+    without_values = f"regexp_replace(text, ':{_TOKEN}+', '')"
     tokens = (
         lines.selectExpr("*", f"btrim(line, '{WHITE_SPACE}') as text")
         .selectExpr(
@@ -36,7 +37,7 @@ def parse_sparse_lines(lines: DataFrame, counts_only: bool = False) -> DataFrame
             "*",
             rf"""case when label_text rlike r'\A{NUMBER}\z'
                  then case double(label_text) when 0 then 0d when 1 then 1d end end as label""",
-            _numbers_after_label("numbered", f"regexp_replace(text, ':{_TOKEN}+', '')", f"{_SPACE}+"),
+            _numbers_after_label("numbered", without_values, f"{_SPACE}+"),
             _numbers_after_label("values", "text", f"{_SPACE}+[^:]+:"),
         )
     )

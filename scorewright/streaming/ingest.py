@@ -22,8 +22,8 @@ def stream_csv_load(
 ) -> DataFrame:
     """Load arriving CSV lines under the declared columns, and count each file's rows and classes.
 
-    Appends valid lines to ``customers`` and rejected ones to ``quarantine``. Blank lines and headers
-    are skipped.
+    Appends valid lines to ``customers`` and rejected ones to ``quarantine``. Blank lines and
+    headers are skipped.
     """
     run = Run(spark, "stream_csv_load", output_dir)
     layout = catalog.CUSTOMER_CSV

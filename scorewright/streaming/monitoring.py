@@ -27,7 +27,7 @@ def stream_daily_confusion(
     """
     run = Run(spark, "stream_daily_confusion", output_dir)
     published = BatchFolders(run, "daily_confusion")
-    rated = catalog.rated_scores(catalog.stream_table(spark, data_dir, "score_log", files_per_batch))
+    rated = _rated(spark, data_dir, files_per_batch)
     dated = rated.where(F.isnotnull("scored_at")).withColumn("score_date", _utc_date(rated))
     counts = confusion_counts(dated, ["run_id", "score_date"]).drop("tpr", "tnr")
     drain(run, counts, published.write, mode="complete")
@@ -50,11 +50,15 @@ def stream_auc(
     def publish(sketches: DataFrame, batch_id: int) -> None:
         published.write(sketched_area_under_roc(sketches, ["run_id"]), batch_id)
 
-    rated = catalog.rated_scores(catalog.stream_table(spark, data_dir, "score_log", files_per_batch))
+    rated = _rated(spark, data_dir, files_per_batch)
     drain(run, class_sketches(rated, ["run_id"]), publish, mode="complete")
     return published.latest()
 
 
+def _rated(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    return catalog.rated_scores(catalog.stream_table(spark, data_dir, "score_log", files_per_batch))
+
+
 def _utc_date(score_log: DataFrame) -> Column:
     """The date of ``scored_at``, whatever the session's time zone. A time without zone is UTC."""
     if isinstance(score_log.schema["scored_at"].dataType, TimestampType):

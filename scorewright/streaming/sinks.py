@@ -1,4 +1,4 @@
-"""Parquet outputs of micro-batches. Spark replays a batch after a crash, so each can be repeated."""
+"""Parquet outputs of micro-batches, safe to repeat when Spark replays a batch after a crash."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ class BatchFolders:
     def latest(self) -> DataFrame:
         """What the last batch wrote that finished writing."""
         names = filesystem.children(self._spark, self._path)
-        batch_ids = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        batch_ids = [int(name.split("=")[1]) for name in names if name.startswith("batch=")]
         for folder in map(self._folder, sorted(batch_ids, reverse=True)):
             if filesystem.exists(self._spark, filesystem.join(folder, "_SUCCESS")):
                 return self._spark.read.parquet(folder)

@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. Every value, and all the corrupted text, is made up for the tests."""
+"""Small tables full of odd rows. All values and corrupted text are made up for the tests."""
 
 from datetime import datetime, timedelta
 from math import inf, nan
@@ -38,13 +38,16 @@ def write_folder(folder: Path, tables: dict[str, pa.Table]) -> str:
 
 
 def table(rows, **types) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], pa.schema(types))
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
 
 
 def line_table(lines: list[str]) -> pa.Table:
     files = ("a.txt", "A.txt", "b c.txt")
     rows = [(1000 + at, files[at % 3], at // 3 + 1, line) for at, line in enumerate(lines)]
-    return table(rows, line_id=pa.int64(), file_name=pa.string(), line_no=pa.int64(), line=pa.string())
+    return table(
+        rows, line_id=pa.int64(), file_name=pa.string(), line_no=pa.int64(), line=pa.string()
+    )
 
 
 def satisfaction(rows) -> pa.Table:
@@ -63,9 +66,13 @@ def score_log(rows) -> pa.Table:
 
 
 def csv_line(key="7", target="0", **features) -> str:
-    return ",".join([key, *(features.get(f"f{number:03d}", "0") for number in range(1, 321)), target])
+    fields = [features.get(f"f{number:03d}", "0") for number in range(1, 321)]
+    return ",".join([key, *fields, target])
 
 
+NOT_NUMBERS = ("", " ", "NaN", "Infinity", "1e999", "1d", "0x1p3", "４２", "−1", "1 2", ".", "1e")
+NOT_PAIRS = ("3", "3:", ":3", "3:1:2", "3.0:1", "3:NaN", "3:1e999", "3:1 #", "3:1\u00a04:1")
+
 CSV_STATUSES = [
     (HEADER.replace("f002", " Age\t") + "\r", "header"),
     (HEADER, "header"),
@@ -82,10 +89,7 @@ CSV_STATUSES = [
     (csv_line(key="7.0"), "bad_id"),
     (csv_line(key="9223372036854775808"), "bad_id"),
     (csv_line(key="-9223372036854775809", f001="NA"), "bad_id"),
-    *(
-        (csv_line(f320=text), "bad_feature")
-        for text in ("", " ", "NaN", "Infinity", "1e999", "1d", "0x1p3", "４２", "−1", "1 2", ".", "1e")
-    ),
+    *((csv_line(f320=text), "bad_feature") for text in NOT_NUMBERS),
     (csv_line(f001="1\x0b", target="9"), "bad_feature"),
     *((csv_line(target=text), "bad_target") for text in ("", "-1", "9", "0.5", "yes", "1\u2028")),
     (csv_line(key="0"), "valid"),
@@ -100,10 +104,7 @@ SPARSE_STATUSES = [
     (" \t\r", "blank"),
     (" #1 2:3", "comment"),
     *((f"{label} 1:1", "bad_label") for label in ("-1", "2", "?", "NaN", "1d", "１", "")),
-    *(
-        (f"1 {pairs}", "bad_pair")
-        for pairs in ("3", "3:", ":3", "3:1:2", "3.0:1", "3:NaN", "3:1e999", "3:1 #", "3:1\u00a04:1")
-    ),
+    *((f"1 {pairs}", "bad_pair") for pairs in NOT_PAIRS),
     ("1 2147483648:1", "bad_pair"),
     ("1 5:1 2:x", "bad_pair"),
     *((f"0 {pairs}", "bad_index") for pairs in ("0:1", "-2147483648:1", "2:1 2:1", "3:-1 2:1")),

@@ -78,7 +78,8 @@ def test_class_weights_reach_the_loss_but_not_the_scaling(spark, data_dir):
     (fit,) = training.logistic_weighted(spark, data_dir).collect()
 
     assert (fit.n_rows, fit.ratio) == (len(sample.y), approx(ratio))
-    assert [fit.intercept, *fit.coefficients] == approx([minimum.intercept, *minimum.weights], abs=1e-6)
+    assert fit.intercept == approx(minimum.intercept, abs=1e-6)
+    assert fit.coefficients == approx(minimum.weights, abs=1e-6)
     assert fit.objective == approx(minimum.objective, rel=1e-9)
     assert not np.array(fit.coefficients)[brute_force.deviation(sample.x) == 0].any()
 

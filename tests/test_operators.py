@@ -129,7 +129,8 @@ def test_no_rows_give_no_cut_points(spark, unusable_dir):
 def test_unusable_rows_are_counted_and_kept(spark, odd_dir, tmp_path, caplog, query):
     query(spark, odd_dir, str(tmp_path))
     assert "kept 156 rows, set aside 9: {'bad_feature': 5, 'bad_target': 4}" in caplog.text
-    assert sorted(pq.read_table(tmp_path / "set_aside")["id"].to_pylist()) == [900] * 4 + [901] * 4 + [902]
+    kept = pq.read_table(tmp_path / "set_aside")
+    assert sorted(kept["id"].to_pylist()) == [900] * 4 + [901] * 4 + [902]
 
 
 def test_subsets_are_delivered_with_all_columns(spark, odd_dir, tmp_path):

@@ -21,7 +21,7 @@ from tests.comparison import assert_matches_sql
 def command_line(spark, monkeypatch):
     """Set the program's arguments, and lend it the tests' session."""
     monkeypatch.setattr(launch, "application", lambda name: nullcontext(spark))
-    return lambda *arguments: monkeypatch.setattr(sys, "argv", ["scorewright", *map(str, arguments)])
+    return lambda *words: monkeypatch.setattr(sys, "argv", ["scorewright", *map(str, words)])
 
 
 def executed_plan(result, capsys) -> str:

@@ -105,7 +105,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, run, tmp_path):
     landed = files.land_lines(run, f"{tmp_path}/*.txt").sort("line_id")
     assert [row.line_id for row in landed.collect()] == list(range(1, 504))
     assert landed.select(F.substring_index("file_name", "/", -1), "line_no", "line").collect() == [
-        (name, number, line) for name, lines in texts.items() for number, line in enumerate(lines, 1)
+        (name, *numbered) for name, lines in texts.items() for numbered in enumerate(lines, 1)
     ]
 
 

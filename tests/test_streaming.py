@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pytest import approx
 
 from scorewright import UnusableDataError
 from scorewright.sources.catalog_sql import RATED_SCORES, areas
@@ -98,7 +97,8 @@ def test_file_counts_match_the_written_tables(spark, odd_dir, tmp_path):
     customers = pq.read_table(tmp_path / "customers").to_pandas()
 
     assert list(customers.columns[1:323]) == made_up.HEADER.split(",")
-    assert (len(customers), customers.TARGET.sum()) == (sum(counts.n_loaded), sum(counts.n_positive))
+    assert len(customers) == sum(counts.n_loaded)
+    assert sum(customers.TARGET) == sum(counts.n_positive)
     assert pq.read_table(tmp_path / "quarantine").num_rows == sum(counts.n_rejected)
 
 
@@ -138,8 +138,8 @@ def test_logistic_model_stays_near_a_refit_when_rows_arrive_sorted_by_label(
         return np.argsort(table["target"].to_numpy())
 
     arrivals = Arrivals(tmp_path, medium_dir, "satisfaction", by_label, n_pieces=3)
-    result = run_with_a_stop_and_a_crash(spark, learning.stream_logistic_update, arrivals, monkeypatch)
-    (model,) = result.collect()
+    stream = learning.stream_logistic_update
+    (model,) = run_with_a_stop_and_a_crash(spark, stream, arrivals, monkeypatch).collect()
 
     sample = brute_force.customers(medium_dir)
     std = brute_force.deviation(sample.x)
