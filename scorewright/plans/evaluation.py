@@ -12,6 +12,7 @@ from scorewright.operators.confusion import confusion_cells, confusion_counts
 from scorewright.sources import catalog
 
 MAX_PLOTTED_POINTS = 1000
+MAX_LISTED_RUNS = 1000
 
 BY_RUN = ["run_id"]
 
@@ -24,9 +25,7 @@ def prediction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each run's exact area under ROC from its raw scores."""
-    log = catalog.read_table(spark, data_dir, "score_log")
-    scored = log.where(F.col("label").isin(0, 1) & is_finite("raw_score"))
-    return ranking.area_under_roc(scored.withColumnRenamed("raw_score", "score"), BY_RUN)
+    return _raw_score_areas(catalog.read_table(spark, data_dir, "score_log"))
 
 
 def auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +89,9 @@ def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each logged search's candidate with the best mean fold AUC; ties go to the first."""
     runs = catalog.read_table(spark, data_dir, "model_runs")
     searched = runs.where(F.isnotnull("search_id") & F.isnotnull("candidate"))
+    log = _pruned_to(searched, catalog.read_table(spark, data_dir, "score_log"))
     candidates = (
-        searched.join(auc_by_run(spark, data_dir), "run_id", "left")
+        searched.join(_raw_score_areas(log), "run_id", "left")
         .groupBy("search_id", "candidate")
         .agg(
             F.min_by("reg_param", "run_id").alias("reg_param"),
@@ -110,3 +110,14 @@ def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.rated_scores(catalog.read_table(spark, data_dir, "score_log"))
+
+
+def _raw_score_areas(log: DataFrame) -> DataFrame:
+    scored = log.where(F.col("label").isin(0, 1) & is_finite("raw_score"))
+    return ranking.area_under_roc(scored.withColumnRenamed("raw_score", "score"), BY_RUN)
+
+
+def _pruned_to(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Skip other runs' scores in the scan if the runs are few; else the later join drops them."""
+    run_ids = [run.run_id for run in runs.select("run_id").take(MAX_LISTED_RUNS + 1)]
+    return log.where(F.col("run_id").isin(run_ids)) if len(run_ids) <= MAX_LISTED_RUNS else log

@@ -13,7 +13,15 @@ from scorewright import Run, filesystem, launch
 from scorewright.__main__ import commands, main
 from scorewright.frames import spread
 from scorewright.models import stored
-from scorewright.plans import evaluation, ingest, preparation, scoring, scoring_sql, training
+from scorewright.plans import (
+    evaluation,
+    evaluation_sql,
+    ingest,
+    preparation,
+    scoring,
+    scoring_sql,
+    training,
+)
 from tests.comparison import assert_matches_sql
 
 
@@ -46,6 +54,7 @@ def test_commands_write_their_result(command_line, odd_dir, tmp_path, name, opti
 
 
 def test_job_runs_on_its_own_from_raw_files_of_another_width(command_line, tmp_path):
+    # Made-up rows, and one corrupted line at the end.
     rows = (f"{key},{key % 7},{key % 2 * 3 + key % 3},{key % 2}" for key in range(90))
     (tmp_path / "train.csv").write_text("\n".join(["key,noise,signal,answer", *rows, "1,NA,2,0"]))
     command_line("--files", tmp_path / "train.csv", "--output", tmp_path / "output")
@@ -90,6 +99,12 @@ def test_scoring_reports_what_it_skips_and_takes_models_in_groups(
     assert "5 snapshots have missing" in caplog.text
 
 
+def test_searches_with_too_many_runs_to_list_give_the_same_winners(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(evaluation, "MAX_LISTED_RUNS", 1)
+    winners = evaluation.best_candidate(spark, odd_dir)
+    assert_matches_sql(winners, evaluation_sql.BEST_CANDIDATE, odd_dir)
+
+
 def test_label_queries_read_no_features(spark, small_dir, capsys):
     plan = executed_plan(preparation.class_weights(spark, small_dir), capsys)
     assert "PushedFilters: [In(target, [0,1])], ReadSchema: struct<id:bigint,target:int>" in plan
