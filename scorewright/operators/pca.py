@@ -18,10 +18,13 @@ from scorewright.operators.moments import Moments, require_width
 NEGLIGIBLE_VARIANCE = 1e-12
 
 SPARE_DIRECTIONS = 20
-MAX_BASIS_VALUES = 2**25
-MAX_PASSES = 30
+MAX_ITERATIONS = 30
 SETTLED_GAIN = 0.004
 
+# The loadings must fit in memory, and tasks receive at most this many of their values at a time.
+MAX_ITERATED_WIDTH = 2**20
+MAX_BROADCAST_VALUES = 2**23
+
 
 @dataclass(frozen=True)
 class Components:
@@ -57,22 +60,25 @@ def standardized_components(moments: Moments, k: int) -> Components:
 def iterated_components(rows: DataFrame, moments: Moments, k: int, seed: int = 0) -> Components:
     """Up to ``k`` leading components by randomized subspace iteration (Halko et al., 2011).
 
-    Each pass multiplies a thin orthonormal basis by the covariance, without forming that matrix or
-    centring a row. Passes stop once no leading set of components gains variance any more. The
-    variances returned are exactly those of the loadings returned.
+    Each iteration multiplies a thin orthonormal basis by the covariance, without forming that
+    matrix or centring a row. That takes one pass, or one per slice of a basis too large to
+    broadcast. It stops once no leading set of components gains variance any more. The variances
+    returned are exactly those of the loadings returned.
     """
     if moments.n_rows < 2:
         raise UnusableDataError("principal components need at least two rows")
-    width = require_width(width_of(rows), MAX_BASIS_VALUES // (k + SPARE_DIRECTIONS))
+    width = require_width(width_of(rows), MAX_ITERATED_WIDTH)
     n_directions = min(k + SPARE_DIRECTIONS, width)
+    n_slices = 1 + width * n_directions // MAX_BROADCAST_VALUES
 
     # Scaling a random start by the deviations points it at the features that vary the most.
     image = np.random.default_rng(seed).standard_normal((width, n_directions))
     image *= moments.std[:, None]
     explained = 0.0
-    for _ in range(MAX_PASSES):
+    for _ in range(MAX_ITERATIONS):
         basis = np.linalg.qr(image).Q
-        image = _covariance_times(rows, moments, basis)
+        slices = np.array_split(basis, n_slices, axis=1)
+        image = np.hstack([_covariance_times(rows, moments, directions) for directions in slices])
         variances, rotation = _leading_eigenvectors(basis.T @ image, k)
         previous, explained = explained, np.cumsum(variances)
         if np.all(explained - previous <= SETTLED_GAIN * explained):

@@ -1,12 +1,14 @@
 """Readers of lines, files and typed tables. All text in here is made up for the tests."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from scorewright import UnusableDataError
 from scorewright.functions.vectors import names_of, width_of
-from scorewright.plans import ingest
+from scorewright.plans import ingest, ingest_sql
 from scorewright.sources import catalog, files
 from scorewright.sources.csv_lines import (
     CsvLayout,
@@ -18,6 +20,7 @@ from scorewright.sources.csv_lines import (
 from scorewright.sources.feature_tables import names_between, names_except, pack
 from scorewright.sources.sparse_lines import parse_sparse_lines
 from tests import made_up
+from tests.comparison import assert_matches_sql
 
 
 def lines_of(spark, texts):
@@ -36,6 +39,37 @@ def test_each_sparse_line_gets_the_first_status_that_applies(spark):
     assert parsed.select("line", "status").collect() == made_up.SPARSE_STATUSES
 
 
+def test_scrambled_lines_are_read_as_sql_reads_them(spark, tmp_path):
+    rng = random.Random(11)
+    scraps = [*"00001111279+-..eE \t\r:,#df", "e9", "inf", "2147483647", "\x0c", "\u0663"]
+
+    def scrambled(*usual):
+        scrap = "".join(rng.choices(scraps, k=rng.randint(1, 4)))
+        return scrap if rng.random() < 0.4 else rng.choice(usual)
+
+    def csv_line():
+        fields = {name: scrambled("0", "3") for name in ("f001", "f002", "f320")}
+        return made_up.csv_line(scrambled("5"), scrambled("0", "1"), **fields)
+
+    def sparse_line():
+        pairs = [f"{scrambled(index)}:{scrambled('1')}" for index in ("2", "30")]
+        return " ".join([scrambled("0", "1"), *pairs])
+
+    tables = {
+        "satisfaction_csv": made_up.line_table([csv_line() for _ in range(1500)]),
+        "sparse_lines": made_up.line_table([sparse_line() for _ in range(5000)]),
+    }
+    data_dir = made_up.write_folder(tmp_path, tables)
+    for query, sql in (
+        (ingest.csv_load, ingest_sql.CSV_LOAD),
+        (ingest.csv_file_report, ingest_sql.CSV_FILE_REPORT),
+        (ingest.csv_schema_inference, ingest_sql.CSV_SCHEMA_INFERENCE),
+        (ingest.sparse_load, ingest_sql.SPARSE_LOAD),
+        (ingest.sparse_file_report, ingest_sql.SPARSE_FILE_REPORT),
+    ):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
 def test_very_long_sparse_lines_are_read_to_their_end(spark):
     line = "1 " + " ".join(f"{index}:0.25" for index in range(1, 100_001))
     parsed = parse_sparse_lines(lines_of(spark, [line, line + "x", line + " 5:1"])).sort("line_id")
