@@ -18,7 +18,6 @@ from scorewright.functions.vectors import names_of, width_of
 from scorewright.models.linear import NO_PENALTY, LinearModel, Penalty
 
 UNTIL_CONVERGED = 1000
-TOLERANCE = 1e-5
 
 # An iteration does little work per row, so it pays to run it in fewer, fuller tasks than the scan.
 ROWS_PER_TASK = 200_000
@@ -59,7 +58,6 @@ def _estimator(features: str, penalty: Penalty, max_iter: int) -> LogisticRegres
         regParam=penalty.reg_param,
         elasticNetParam=penalty.elastic_net,
         maxIter=max_iter,
-        tol=TOLERANCE,
     )
 
 

@@ -20,6 +20,9 @@ MAX_SWEEPS = 500
 # Keeps the step defined where features are copies of each other or separate the classes.
 DAMPING = 1e-9
 
+# At the start a rare class makes the loss look flatter than it is, and a full step would overshoot.
+FIRST_STEP_CAUTION = 2.5
+
 # A zero coefficient may move in the next step if its slope reaches this share of the L1 penalty.
 NEARLY_ACTIVE = 0.8
 
@@ -52,6 +55,8 @@ class NewtonSearch:
             self.done = self._halvings_left < 0
             self.point = self._best if self.done else (self.point + self._best) / 2
             return
+        if self._best_objective == math.inf:
+            hessian = FIRST_STEP_CAUTION * hessian
         self._best, self._best_objective = self.point, objective
         if self._steps_left == 0:
             self.done = True

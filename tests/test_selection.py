@@ -4,8 +4,14 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from scorewright.models.tuning import Validation, penalty_grid
+from scorewright.models.shared_fits import Fit, fit_together
+from scorewright.models.tuning import Validation, parts_outside, penalty_grid
+from scorewright.operators.moments import take_census
+from scorewright.operators.screening import valid_cached
+from scorewright.operators.splitting import FOLDS, with_folds
 from scorewright.plans import selection
+from scorewright.settings import LASSO
+from scorewright.sources import catalog
 from tests import brute_force
 
 GRID = [(0.05, 0.5), (0.01, 0.5), (0.05, 1.0), (0.01, 1.0)]
@@ -40,6 +46,18 @@ def test_cross_validation_fits_each_fold_on_the_other_training_rows(spark, reque
     assert list(trials.is_best) == list(trials.candidate == means.round(9).idxmax())
 
 
+def test_ten_steps_reach_the_minimum_with_fewer_rows_than_features(spark, small_dir, run):
+    train, _ = brute_force.customers(small_dir).split(70)
+    with valid_cached(run, with_folds(catalog.customers(spark, small_dir), "id", 70)) as rows:
+        fits = [Fit(LASSO, parts_outside(FOLDS, fold), max_iter=10) for fold in FOLDS]
+        models = fit_together(rows, take_census(rows), fits)
+
+    for model, (fitted, _) in zip(models, train.folds()):
+        loss = brute_force.log_loss(fitted.x @ model.coefficients + model.intercept, fitted.y)
+        objective = loss + LASSO.of(model.coefficients * brute_force.deviation(fitted.x))
+        assert objective == approx(brute_force.minimize(fitted, *LASSO).objective, rel=1e-4)
+
+
 def test_cross_validation_without_both_classes_has_no_areas(spark, one_class_dir, unusable_dir):
     for data_dir in (one_class_dir, unusable_dir):
         trials = selection.cross_validate_logistic(spark, data_dir).collect()
