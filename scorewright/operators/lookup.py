@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,15 @@ def look_up(rows: DataFrame, key: str, slots: Column, table: DataFrame, n_slots:
     return _look_up_joined(rows, key, slots, table, names)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows with hot keys to a table, which is repeated so that ``salt`` divides each key."""
+    salted = rows.withColumn("salt", F.pmod(salt, F.lit(JOIN_SALTS)))
+    repeated = table.withColumn("salt", F.explode(constant_array(range(JOIN_SALTS), "int")))
+    return salted.join(repeated, [*on, "salt"], how).drop("salt")
+
+
 def _look_up_inlined(
     rows: DataFrame, slots: Column, table: DataFrame, names: list[str], n_slots: int
 ) -> DataFrame:
@@ -42,12 +53,9 @@ def _look_up_inlined(
 def _look_up_joined(
     rows: DataFrame, key: str, slots: Column, table: DataFrame, names: list[str]
 ) -> DataFrame:
-    # A feature that most rows have would be a hot join key, so the table is repeated under salts.
-    salt = F.pmod(F.hash(key), F.lit(JOIN_SALTS)).alias("salt")
-    cells = rows.select(key, salt, F.posexplode(slots).alias("at", "slot"))
-    salted = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+    cells = rows.select(key, F.posexplode(slots).alias("at", "slot"))
     found = (
-        cells.join(salted, ["slot", "salt"], "left")
+        salted_join(cells, table, ["slot"], salt=F.hash(key), how="left")
         .fillna(0.0, names)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("at", *names))).alias("found"))

@@ -65,7 +65,7 @@ def cut_points(sketches: DataFrame, names: Sequence[str], n_bins: int) -> DataFr
     zeros = features.select("index", F.lit(0.0).alias("value"), F.lit(0).alias("weight"))
     points = (
         sketch_points(sketches.where(~is_marker), "value")
-        .unionByName(zeros)
+        .unionByName(zeros, allowMissingColumns=True)
         .groupBy("index", "value")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("total", total)

@@ -24,7 +24,7 @@ MAX_SHARDS = 128
 
 
 def sketch_quantiles(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """``n_rows`` and ``quantiles`` of a column, in a bounded number of rows per group."""
+    """A column's ``n_rows``, ``highest`` value and ``quantiles``, in a few rows per group."""
     levels = constant_array((np.arange(POINTS_PER_SKETCH) + 0.5) / POINTS_PER_SKETCH)
     shard = F.floor(F.spark_partition_id() / PARTITIONS_PER_SHARD) % MAX_SHARDS
     return (
@@ -32,6 +32,7 @@ def sketch_quantiles(rows: DataFrame, value: str, by: Sequence[str]) -> DataFram
         .groupBy(*by, "shard")
         .agg(
             F.count("*").alias("n_rows"),
+            F.max(value).alias("highest"),
             F.percentile_approx(value, levels, ACCURACY).alias("quantiles"),
         )
         .drop("shard")

@@ -3,7 +3,7 @@
 Inputs have a finite ``score``, a 0/1 ``label`` and the grouping columns ``by``. Rows are first
 counted per distinct score, which absorbs ties before the shuffle. The score axis is then cut into
 bands of about equal row counts, so a window only ever sees one band of one group or one summary per
-band. The cuts are approximate, but they only balance the work; no result depends on them.
+band. The cuts come from a sample, but they only balance the work; no result depends on them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.frames import parallelism
-from scorewright.operators.quantiles import POINTS_PER_SKETCH, sketch_points, sketch_quantiles
 
 MIN_BANDS = 128
 BANDS_PER_TASK = 4
@@ -41,29 +40,12 @@ def areas_of(rows: DataFrame, scores: Sequence[Column]) -> list[float | None]:
     return [areas.get(which) for which in range(len(scores))]
 
 
-def class_sketches(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A fixed-size sketch of the scores of each class in each group, also over a stream."""
-    return sketch_quantiles(scored, "score", [*by, "label"])
+def area_of_few_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like :func:`area_under_roc`, from the ``positives`` and ``negatives`` of each ``score``.
 
-
-def sketched_area_under_roc(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like :func:`area_under_roc`, from :func:`class_sketches`; no scored row is shuffled.
-
-    The counts are exact. The area is off by at most the sum of the two classes' rank errors,
-    0.0014, however the scores are tied or crowded.
+    It does without bands, so each group must have a bounded number of scores.
     """
-    counts = (
-        sketch_points(sketches, "score")
-        .groupBy(*by, "score")
-        .agg(
-            F.sum(F.when(F.col("label") == 1, F.col("weight")).otherwise(0)).alias("positives"),
-            F.sum(F.when(F.col("label") == 0, F.col("weight")).otherwise(0)).alias("negatives"),
-        )
-    )
-    areas = _areas(_join_ranges(_with_tied_wins(counts), by, "score"), by)
-    return areas.withColumns(
-        {name: F.expr(f"{name} div {POINTS_PER_SKETCH}") for name in ("n_positive", "n_negative")}
-    )
+    return _areas(_join_ranges(_with_tied_wins(counts), by, "score"), by)
 
 
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -88,25 +70,6 @@ def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return _descending_totals(scored, by).select(*by, F.inline(points)).where("fpr is not null")
 
 
-def thinned_roc_points(scored: DataFrame, by: Sequence[str], max_points: int) -> DataFrame:
-    """At most ``max_points`` exact points of each curve, evenly spaced along it.
-
-    ``fpr + tpr`` rises from 0 to 2 along a curve. That range is cut into equal stretches and the
-    first point of each is kept, so an omitted point is within ``2 / (max_points - 1)`` of a kept
-    one in both rates. The highest and the lowest threshold are always kept.
-    """
-
-    def stretch(negatives: Column, positives: Column) -> Column:
-        distance = negatives / F.col("all_negatives") + positives / F.col("all_positives")
-        return F.least(F.floor(distance * (max_points - 1) / 2), F.lit(max_points - 2))
-
-    negatives, positives = F.col("negatives_so_far"), F.col("positives_so_far")
-    previous = stretch(negatives - F.col("negatives"), positives - F.col("positives"))
-    is_end = F.col("scores_so_far").isin(F.lit(1), F.col("all_scores"))
-    kept = _descending_totals(scored, by).where(is_end | (stretch(negatives, positives) > previous))
-    return kept.select(*by, F.col("score").alias("threshold"), "fpr", "tpr")
-
-
 def _counts_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     # Adding 0.0 turns -0.0 into 0.0, which keeps the two in one band.
     scored = scored.select(*by, "label", (F.col("score") + 0.0).alias("score"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.numeric import is_finite
 from scorewright.models.tuning import AUC_DECIMALS
-from scorewright.operators import ranking
+from scorewright.operators import ranking, sketched_roc
 from scorewright.operators.confusion import confusion_cells, confusion_counts
+from scorewright.run import Run
 from scorewright.sources import catalog
 
 MAX_PLOTTED_POINTS = 1000
@@ -30,8 +31,8 @@ def auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each run's area under ROC by probability to within 0.0014, in one light pass."""
-    sketches = ranking.class_sketches(_rated(spark, data_dir), BY_RUN)
-    return ranking.sketched_area_under_roc(sketches, BY_RUN)
+    sketches = sketched_roc.class_sketches(_rated(spark, data_dir), BY_RUN)
+    return sketched_roc.sketched_area_under_roc(sketches, BY_RUN)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +40,15 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.roc_points(_rated(spark, data_dir), BY_RUN)
 
 
-def roc_curve_thinned(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve_thinned(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pick at most 1,000 exact points that trace each run's ROC curve, for plotting."""
-    return ranking.thinned_roc_points(_rated(spark, data_dir), BY_RUN, MAX_PLOTTED_POINTS)
+    run = Run(spark, "roc_curve_thinned", output_dir)
+    rated = _rated(spark, data_dir)
+    sketches = sketched_roc.class_sketches(rated, BY_RUN)
+    thresholds = sketched_roc.plotting_thresholds(sketches, BY_RUN, MAX_PLOTTED_POINTS)
+    return sketched_roc.roc_points_at(rated, BY_RUN, run.save("thresholds", thresholds))
 
 
 def hard_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from scorewright.operators.confusion import confusion_counts
-from scorewright.operators.ranking import class_sketches, sketched_area_under_roc
+from scorewright.operators.sketched_roc import class_sketches, sketched_area_under_roc
 from scorewright.run import Run
 from scorewright.sources import catalog
 from scorewright.streaming.sinks import BatchFolders, drain

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from scorewright.operators import quantiles, ranking
+from scorewright.operators import quantiles, ranking, sketched_roc
 from scorewright.plans import evaluation
 from tests import brute_force
 
@@ -73,7 +73,17 @@ def test_sketched_area_keeps_its_bound(spark, scores, data_dir, monkeypatch, par
     assert areas == expected_areas(scores, "probability", 0.0014)
 
 
-def test_thinned_curve_keeps_exact_points_close_to_all_others(spark, data_dir):
+@pytest.mark.parametrize(
+    ("folder", "is_large"),
+    [("data_dir", False), ("data_dir", True), ("odd_dir", False), ("unusable_dir", False)],
+)
+def test_thinned_curve_keeps_exact_points_close_to_all_others(
+    spark, request, monkeypatch, folder, is_large
+):
+    if is_large:
+        monkeypatch.setattr(quantiles, "PARTITIONS_PER_SHARD", 1)
+        monkeypatch.setattr(sketched_roc, "MAX_BROADCAST_GROUPS", 0)
+    data_dir = request.getfixturevalue(folder)
     curves = evaluation.roc_curve(spark, data_dir).dropna().drop("point_no").toArrow().to_pandas()
     thinned = evaluation.roc_curve_thinned(spark, data_dir).toPandas()
 
