@@ -1,14 +1,21 @@
-"""Folder lookups on any file system that Spark can read."""
+"""Folders and tables on any file system that Spark can read."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark's defaults, repeated because replacing and recovering tables relies on them.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def join(folder: str, *names: str) -> str:
     """Extend a path or URI."""
@@ -29,6 +36,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def write_table(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table in place of any earlier version, and return it as read back."""
+    writer = table.write.mode("overwrite").options(**_WRITE_OPTIONS)
+    writer.parquet(folder, partitionBy=list(partition_by))
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`write_table` has finished writing a folder."""
+    return exists(spark, join(folder, "_SUCCESS"))
+
+
 def claim_folder(spark: SparkSession, folder: str, name: str) -> str:
     """Mark a folder as the output of a job, so that the job only ever replaces its own tables."""
     marker, entries = f"_OUTPUT_OF_{name}", children(spark, folder)
@@ -63,5 +82,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

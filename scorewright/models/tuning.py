@@ -14,6 +14,7 @@ from scorewright.models.linear import LinearModel, Penalty
 from scorewright.models.shared_fits import Fit, fit_together
 from scorewright.operators.moments import Census
 from scorewright.operators.ranking import area_under_roc
+from scorewright.operators.splitting import parts_outside
 
 # Areas that agree to this many decimals are tied; the rest is the order of summation.
 AUC_DECIMALS = 9
@@ -92,8 +93,3 @@ def tune_logistic(
         scores = F.posexplode(F.coalesce(*scores_by_fold)).alias("candidate", "score")
         validation = judge(rows.select("part", "label", scores))
     return validation, models.get((validation.best, None))
-
-
-def parts_outside(parts: Sequence[int], fold: int | None) -> tuple[int, ...]:
-    """The parts that are fitted while ``fold`` is held out."""
-    return tuple(part for part in parts if part != fold)

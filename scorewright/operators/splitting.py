@@ -9,6 +9,8 @@ number of the fold in which they are validated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,11 @@ def with_validation(rows: DataFrame, key: str, train_percent: int, fit_percent:
     return _with_part(rows, key, train_percent, part)
 
 
+def parts_outside(parts: Sequence[int], held_out: int | None) -> tuple[int, ...]:
+    """The parts that are fitted while one of them is held out."""
+    return tuple(part for part in parts if part != held_out)
+
+
 def training_rows(rows: DataFrame) -> DataFrame:
     """All parts but the held-out one."""
     return rows.where(F.col("part") != TEST)

@@ -20,7 +20,7 @@ from scorewright.models.linear import NO_PENALTY, TERM_SCHEMA, LinearModel
 from scorewright.models.logistic import fit_logistic
 from scorewright.models.multinomial_bayes import MultinomialBayes, count_totals
 from scorewright.models.shared_fits import Fit, fit_together
-from scorewright.models.tuning import Validation, judge, parts_outside, tune_logistic
+from scorewright.models.tuning import Validation, judge, tune_logistic
 from scorewright.operators import pca
 from scorewright.operators.balancing import UNWEIGHTED, balancing_weights, require_both_classes
 from scorewright.operators.confusion import CELLS
@@ -34,6 +34,7 @@ from scorewright.operators.splitting import (
     VALIDATION,
     fold,
     held_out_rows,
+    parts_outside,
     training_rows,
     with_folds,
     with_holdout,

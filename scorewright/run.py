@@ -38,9 +38,7 @@ class Run:
 
     def save(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back, so later steps do not recompute it."""
-        writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=list(partition_by))
-        return self.spark.read.schema(table.schema).parquet(self.path(name))
+        return filesystem.write_table(table, self.path(name), partition_by)
 
     def preview(self, title: str, table: DataFrame, n_rows: int = 20) -> None:
         """Log the first rows of a table, untruncated."""

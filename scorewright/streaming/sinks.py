@@ -50,8 +50,7 @@ class BatchFolders:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write one batch's folder and return it as read back."""
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
-        return self._spark.read.schema(rows.schema).parquet(self._folder(batch_id))
+        return filesystem.write_table(rows, self._folder(batch_id))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -66,7 +65,7 @@ class BatchFolders:
         names = filesystem.children(self._spark, self._path)
         batch_ids = [int(name.split("=")[1]) for name in names if name.startswith("batch=")]
         for folder in map(self._folder, sorted(batch_ids, reverse=True)):
-            if filesystem.exists(self._spark, filesystem.join(folder, "_SUCCESS")):
+            if filesystem.is_written(self._spark, folder):
                 return self._spark.read.parquet(folder)
         raise FileNotFoundError(f"no batch has finished writing to {self._path}")
 
@@ -95,7 +94,7 @@ class NewestRowTable:
         rows = rows.withColumn("bucket", F.pmod(F.hash(self._key), F.lit(self._n_buckets)))
         staging = self._run.path(self._staging_name)
         staged = filesystem.join(staging, f"batch={batch_id}")
-        if not (self._exists(staged) and self._exists(filesystem.join(staging, "_SUCCESS"))):
+        if not (self._exists(staged) and filesystem.is_written(self._run.spark, staging)):
             merged = self._newest(self._with_stored_rows(rows)).withColumn("batch", F.lit(batch_id))
             self._run.save(self._staging_name, merged, partition_by=["batch", "bucket"])
         if self._exists(staged):

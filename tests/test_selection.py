@@ -5,10 +5,10 @@ import pytest
 from pytest import approx
 
 from scorewright.models.shared_fits import Fit, fit_together
-from scorewright.models.tuning import Validation, parts_outside, penalty_grid
+from scorewright.models.tuning import Validation, penalty_grid
 from scorewright.operators.moments import take_census
 from scorewright.operators.screening import valid_cached
-from scorewright.operators.splitting import FOLDS, with_folds
+from scorewright.operators.splitting import FOLDS, parts_outside, with_folds
 from scorewright.plans import selection
 from scorewright.settings import LASSO
 from scorewright.sources import catalog
