@@ -30,9 +30,25 @@ def rejected_lines(parsed: DataFrame, skipped: Sequence[str]) -> DataFrame:
     return rejected.selectExpr("line_id", "file_name", "line_no", "status as reason", "line")
 
 
+def without_valid_text(rows: DataFrame) -> DataFrame:
+    """Drop the text of the lines that were parsed; only that of the others is still of use."""
+    if "line" not in rows.columns:
+        return rows
+    return rows.withColumn("line", F.when(F.col("status") != VALID, F.col("line")))
+
+
+def set_aside(run: Run, written: DataFrame) -> DataFrame:
+    """The valid rows of a written table, whose statuses are cheap to read again."""
+    _record(run, written, _count_by_status(written))
+    return valid_only(written)
+
+
 @contextmanager
 def valid_for_one_pass(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
-    """The valid rows, for a block that reads them once. The others are counted during that pass."""
+    """The valid rows, for a block that reads them once. The others are counted during that pass.
+
+    Nothing is cached, so keeping the others in an output folder takes a second scan.
+    """
     tally = Observation()
     counts = [F.expr(f"count_if(status = '{status}')").alias(status) for status in STATUSES]
     yield valid_only(rows.observe(tally, *counts))
@@ -40,18 +56,17 @@ def valid_for_one_pass(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
         counted = tally.get
     except Py4JJavaError:
         # If no row was valid, adaptive execution has pruned the empty stage and its observation.
-        counted = dict(rows.groupBy("status").count().collect())
+        counted = _count_by_status(rows)
     _record(run, rows, counted)
 
 
 @contextmanager
 def all_cached(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
-    """All rows, parsed once, counted and cached. The text of valid lines is not kept.
+    """All rows, parsed once, counted and cached.
 
     If the reader could not know the number of features, the valid rows' largest index gives it.
     """
-    if "line" in rows.columns:
-        rows = rows.withColumn("line", F.when(F.col("status") != VALID, F.col("line")))
+    rows = without_valid_text(rows)
     with cached(rows):
         tallies = rows.groupBy("status").agg(F.count("*"), needed_width()).collect()
         _record(run, rows, {status: count for status, count, _ in tallies})
@@ -68,9 +83,13 @@ def valid_cached(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
         yield valid_only(everything)
 
 
+def _count_by_status(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy("status").count().collect())
+
+
 def _record(run: Run, rows: DataFrame, counts: Mapping[str, int]) -> None:
     reasons = {status: n for status, n in sorted(counts.items()) if n and status != VALID}
     report = run.log.warning if reasons else run.log.info
     report("kept %d rows, set aside %d: %s", counts.get(VALID, 0), sum(reasons.values()), reasons)
     if run.output_dir is not None:
-        run.save("set_aside", rows.where(F.col("status") != VALID))
+        run.save("set_aside", rows.where(F.col("status") != VALID if reasons else F.lit(False)))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from scorewright.functions.vectors import width_of
 from scorewright.operators.balancing import class_counts, require_both_classes
 from scorewright.operators.moments import MAX_MODEL_WIDTH, require_width
+from scorewright.operators.screening import set_aside, valid_only
 from scorewright.operators.splitting import training_rows
 from scorewright.run import Run
 
@@ -21,17 +22,23 @@ def stage_vectors(run: Run, rows: DataFrame) -> DataFrame:
     executor; a written table cuts it short. The features are written in the layout of a sparse
     MLlib vector, so reading them as one converts nothing. Each ``part`` gets files of its own, so
     samples drawn from the training files do not depend on the held-out rows.
+
+    If the rows still have a ``status``, those that are not valid are counted and set aside.
     """
     # MLlib refuses vectors of size 0.
     width = max(1, require_width(width_of(rows), MAX_MODEL_WIDTH))
     layout = F.expr(f"struct(0y as type, {width} as size, features.indices, features.values)")
     table = rows.withColumn("vector", layout).drop("features")
-    run.save("vectors", table, partition_by=["part"] if "part" in table.columns else [])
+    written = run.save("vectors", table, partition_by=["part"] if "part" in table.columns else [])
 
     vector = StructField("vector", VectorUDT(), metadata={"ml_attr": {"num_attrs": width}})
     schema = StructType([*table.schema.fields[:-1], vector])
     features = F.unwrap_udt("vector").alias("features", metadata=rows.schema["features"].metadata)
-    return run.spark.read.schema(schema).parquet(run.path("vectors")).select("*", features)
+    vectors = run.spark.read.schema(schema).parquet(run.path("vectors")).select("*", features)
+    if "status" not in rows.columns:
+        return vectors
+    set_aside(run, written)
+    return valid_only(vectors)
 
 
 def stage_for_training(run: Run, rows: DataFrame) -> DataFrame:

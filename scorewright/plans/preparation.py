@@ -68,8 +68,7 @@ def feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pack each usable customer row into a label and an array of all features in table order."""
     run = Run(spark, "feature_vectors", output_dir)
-    with valid_for_one_pass(run, catalog.customers(spark, data_dir)) as rows:
-        vectors = stage_vectors(run, rows.select("id", "label", "features"))
+    vectors = stage_vectors(run, catalog.customers(spark, data_dir))
     return vectors.select("id", "label", vector_to_array("vector").alias("features"))
 
 

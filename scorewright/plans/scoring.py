@@ -13,7 +13,7 @@ from scorewright.functions.numeric import predicted_class
 from scorewright.models import stored
 from scorewright.models.logistic import apply_scoring_model, fit_scoring_model
 from scorewright.models.multinomial_bayes import MultinomialBayes, count_totals
-from scorewright.operators.screening import valid_for_one_pass
+from scorewright.operators.screening import set_aside, without_valid_text
 from scorewright.operators.splitting import TRAIN, held_out_rows, with_holdout
 from scorewright.operators.staging import stage_for_training
 from scorewright.run import Run
@@ -70,8 +70,7 @@ def fit_save_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     but the feed.
     """
     run = Run(spark, "fit_save_score", output_dir)
-    with valid_for_one_pass(run, catalog.customers(spark, data_dir)) as rows:
-        vectors = stage_for_training(run, rows.select("label", "features"))
+    vectors = stage_for_training(run, catalog.customers(spark, data_dir))
     fit_scoring_model(vectors, RIDGE).write().overwrite().save(run.path("model"))
 
     feed = spread(catalog.read_table(spark, data_dir, "customer_feed"))
@@ -84,9 +83,9 @@ def multinomial_bayes_holdout(
 ) -> DataFrame:
     """Train multinomial naive Bayes on 60% of the sparse lines and score the others."""
     run = Run(spark, "multinomial_bayes_holdout", output_dir)
-    with valid_for_one_pass(run, catalog.usage_lines(spark, data_dir, counts_only=True)) as lines:
-        split = with_holdout(lines, "line_id", HOLDOUT_TRAIN_PERCENT)
-        rows = run.save("vectors", split.select("line_id", "label", "part", "features"))
+    parsed = without_valid_text(catalog.usage_lines(spark, data_dir, counts_only=True))
+    split = with_holdout(parsed, "line_id", HOLDOUT_TRAIN_PERCENT)
+    rows = set_aside(run, run.save("vectors", split))
     bayes = MultinomialBayes(run.save("totals", count_totals(rows)))
 
     log_odds = F.col("evidence")[0] + bayes.prior_log_odds([TRAIN], SMOOTHING)

@@ -26,7 +26,7 @@ from scorewright.operators.balancing import UNWEIGHTED, balancing_weights, requi
 from scorewright.operators.confusion import CELLS
 from scorewright.operators.moments import Census, covariance_census, take_census
 from scorewright.operators.ranking import areas_of
-from scorewright.operators.screening import valid_cached, valid_for_one_pass
+from scorewright.operators.screening import valid_cached
 from scorewright.operators.splitting import (
     FOLDS,
     TEST,
@@ -260,8 +260,7 @@ def compare_classifiers(
     fold it into their parameters, and it does not change where a tree divides the rows.
     """
     run = Run(spark, "compare_classifiers", output_dir)
-    with valid_for_one_pass(run, _holdout(spark, data_dir)) as rows:
-        vectors = stage_for_training(run, rows.select("part", "label", "features"))
+    vectors = stage_for_training(run, _holdout(spark, data_dir))
     training = training_rows(vectors)
 
     growers = {"tree": trees.fit_tree, "forest": trees.fit_forest, "boosted": trees.fit_boosted}

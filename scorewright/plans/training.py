@@ -202,8 +202,7 @@ def multinomial_bayes_fit(
 
 
 def _customer_vectors(run: Run, data_dir: str) -> DataFrame:
-    with valid_for_one_pass(run, catalog.customers(run.spark, data_dir)) as rows:
-        return stage_for_training(run, rows.select("label", "features"))
+    return stage_for_training(run, catalog.customers(run.spark, data_dir))
 
 
 def _logistic_terms(
