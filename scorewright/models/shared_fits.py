@@ -143,6 +143,7 @@ class _Search:
         weights = self._newton.point[1:] * self._scale
         coefficients = weights if self._fit.basis is None else self._fit.basis @ weights
         intercept = self._newton.point[0] - coefficients @ self._moments.mean
+        # Adding 0.0 turns the -0.0 of an unused feature into 0.0.
         return LinearModel(float(intercept), coefficients + 0.0)
 
     def probe(self) -> _Probe:
@@ -174,5 +175,5 @@ def _input_scale(moments: Moments, basis: np.ndarray | None) -> np.ndarray:
     if basis is None:
         return moments.scale
     variances = moments.variances_along(basis)
-    rounding = 16 * np.finfo(float).eps * np.sum(moments.std**2)
+    rounding = 16 * np.finfo(float).eps * (moments.std @ np.abs(basis)) ** 2
     return reciprocal(np.sqrt(np.where(variances > rounding, variances, 0.0)))

@@ -1,6 +1,7 @@
 """Tuning and comparisons against one independent fit per candidate."""
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pytest import approx
 
@@ -12,7 +13,7 @@ from scorewright.operators.splitting import FOLDS, parts_outside, with_folds
 from scorewright.plans import selection
 from scorewright.settings import LASSO
 from scorewright.sources import catalog
-from tests import brute_force
+from tests import brute_force, made_up
 
 GRID = [(0.05, 0.5), (0.01, 0.5), (0.05, 1.0), (0.01, 1.0)]
 CLOSE = 1e-5
@@ -119,6 +120,16 @@ def test_scaling_comparison_equals_fits_to_projected_rows(spark, odd_dir):
         assert row.auc == approx(brute_force.minimize(train, 0.001, 0).auc(test))
 
 
+def test_standardized_components_do_not_depend_on_units(spark, odd_dir, tmp_path):
+    table = made_up.odd_tables()["satisfaction"]
+    table = table.set_column(4, "f004", pc.multiply(table["f004"], 1e9))
+    rescaled_dir = made_up.write_folder(tmp_path, {"satisfaction": table})
+
+    _, original = selection.pca_scaling_comparison(spark, odd_dir).collect()
+    _, rescaled = selection.pca_scaling_comparison(spark, rescaled_dir).collect()
+    assert rescaled[1:] == approx(original[1:])
+
+
 def test_class_weights_trade_false_alarms_for_misses(spark, medium_dir):
     train, test = brute_force.customers(medium_dir).split(60)
     ratio = train.y.mean() + 0.03
