@@ -18,8 +18,9 @@ from scorewright.operators.moments import Moments, require_width
 NEGLIGIBLE_VARIANCE = 1e-12
 
 SPARE_DIRECTIONS = 20
-MAX_ITERATIONS = 30
-SETTLED_GAIN = 0.004
+START_NOISE = 0.3
+MAX_ITERATIONS = 50
+TOLERATED_SHORTFALL = 0.01
 
 # The loadings must fit in memory, and tasks receive at most this many of their values at a time.
 MAX_ITERATED_WIDTH = 2**20
@@ -62,7 +63,7 @@ def iterated_components(rows: DataFrame, moments: Moments, k: int, seed: int = 0
 
     Each iteration multiplies a thin orthonormal basis by the covariance, without forming that
     matrix or centring a row. That takes one pass, or one per slice of a basis too large to
-    broadcast. It stops once no leading set of components gains variance any more. The variances
+    broadcast. It stops once no leading set of components has much left to gain. The variances
     returned are exactly those of the loadings returned.
     """
     if moments.n_rows < 2:
@@ -71,17 +72,16 @@ def iterated_components(rows: DataFrame, moments: Moments, k: int, seed: int = 0
     n_directions = min(k + SPARE_DIRECTIONS, width)
     n_slices = 1 + width * n_directions // MAX_BROADCAST_VALUES
 
-    # Scaling a random start by the deviations points it at the features that vary the most.
-    image = np.random.default_rng(seed).standard_normal((width, n_directions))
-    image *= moments.std[:, None]
-    explained = 0.0
-    for _ in range(MAX_ITERATIONS):
+    image, explained = _starting_directions(moments.std, n_directions, seed), 0.0
+    for iteration in range(1, MAX_ITERATIONS + 1):
         basis = np.linalg.qr(image).Q
         slices = np.array_split(basis, n_slices, axis=1)
         image = np.hstack([_covariance_times(rows, moments, directions) for directions in slices])
         variances, rotation = _leading_eigenvectors(basis.T @ image, k)
         previous, explained = explained, np.cumsum(variances)
-        if np.all(explained - previous <= SETTLED_GAIN * explained):
+        # On a flat spectrum gains fall like 1 / iteration^2, so about this much is still to come.
+        shortfall = (explained - previous) * iteration
+        if np.all(shortfall <= TOLERATED_SHORTFALL * explained):
             break
     return Components(variances, _signed(basis @ rotation), float(np.sum(moments.std**2)))
 
@@ -108,6 +108,14 @@ def projected(loadings: np.ndarray) -> Column:
     return project("features.indices", "features.values")
 
 
+def _starting_directions(std: np.ndarray, n_directions: int, seed: int) -> np.ndarray:
+    """The axes of the features that vary most, with noise through which all others can enter."""
+    noise = START_NOISE * std / (np.linalg.norm(std) or 1.0)
+    directions = np.random.default_rng(seed).standard_normal((n_directions, len(std))) * noise
+    directions[np.arange(n_directions), np.argsort(-std)[:n_directions]] += 1.0
+    return directions.T
+
+
 def _covariance_times(rows: DataFrame, moments: Moments, basis: np.ndarray) -> np.ndarray:
     centre = moments.mean @ basis
     shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis))
