@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,19 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in absolute form, with the scheme of its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder if it is missing, and return its :func:`qualified` path."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    return qualified(spark, folder)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -43,6 +57,14 @@ def write_table(table: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> str:
+    """Write a small file, and return its :func:`qualified` path."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(data)
+    return qualified(spark, path)
+
+
 def is_written(spark: SparkSession, folder: str) -> bool:
     """Whether :func:`write_table` has finished writing a folder."""
     return exists(spark, join(folder, "_SUCCESS"))
@@ -54,8 +76,7 @@ def claim_folder(spark: SparkSession, folder: str, name: str) -> str:
     if marker not in entries:
         if entries:
             raise FileExistsError(f"{folder} is neither empty nor an earlier output of {name}")
-        file_system, location = _resolve(spark, join(folder, marker))
-        file_system.create(location).close()
+        write_bytes(spark, join(folder, marker), b"")
     return folder
 
 

@@ -38,6 +38,14 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any letter case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a large shuffle should be able to keep busy."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,4 +1,4 @@
-"""Fetching a per-feature number for every stored value of sparse rows of any width."""
+"""Looking values up in a table of any size, for rows of which very many may share a key."""
 
 from __future__ import annotations
 
@@ -8,10 +8,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.frames import parallelism, unused_name
 from scorewright.functions.numeric import constant_array
 
 MAX_INLINED_VALUES = 2**18
-JOIN_SALTS = 32
+MAX_BROADCAST_ROWS = 2**18
+
+# A hot key is cut into pieces of which this many make the work of an average task.
+PIECES_PER_TASK = 4
 
 
 def look_up(rows: DataFrame, key: str, slots: Column, table: DataFrame, n_slots: int) -> DataFrame:
@@ -27,13 +31,43 @@ def look_up(rows: DataFrame, key: str, slots: Column, table: DataFrame, n_slots:
     return _look_up_joined(rows, key, slots, table, names)
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored table of short rows: by broadcast if it is small, else under salts."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, salt, how)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join rows with hot keys to a table, which is repeated so that ``salt`` divides each key."""
-    salted = rows.withColumn("salt", F.pmod(salt, F.lit(JOIN_SALTS)))
-    repeated = table.withColumn("salt", F.explode(constant_array(range(JOIN_SALTS), "int")))
-    return salted.join(repeated, [*on, "salt"], how).drop("salt")
+    """Join rows with hot keys to a table, dividing each hot key by the integer ``salt``.
+
+    A key is divided in proportion to its number of rows, and its rows in ``table`` are repeated as
+    often. The other keys are neither divided nor repeated.
+    """
+    piece = unused_name("salt", rows, table)
+    n_salts = unused_name("n_salts", rows, table)
+    hot = F.broadcast(hot_keys(rows, on, n_salts))
+    n_pieces = F.coalesce(n_salts, F.lit(1))
+    salted = rows.withColumn(piece, salt).join(hot, list(on), "left")
+    salted = salted.withColumn(piece, F.pmod(piece, n_pieces))
+    repeated = table.join(hot, list(on), "left")
+    repeated = repeated.withColumn(piece, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return salted.drop(n_salts).join(repeated.drop(n_salts), [*on, piece], how).drop(piece)
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str], name: str = "n_salts") -> DataFrame:
+    """The keys with more rows than one piece should have, and how many pieces each needs.
+
+    There cannot be more of them than pieces, so their number follows the cluster, not the data.
+    """
+    n_pieces = PIECES_PER_TASK * parallelism(rows.sparkSession)
+    counts = rows.groupBy(*on).agg(F.count("*").alias(name))
+    total = rows.agg(F.count("*")).scalar()
+    return counts.withColumn(name, F.ceil(F.col(name) / total * n_pieces)).where(F.col(name) > 1)
 
 
 def _look_up_inlined(
