@@ -26,12 +26,12 @@ from scorewright.operators.reduction import reduce_partitions
 
 FEATURE_BITS = 20
 N_FEATURES = 2**FEATURE_BITS
-# A word's first letters are a feature too, which carries what is learned to its other forms.
-STEM_LETTERS = 5
+# A word's first letters are features too, which carry what is learned to its other forms.
+STEM_LENGTHS = (4, 6)
 
 MAX_TRAINING_ROWS = 20_000
 MAX_MODEL_FEATURES = 512
-LASSO, RIDGE = 0.03, 1e-4
+LASSO, RIDGE = 0.01, 1e-4
 
 _GRADES = "struct<severity: double, toxic_probability: double, grade: int, toxic: boolean>"
 
@@ -118,9 +118,9 @@ def fit_toxicity(
 def text_features(texts: pa.Array) -> SparseRows:
     """Log counts of each text's hashed terms and stems, scaled to length 1, in row order."""
     words = terms(texts)
-    stems = hash_strings(pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS))
-    hashed = np.stack([words.distinct_hashes, stems >> FEATURE_BITS]) % N_FEATURES
-    cells = hashed.astype(np.int64).take(words.codes, axis=1)
+    stems = (pc.utf8_slice_codeunits(words.distinct, 0, length) for length in STEM_LENGTHS)
+    hashes = [words.distinct_hashes, *(hash_strings(own) >> FEATURE_BITS for own in stems)]
+    cells = (np.stack(hashes) % N_FEATURES).astype(np.int64).take(words.codes, axis=1)
     cells = np.sort(cells + (owners_of(words.lengths) << FEATURE_BITS), axis=None)
     firsts = np.flatnonzero(run_starts(cells))
     rows, columns = cells[firsts] >> FEATURE_BITS, cells[firsts] & (N_FEATURES - 1)
