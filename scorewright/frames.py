@@ -22,6 +22,19 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the duration of a block, unless the session has chosen one."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn model-sized results, such as coefficients or metrics, into a DataFrame."""
     fields = StructType.fromDDL(schema)
