@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 from scorewright.frames import unused_name
 from scorewright.llm.components import connected_components
-from scorewright.llm.partenum import Scheme
+from scorewright.llm.partenum import Entries, Scheme
 from scorewright.llm.ragged import list_array, slices_of_size
 from scorewright.llm.shingle_sets import ShingleSets, are_similar, spanning_links
 from scorewright.llm.tables import row_key, stored, with_fields
 from scorewright.llm.texts import over_texts, records, text_chunks, text_of
 from scorewright.operators.lookup import lookup_join, salted_join
 
-# One side of a tile holds about this many shingles, with every set counted as at least the smallest.
+# One side of a tile holds about this many shingles; a smaller set counts as the second number.
 BLOCK_SHINGLES = 2**17
 SMALLEST_COUNTED_SET = 2**8
 
@@ -107,8 +107,8 @@ def similar_pairs(
     links = join.links(every_link=True).select(ends).distinct()
     members = join.members(join.copies.select("fingerprint", F.col("node").alias("component")))
     return (
-        links.select(F.col("ends")[0]["id"].alias("left_id"), F.col("ends")[1]["id"].alias("right_id")),
-        members.select(F.col("node.id").alias(id_col), F.col("component.id").alias("representative_id")),
+        links.selectExpr("ends[0].id as left_id", "ends[1].id as right_id"),
+        members.select("node.id", "component.id").toDF(id_col, "representative_id"),
     )
 
 
@@ -116,7 +116,7 @@ def _classes(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
     join = _Join(docs, similarity, id_col, text_col)
     linked = join.copies.join(connected_components(join.links(every_link=False)), "node", "left")
     grouped = linked.where("n_copies > 1 or component is not null")
-    return join.members(grouped.select("fingerprint", F.coalesce("component", "node").alias("component")))
+    return join.members(grouped.selectExpr("fingerprint", "coalesce(component, node) as component"))
 
 
 class _Join:
@@ -138,12 +138,12 @@ class _Join:
         """All rows with the ``component`` of their fingerprint, or else their own node."""
         groups = stored(components, "groups")
         found = lookup_join(self.profiles, groups, ["fingerprint"], F.hash("node"), "left")
-        return found.select("node", "n_shingles", F.coalesce("component", "node").alias("component"))
+        return found.selectExpr("node", "n_shingles", "coalesce(component, node) as component")
 
     def links(self, every_link: bool) -> DataFrame:
         """Links between ``left`` and ``right`` nodes: all, or enough to connect the same sets."""
-        scheme = self.similarity.scheme
-        texts = lookup_join(self.texts, self._suspects(), ["node"], F.spark_partition_id(), "left_semi")
+        scheme, suspects = self.similarity.scheme, self._suspects()
+        texts = lookup_join(self.texts, suspects, ["node"], F.spark_partition_id(), "left_semi")
         shingled = with_fields(texts, _shingle_set(self.similarity)).drop("text")
         sets = stored(shingled.dropDuplicates(["node"]), "shingle-sets")
         members = _neighbourhoods(sets, scheme)
@@ -182,7 +182,7 @@ def _profile(similarity: Similarity) -> Column:
     def profile(texts: pa.Array) -> pa.StructArray:
         sets = ShingleSets.of_texts(texts, similarity.shingle_words)
         entries = scheme.entries(sets.sizes)
-        named = records(entry=sets.keys()[entries.sets] ^ entries.bands, allowance=entries.allowance)
+        named = records(entry=_entry_names(sets, entries), allowance=entries.allowance)
         return records(
             n_shingles=sets.sizes,
             fingerprint=pa.array(sets.fingerprints(), pa.binary()),
@@ -192,6 +192,10 @@ def _profile(similarity: Similarity) -> Column:
     return over_texts(profile, _PROFILE, "text")
 
 
+def _entry_names(sets: ShingleSets, entries: Entries) -> np.ndarray:
+    return sets.keys()[entries.sets] ^ entries.bands
+
+
 def _shingle_set(similarity: Similarity) -> Column:
     def shingle_set(texts: pa.Array) -> pa.StructArray:
         sets = ShingleSets.of_texts(texts, similarity.shingle_words)
@@ -279,7 +283,8 @@ def _links_within(
     def compare(tile: pa.Table) -> pa.Table:
         in_block, lists = tile["block"].to_numpy(), tile["shingles"].combine_chunks()
         sides = [np.flatnonzero(in_block == tile[name][0].as_py()) for name in ("first", "second")]
-        is_link = are_similar(*(ShingleSets.of_lists(lists.take(rows)) for rows in sides), threshold)
+        first, second = (ShingleSets.of_lists(lists.take(rows)) for rows in sides)
+        is_link = are_similar(first, second, threshold)
         left, right = (rows[found] for rows, found in zip(sides, np.nonzero(is_link)))
         left, right = left[left != right], right[left != right]
         if not every_link:

@@ -197,7 +197,9 @@ def _class_totals(known: DataFrame, classes: TokenClasses) -> np.ndarray:
     return totals
 
 
-def _train(texts: DataFrame, classes: TokenClasses, shape: Shape, unigram: np.ndarray) -> np.ndarray:
+def _train(
+    texts: DataFrame, classes: TokenClasses, shape: Shape, unigram: np.ndarray
+) -> np.ndarray:
     parameters = shape.initial_parameters(unigram)
     state = np.stack([parameters, np.zeros_like(parameters)])
     share = F.pmod(F.xxhash64("text"), F.lit(AVERAGING_POINTS[-1]))

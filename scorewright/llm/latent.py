@@ -61,7 +61,9 @@ class Passages:
         return weights / np.sqrt(np.einsum("pw,pw->p", weights, weights))[:, np.newaxis]
 
     @classmethod
-    def _cut(cls, words: Words, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Passages:
+    def _cut(
+        cls, words: Words, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Passages:
         padded = np.append(term_buckets(words), np.full(WINDOW_WORDS, _BLANK, np.int32))
         buckets = sliding_window_view(padded, WINDOW_WORDS)[words.offsets[texts] + starts]
         buckets[np.arange(WINDOW_WORDS) >= (ends - starts)[:, np.newaxis]] = _BLANK

@@ -82,7 +82,7 @@ NOTICES = {
 
 
 def standard_templates() -> list[Template]:
-    """Statements, SPDX tags and notices of the licenses above, and the reservation of all rights."""
+    """Statements, SPDX tags and notices of these licenses, and the reservation of all rights."""
     licenses = dict(NAMED_LICENSES)
     for terms, (category, in_full) in CREATIVE_COMMONS.items():
         for version in CREATIVE_COMMONS_VERSIONS:

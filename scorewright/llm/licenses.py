@@ -85,7 +85,7 @@ class _Scale:
 
 
 class LicenseIndex:
-    """The band keys and shingle sets of some templates. A template without words matches nothing."""
+    """The band keys and shingle sets of some templates. One without words matches nothing."""
 
     def __init__(self, templates: Sequence[Template], min_containment: float, probability: float):
         self.templates, self.min_containment = templates, min_containment
@@ -137,8 +137,9 @@ class LicenseIndex:
             n_bands = max(n_bands, bands_needed(similarity, probability))
         values = np.concatenate(shingles).astype(np.uint32)
         firsts = offsets_of([len(section) for section in shingles])[:-1]
-        minima = (np.minimum.reduceat(_permuted(values, band), firsts, 1) for band in range(n_bands))
-        return _Scale(np.array(templates), np.array(starts), np.array(list(map(_key, minima))))
+        permuted = (_permuted(values, band) for band in range(n_bands))
+        keys = [_key(np.minimum.reduceat(rows, firsts, axis=1)) for rows in permuted]
+        return _Scale(np.array(templates), np.array(starts), np.array(keys))
 
     def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
         """Each text, template and place at which the template would start, once."""
@@ -155,7 +156,7 @@ class LicenseIndex:
         return np.unique(candidates[places < lengths[texts]], axis=0).tolist()
 
     def _hits(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """For each band and scale, the colliding windows' starts, templates and sections' starts."""
+        """Each band's and scale's collisions: window starts, templates and section starts."""
         for band in range(max((len(scale.keys) for scale in self.scales.values()), default=0)):
             blocks = _permuted(values, band)
             for size in BLOCK_SIZES:
@@ -164,8 +165,8 @@ class LicenseIndex:
                 scale = self.scales.get(size)
                 if scale and band < len(scale.keys):
                     minima = np.minimum(np.minimum(blocks[:, :-2], blocks[:, 1:-1]), blocks[:, 2:])
-                    windows, sections = _equal_keys(_key(minima), scale.keys[band])
-                    yield np.array([windows * size, scale.templates[sections], scale.starts[sections]])
+                    windows, hit = _equal_keys(_key(minima), scale.keys[band])
+                    yield np.array([windows * size, scale.templates[hit], scale.starts[hit]])
 
 
 def _held_length(block_size: int) -> int:

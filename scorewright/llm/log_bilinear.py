@@ -122,7 +122,7 @@ def train(
     parameters, squares = state
     order = random.permutation(len(targets))
     n_grouped = len(order) - len(order) % _GROUP_SIZE
-    noise = random.choice(shape.n_symbols, (len(order) // _GROUP_SIZE + 1, NOISE_SAMPLES), p=unigram)
+    noise = random.choice(len(unigram), (len(order) // _GROUP_SIZE + 1, NOISE_SAMPLES), p=unigram)
     firsts = [*range(0, n_grouped, BATCH_SIZE), n_grouped]
     for first, batch in zip(firsts, np.split(order, firsts[1:])):
         if len(batch):

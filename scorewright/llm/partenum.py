@@ -27,7 +27,7 @@ from scorewright.llm.words import scrambled
 PARTS = 3
 SUBSETS = tuple(combinations(range(PARTS), PARTS - 1))
 
-# How much larger each band's sets are, and how many partitions there are beyond the fewest possible.
+# How much larger each band's sets are, and how far the partitions exceed the fewest possible.
 BAND_GROWTH = Fraction(3, 2)
 PARTITION_SURPLUS = Fraction(5, 4)
 EXTRA_PARTITIONS = 2
@@ -60,7 +60,7 @@ class Scheme:
 
     @cached_property
     def n_partitions(self) -> np.ndarray:
-        """For each band; ``k`` differences can spoil all signatures of only ``k / 2`` partitions."""
+        """For each band; ``k`` differences spoil all signatures of only ``k / 2`` partitions."""
         fewest = (self.max_difference(self.largest_sizes) // 2 + 1).tolist()
         return np.array([math.ceil(n * PARTITION_SURPLUS) + EXTRA_PARTITIONS for n in fewest])
 
@@ -70,7 +70,7 @@ class Scheme:
         return smaller_sizes * ratio.numerator // ratio.denominator
 
     def entries(self, sizes: np.ndarray) -> Entries:
-        """The entries of non-empty sets, in their order. Two sets meet in the smaller one's band."""
+        """The entries of non-empty sets, in order. Two sets meet in the smaller one's band."""
         smallest_partners = -(-sizes * self.threshold.numerator // self.threshold.denominator)
         lowest, own = np.searchsorted(self.largest_sizes, [smallest_partners, sizes])
         n_bands = (own - lowest + 1) * (sizes > 0)

@@ -183,7 +183,8 @@ def _sorted_windows(words: Column) -> Column:
     """Every three-word window with its position, sorted so that equal windows are neighbours."""
 
     def window(first: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(first, words[at + 1], words[at + 2]).alias("hash"), at.alias("at"))
+        content = F.xxhash64(first, words[at + 1], words[at + 2])
+        return F.struct(content.alias("hash"), at.alias("at"))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     return F.sort_array(F.transform(firsts, window))

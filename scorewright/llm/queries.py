@@ -5,7 +5,7 @@
 ``labels``     ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some documents
 ``pages``      ``page_id``, ``url`` and ``html``
 
-Vocabulary files are read from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+Vocabulary files are read from ``tokenizer_dir``, by default the folder ``$TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -84,14 +84,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages, storing equal payloads once, and report each record as it reads back.
-
-    The seekable archives and their indexes are written as ``archives``.
-    """
-    run = Run(spark, "archived_pages", output_dir)
-    streams = Run(spark, "page_streams").folder
-    written = warc.write_archives(read_table(spark, data_dir, "pages"), streams)
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and report each record as it reads back."""
+    run = Run(spark, "archived_pages")
+    written = warc.write_archives(read_table(spark, data_dir, "pages"), run.path("streams"))
     report = warc.normalize_archives(written, run.path("archives"), warc.find_revisits(written))
     if damaged := report.where("error is not null").first():
         raise OSError(f"{damaged.archive} did not read back: {damaged.error}")
@@ -100,7 +96,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality measures, what it loses as frequent lines, and whether it is kept."""
+    """Every document's quality measures, what it loses as frequent lines, and its verdict."""
     verdicts = judge_documents(read_table(spark, data_dir, "documents"))
     return verdicts.withColumn("n_removed_lines", F.size("removed_lines")).drop("removed_lines")
 
@@ -122,7 +118,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(sizes, N_SHARDS).withColumn("grown_shard", shard_of("doc_id", N_SHARDS + 1))
+    placed = assign_shards(sizes, N_SHARDS)
+    return placed.withColumn("grown_shard", shard_of("doc_id", N_SHARDS + 1))
 
 
 def word_piece_counts(

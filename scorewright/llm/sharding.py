@@ -77,6 +77,6 @@ def assign_shards(
 
 
 def moved_rows(rows: DataFrame, n_before: int, n_after: int, key_col: str = "doc_id") -> DataFrame:
-    """The rows that change shard with the number of shards, with ``from_shard`` and ``to_shard``."""
+    """The rows that move when the number of shards changes, ``from_shard`` and ``to_shard``."""
     shards = {"from_shard": shard_of(key_col, n_before), "to_shard": shard_of(key_col, n_after)}
     return rows.withColumns(shards).where("from_shard != to_shard")

@@ -116,7 +116,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str], text_col: str = "text")
 
 
 def read_word_pieces(path: str) -> list[str]:
-    """The pieces of a ``vocab.txt``, or those of a SentencePiece ``.model`` in the same notation."""
+    """The pieces of a ``vocab.txt``, or of a SentencePiece ``.model`` in the same notation."""
     if not str(path).endswith(".model"):
         return Path(path).read_text(encoding="utf-8").split()
     model = sentencepiece.SentencePieceProcessor(model_file=str(path))
