@@ -43,7 +43,7 @@ def reduce_partitions(
 
     summaries = table.mapInArrow(summarize_partition, _SCHEMA)
     n_summaries = table.rdd.getNumPartitions()
-    collectable = max(1, min(MERGE_FAN_IN**2, MAX_COLLECTED_BYTES // max(n_bytes, 1)))
+    collectable = max(1, min(MERGE_FAN_IN, MAX_COLLECTED_BYTES // max(n_bytes, 1)))
     while n_summaries > collectable:
         n_summaries = math.ceil(n_summaries / MERGE_FAN_IN)
         dealt = summaries.repartitionById(n_summaries, "origin")
