@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -123,9 +124,9 @@ class LicenseIndex:
         n_found = len(wanted.intersection(stretch))
         if n_found / len(wanted) < self.min_containment:
             return None
-        places = [at for at, shingle in enumerate(stretch, first) if shingle in wanted]
+        start, last = _densest_run([at for at, own in enumerate(stretch, first) if own in wanted])
         name, category, _ = self.templates[template]
-        match = Match(name, category, n_found / len(wanted), places[0], places[-1] + SHINGLE_WORDS)
+        match = Match(name, category, n_found / len(wanted), start, last + SHINGLE_WORDS)
         return n_found - 2 * (len(wanted) - n_found), match
 
     def _scale(self, block_size: int, sections: list[tuple], probability: float) -> _Scale:
@@ -209,6 +210,18 @@ def _equal_keys(window_keys: np.ndarray, section_keys: np.ndarray) -> tuple[np.n
     return np.repeat(windows, n_equal), order[ranges(first, n_equal)]
 
 
+def _densest_run(places: list[int]) -> tuple[int, int]:
+    """The ends of the run with most places and fewest gaps, which leaves stray shingles out."""
+    best, score, start = (0, 0, 0), 0, places[0]
+    for before, place in pairwise([places[0] - 1, *places]):
+        score -= place - before - 1
+        if score < 0:
+            score, start = 0, place
+        score += 2
+        best = max(best, (score, start, place))
+    return best[1:]
+
+
 def _best_of_overlapping(weighted: set[tuple[int, Match]]) -> list[Match]:
     kept, covered = [], set()
     for _, match in sorted(weighted, key=lambda entry: (-entry[0], entry[1])):
