@@ -48,7 +48,8 @@ with docs as materialized (
         and lines.normalized = frequent.normalized
     group by doc
 ), windows as (
-    select doc, place, word || ' ' || lead(word) over text || ' ' || lead(word, 2) over text as three
+    select doc, place,
+           word || ' ' || lead(word) over text || ' ' || lead(word, 2) over text as three
     from (select doc, unnest(words) as word, generate_subscripts(words, 1) as place from docs)
     window text as (partition by doc order by place)
 ), repeats as (

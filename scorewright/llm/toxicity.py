@@ -38,7 +38,7 @@ _GRADES = "struct<severity: double, toxic_probability: double, grade: int, toxic
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of some hashed features, the grades that were seen, and the thresholds between."""
+    """The weights of some hashed features, the grades that were seen, and their thresholds."""
 
     features: np.ndarray
     weights: np.ndarray

@@ -4,9 +4,9 @@ An archive that is compressed as one gzip stream can only be read from its start
 inflates it once and writes every record as a gzip member of its own, with a sidecar index of their
 offsets. From then on any task can fetch any record, so large archives are split like any table.
 
-Each task works on whole archives, one record at a time, and payloads are never shuffled. Tasks reach
-the files through Arrow's file systems (local, HDFS, S3, GCS). A file gets its name only when it is
-complete, so a retried task replaces its own output and nothing else.
+Each task works on whole archives, one record at a time, and payloads are never shuffled. Tasks
+reach the files through Arrow's file systems (local, HDFS, S3, GCS). A file gets its name only when
+it is complete, so a retried task replaces its own output and nothing else.
 """
 
 from __future__ import annotations
@@ -80,6 +80,7 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_archive(path: str, rows: Iterator[dict]) -> Iterator[tuple]:
+        n_bytes = 0
         with _new_file(path) as file, gzip.open(file, "wb", STREAM_COMPRESSION) as stream:
             for number, page in enumerate(rows):
                 record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{date}#{number}').urn}>"
@@ -90,9 +91,9 @@ def write_archives(
                     PAGE_ID: page["id"],
                 }
                 record = warc_format.html_response(fields, page["html"])
-                stream.write(bytes(record))
+                n_bytes += stream.write(bytes(record))
                 yield path, number, record_id, page["id"], *record.full_payload()
-                if stream.size >= archive_bytes:
+                if n_bytes >= archive_bytes:
                     return
 
     def write_partition(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -122,7 +123,9 @@ def find_revisits(written: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Dat
     large = written.where(F.col("payload_bytes") >= min_bytes)
     lacks_id = F.col("page_id").isNull().alias("lacks_id")
     rank = F.struct(lacks_id, "page_id", "archive", "number", "record_id")
-    groups = large.groupBy("payload_digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+    groups = large.groupBy("payload_digest").agg(
+        F.min(rank).alias("first"), F.count("*").alias("n")
+    )
     original = F.struct("first.record_id", "first.page_id").alias("original")
     repeated = stored(groups.where("n > 1").select("payload_digest", original), "repeated-payloads")
     copies = lookup_join(large, repeated, ["payload_digest"], F.hash("record_id"))

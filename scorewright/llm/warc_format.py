@@ -58,7 +58,8 @@ class Record:
             return len(self.payload), hashlib.sha256(self.payload).hexdigest()
         length = self.field(PAYLOAD_LENGTH) or ""
         algorithm, _, digest = (self.field("WARC-Payload-Digest") or "").partition(":")
-        return int(length) if length.isdecimal() else None, digest if algorithm == "sha256" else None
+        n_bytes = int(length) if length.isdecimal() else None
+        return n_bytes, digest if algorithm == "sha256" else None
 
     def as_revisit(self, original_id: str | None, original_page_id: int | None) -> Record:
         """This response without its payload, pointing to the record that keeps it."""
@@ -84,10 +85,10 @@ class Record:
 
 def html_response(fields: Mapping[str, object], html: bytes) -> Record:
     """A response record whose payload is a page in UTF-8."""
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}"
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
     digest = f"sha256:{hashlib.sha256(html).hexdigest()}"
     described = {"WARC-Payload-Digest": digest, "Content-Type": HTTP_RESPONSE}
-    block = head.encode() + _BLANK_LINE + html
+    block = head % len(html) + _BLANK_LINE + html
     return Record.of({"WARC-Type": "response", **fields, **described}, block)
 
 
