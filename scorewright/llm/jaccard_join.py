@@ -38,6 +38,7 @@ BLOCK_SHINGLES = 2**17
 SMALLEST_COUNTED_SET = 2**8
 
 _SHINGLES_PER_CHUNK = 2**19
+_SPARE_BITS = 8
 _PROFILE = (
     "struct<n_shingles: long, fingerprint: binary,"
     " entries: array<struct<entry: long, allowance: long>>>"
@@ -151,16 +152,22 @@ class _Join:
         return direct.union(_links_within(members, sets, scheme.threshold, every_link))
 
     def _suspects(self) -> DataFrame:
-        """The nodes of the sets that share enough signatures to have a partner."""
+        """The nodes of the sets that share enough signatures to have a partner.
+
+        This is the largest shuffle, so signatures keep only as many bits as the corpus needs. Two
+        that agree by chance can add a suspect, but never lose one.
+        """
         scheme, shingle_words = self.similarity.scheme, self.similarity.shingle_words
+        (n_shingles,) = self.profiles.agg(F.zeroifnull(F.sum("n_shingles"))).first()
+        mask = 2 ** min(n_shingles.bit_length() + _SPARE_BITS, 63) - 1
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
                 sets = ShingleSets.of_texts(chunk["text"], shingle_words)
                 entries = scheme.entries(sets.sizes)
                 signatures, owners = scheme.signatures(sets.features, sets.offsets, entries)
-                names = sets.keys()[entries.sets] ^ entries.bands
-                yield pa.record_batch({"signature": signatures, "entry": names[owners]})
+                names = _entry_names(sets, entries)
+                yield pa.record_batch({"signature": signatures & mask, "entry": names[owners]})
 
         unshared = (
             self.texts.select("text")

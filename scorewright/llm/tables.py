@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright import filesystem
-from scorewright.frames import unused_name
+from scorewright.frames import unless_set, unused_name
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write a working table under ``spark.checkpoint.dir`` and read it back.
 
-    Later steps then neither repeat its computation nor depend on the executors that made it.
+    Later steps then neither repeat its computation nor depend on the executors that made it, so
+    Spark may release its shuffle files at once.
     """
     folder = filesystem.new_scratch_folder(table.sparkSession, name)
-    return filesystem.write_table(table, filesystem.join(folder, "rows"))
+    with unless_set(table.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return filesystem.write_table(table, filesystem.join(folder, "rows"))
 
 
 def row_key(id_col: str, *content: Column | str) -> Column:
