@@ -28,7 +28,7 @@ from scorewright.llm.licenses import scan_licenses
 from scorewright.llm.quality import judge_documents
 from scorewright.llm.sharding import assign_shards, shard_of
 from scorewright.llm.tables import with_fields
-from scorewright.llm.texts import records, text_of
+from scorewright.llm.texts import prefer_small_batches, records, text_of
 from scorewright.llm.token_counts import count_tokens, read_word_pieces
 from scorewright.llm.toxicity import ToxicityModel, fit_toxicity
 from scorewright.sources.catalog import read_table
@@ -148,6 +148,7 @@ def bpe_vocabulary(tokenizer_dir: str | None = None) -> ByteVocabulary:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm.ragged import slices_of_size
@@ -15,6 +15,17 @@ from scorewright.llm.ragged import slices_of_size
 # Working arrays are many times the size of their text, so this bounds the memory of a task.
 CHUNK_BYTES = 2**21
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have a session hand texts to Python a few chunks at a time, unless it has chosen a size.
+
+    Spark's default of 64 MB suits short rows; with texts it costs each task hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * CHUNK_BYTES)
+
 
 def text_of(text: Column | str) -> Column:
     """A text as the operators see it: valid UTF-8, and empty instead of null."""
