@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from scorewright import filesystem
 from scorewright.frames import unless_set, unused_name
+from scorewright.functions.text import INT_MAX
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
+def stored(table: DataFrame, name: str, compact: bool = True) -> DataFrame:
     """Write a working table under ``spark.checkpoint.dir`` and read it back.
 
     Later steps then neither repeat its computation nor depend on the executors that made it, so
-    Spark may release its shuffle files at once.
+    Spark may release its shuffle files at once. A ``compact`` table gets as many files as its input
+    calls for, not one per shuffle partition.
     """
+    if compact:
+        table = table.coalesce(_useful_files(table))
     folder = filesystem.new_scratch_folder(table.sparkSession, name)
     with unless_set(table.sparkSession, _RELEASE_SHUFFLES, "true"):
         return filesystem.write_table(table, filesystem.join(folder, "rows"))
@@ -37,3 +41,12 @@ def with_fields(table: DataFrame, record: Column) -> DataFrame:
     widened = table.withColumn(name, record)
     fields = widened.schema[name].dataType.names
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def _useful_files(table: DataFrame) -> int:
+    """Two for each split of the largest table that is read, and at least one for each core."""
+    spark = table.sparkSession
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = max(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return min(max(spark.sparkContext.defaultParallelism, 2 * n_bytes // split_bytes), INT_MAX)

@@ -157,7 +157,7 @@ def normalize_archives(
     if revisits is not None:
         work = work.unionByName(revisits, allowMissingColumns=True)
     by_archive = work.repartition(n_archives, "archive").sortWithinPartitions("archive")
-    return stored(_map_rows(by_archive, normalize, _REPORT), "normalized-archives")
+    return stored(_map_rows(by_archive, normalize, _REPORT), "normalized-archives", compact=False)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
