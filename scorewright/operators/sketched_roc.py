@@ -51,7 +51,11 @@ def plotting_thresholds(sketches: DataFrame, by: Sequence[str], max_points: int)
     one_class = Window.partitionBy(*by, "label")
     upwards = one_class.orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
     points = sketch_points(sketches, "score").withColumns(
-        {"passed": F.sum("weight").over(upwards), "total": F.sum("weight").over(one_class)}
+        {
+            "passed": F.sum("weight").over(upwards),
+            "total": F.sum("weight").over(one_class),
+            "highest": F.max("highest").over(one_class),
+        }
     )
     n_cuts = max_points // 2 - 1
     cuts = points.where(f"passed * {n_cuts} div total > (passed - weight) * {n_cuts} div total")

@@ -97,3 +97,13 @@ def test_thinned_curve_keeps_exact_points_close_to_all_others(
             apart = np.maximum(np.abs(curve.fpr.values - fpr), np.abs(curve.tpr.values - tpr))
             distances = np.minimum(distances, apart)
         assert distances.max() < 0.005
+
+
+def test_the_top_score_is_kept_when_its_shard_supplies_no_cut(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "PARTITIONS_PER_SHARD", 1)
+    small = spark.range(2501, numPartitions=1).selectExpr("if(id = 0, .999d, .3d) as score", "0")
+    large = spark.range(10**6, numPartitions=1).selectExpr("id % 997 / 1200d", "int(id % 9 / 8)")
+    scored = small.union(large).toDF("score", "label").withColumn("run_id", F.lit(1))
+    sketches = sketched_roc.class_sketches(scored, ["run_id"])
+    (run,) = sketched_roc.plotting_thresholds(sketches, ["run_id"], 20).collect()
+    assert run.thresholds[-1] == 0.999
