@@ -22,7 +22,7 @@ from scorewright.sources.feature_tables import (
 )
 from scorewright.sources.sparse_lines import parse_sparse_lines
 from scorewright.streaming.redelivery import first_copies, state_on_disk
-from scorewright.streaming.sinks import BatchFolders, batch_run, drain
+from scorewright.streaming.sinks import Snapshots, batch_run, drain
 
 MOMENTS_SCHEMA = "part int, label int, n_rows bigint, mean array<double>, scatter array<double>"
 MODEL_SCHEMA = "n_rows bigint, n_positive bigint, intercept double, coefficients array<double>"
@@ -39,7 +39,7 @@ def stream_scaler_stats(
     Publishes ``scaler`` after every batch.
     """
     run = Run(spark, "stream_scaler_stats", output_dir)
-    published = BatchFolders(run, "scaler")
+    published = Snapshots(run, "scaler")
     feed = catalog.stream_table(spark, data_dir, "customer_feed", files_per_batch)
     names = catalog.snapshot_features(feed)
 
@@ -66,7 +66,7 @@ def stream_bayes_update(
     Every batch is added to the stored ``totals``, from which it publishes ``model``.
     """
     run = Run(spark, "stream_bayes_update", output_dir)
-    stored_totals, published = BatchFolders(run, "totals"), BatchFolders(run, "model")
+    stored_totals, published = Snapshots(run, "totals"), Snapshots(run, "model")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_sparse_lines(batch, counts_only=True)
@@ -92,7 +92,7 @@ def stream_logistic_update(
     Every batch is merged into the stored ``moments``, from which it publishes ``model``.
     """
     run = Run(spark, "stream_logistic_update", output_dir)
-    stored, published = BatchFolders(run, "moments"), BatchFolders(run, "model")
+    stored, published = Snapshots(run, "moments"), Snapshots(run, "model")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         earlier = _load_census(stored.before(batch_id), width_of(batch))

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
+from scorewright.functions.dates import utc_date
 from scorewright.operators.confusion import confusion_counts
 from scorewright.operators.sketched_roc import class_sketches, sketched_area_under_roc
 from scorewright.run import Run
 from scorewright.sources import catalog
-from scorewright.streaming.sinks import BatchFolders, drain
-
-SECONDS_PER_DAY = 86_400
+from scorewright.streaming.sinks import DailyTable, Snapshots, drain
 
 
 def stream_daily_confusion(
@@ -23,15 +21,15 @@ def stream_daily_confusion(
 ) -> DataFrame:
     """Count each run's hits and errors per UTC day; a late row corrects the day it was scored on.
 
-    Publishes ``daily_confusion`` after every batch. The state is four counters per run and day.
+    Upserts the changed rows into ``daily_confusion``. The state is four counters per run and day.
     """
     run = Run(spark, "stream_daily_confusion", output_dir)
-    published = BatchFolders(run, "daily_confusion")
-    rated = _rated(spark, data_dir, files_per_batch)
-    dated = rated.where(F.isnotnull("scored_at")).withColumn("score_date", _utc_date(rated))
+    table = DailyTable(run, "daily_confusion", key="run_id", day="score_date")
+    rated = _rated(spark, data_dir, files_per_batch).where(F.isnotnull("scored_at"))
+    dated = rated.withColumn("score_date", utc_date(rated, "scored_at"))
     counts = confusion_counts(dated, ["run_id", "score_date"]).drop("tpr", "tnr")
-    drain(run, counts, published.write, mode="complete")
-    return published.latest()
+    drain(run, counts, table.upsert, mode="update")
+    return table.read(counts.schema)
 
 
 def stream_auc(
@@ -45,7 +43,7 @@ def stream_auc(
     Publishes ``auc`` after every batch. The state is a quantile sketch per run and class.
     """
     run = Run(spark, "stream_auc", output_dir)
-    published = BatchFolders(run, "auc")
+    published = Snapshots(run, "auc")
 
     def publish(sketches: DataFrame, batch_id: int) -> None:
         published.write(sketched_area_under_roc(sketches, ["run_id"]), batch_id)
@@ -57,11 +55,3 @@ def stream_auc(
 
 def _rated(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     return catalog.rated_scores(catalog.stream_table(spark, data_dir, "score_log", files_per_batch))
-
-
-def _utc_date(score_log: DataFrame) -> Column:
-    """The date of ``scored_at``, whatever the session's time zone. A time without zone is UTC."""
-    if isinstance(score_log.schema["scored_at"].dataType, TimestampType):
-        days = F.floor(F.unix_seconds("scored_at") / SECONDS_PER_DAY)
-        return F.date_from_unix_date(days.cast("int"))
-    return F.col("scored_at").cast("date")

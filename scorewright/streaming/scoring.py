@@ -49,7 +49,7 @@ def stream_latest_score(
     """Keep each customer's current score: that of the snapshot taken last, not delivered last.
 
     Upserts into ``latest_scores``; of two snapshots taken at once, the higher id wins. Snapshots
-    without a time or without a score go to ``quarantine``.
+    without a time or without a score go to ``quarantine``, each once.
     """
     run = Run(spark, "stream_latest_score", output_dir)
     latest = NewestRowTable(run, "latest_scores", key="id", newest_by=["taken_at", "snapshot_id"])
@@ -58,13 +58,12 @@ def stream_latest_score(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             latest.upsert(_accepted(batch), batch_id)
-            quarantine.write(_rejected(batch), batch_id)
+            quarantine.write_unseen(_rejected(batch), batch_id, "snapshot_id")
 
     reason = F.coalesce("reason", F.when(F.isnull("taken_at"), "no_taken_at"))
     scored = _scored_feed(spark, data_dir, files_per_batch).withColumn("reason", reason)
     drain(run, scored, upsert)
-    current = latest.read(_accepted(scored).schema)
-    return current.select("id", "snapshot_id", "probability", "prediction")
+    return latest.read().select("id", "snapshot_id", "probability", "prediction")
 
 
 def _scored_feed(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:

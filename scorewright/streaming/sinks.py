@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorewright import filesystem
+from scorewright.frames import cached
 from scorewright.run import Run
 
-N_BUCKETS = 8
+KEPT_SNAPSHOTS = 3
+RUNS_PER_LEVEL = 4
 
 
 def drain(
     run: Run, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
-    """Pass everything that has arrived since the run's checkpoint to ``on_batch``, then stop."""
+    """Pass everything that has arrived since the run's checkpoint to ``on_batch``, then stop.
+
+    If nothing has ever arrived, an empty batch creates the outputs; the first real one replaces it.
+    """
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(mode)
@@ -29,6 +34,8 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+    if not filesystem.children(run.spark, run.path("checkpoint/commits")):
+        on_batch(run.spark.createDataFrame([], stream.schema), 0)
 
 
 def batch_run(run: Run, batch_id: int) -> Run:
@@ -38,11 +45,7 @@ def batch_run(run: Run, batch_id: int) -> Run:
 
 
 class BatchFolders:
-    """A table with one folder per batch. A replayed batch replaces its own folder.
-
-    If each batch writes its own rows, :meth:`read` gives a growing table. If each writes a whole
-    model or summary, :meth:`latest` gives the current one, and the older ones are its history.
-    """
+    """A growing table with one folder per batch. A replayed batch replaces its own folder."""
 
     def __init__(self, run: Run, name: str):
         self._spark = run.spark
@@ -50,57 +53,116 @@ class BatchFolders:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write one batch's folder and return it as read back."""
-        return filesystem.write_table(rows, self._folder(batch_id))
+        return filesystem.write_table(rows, filesystem.join(self._path, f"batch={batch_id}"))
+
+    def write_unseen(self, rows: DataFrame, batch_id: int, key: str) -> DataFrame:
+        """Write one row of each ``key`` that no earlier batch has written."""
+        rows = rows.dropDuplicates([key])
+        if batch_id:
+            table = self._spark.read.schema(rows.schema).parquet(self._path)
+            rows = rows.join(table.where(F.col("batch") < batch_id), key, "left_anti")
+        return self.write(rows, batch_id)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._spark.read.parquet(self._path).drop("batch")
 
+
+class Snapshots:
+    """A model or summary that every batch writes whole. The last few take turns in a few slots."""
+
+    def __init__(self, run: Run, name: str):
+        self._spark = run.spark
+        self._slots = [run.path(f"{name}/slot={slot}") for slot in range(KEPT_SNAPSHOTS)]
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write one batch's snapshot and return it as read back. A mark says that it is whole."""
+        slot = self._slots[batch_id % KEPT_SNAPSHOTS]
+        written = filesystem.write_table(rows, slot)
+        filesystem.write_bytes(self._spark, filesystem.join(slot, f"_BATCH_{batch_id}"), b"")
+        return written
+
     def before(self, batch_id: int) -> DataFrame | None:
         """What the previous batch wrote; nothing before the first."""
-        return self._spark.read.parquet(self._folder(batch_id - 1)) if batch_id else None
+        slot = self._slots[(batch_id - 1) % KEPT_SNAPSHOTS]
+        return self._spark.read.parquet(slot) if batch_id else None
 
     def latest(self) -> DataFrame:
-        """What the last batch wrote that finished writing."""
-        names = filesystem.children(self._spark, self._path)
-        batch_ids = [int(name.split("=")[1]) for name in names if name.startswith("batch=")]
-        for folder in map(self._folder, sorted(batch_ids, reverse=True)):
-            if filesystem.is_written(self._spark, folder):
-                return self._spark.read.parquet(folder)
-        raise FileNotFoundError(f"no batch has finished writing to {self._path}")
-
-    def _folder(self, batch_id: int) -> str:
-        return filesystem.join(self._path, f"batch={batch_id}")
+        """The newest snapshot that is whole."""
+        marked = {
+            int(name.removeprefix("_BATCH_")): slot
+            for slot in self._slots
+            for name in filesystem.children(self._spark, slot)
+            if name.startswith("_BATCH_")
+        }
+        return self._spark.read.parquet(marked[max(marked)])
 
 
 class NewestRowTable:
     """A table with one row per ``key``: the one that is greatest in the columns ``newest_by``.
 
-    It is partitioned by a hash of the key, and a batch rewrites only the buckets that it touches.
+    A batch writes only its own rows, as a run of level 0. When a level is full, its runs are merged
+    into one run of the next, after which their folders are used again. A row is thus rewritten once
+    per level, and reading merges the few runs there are. A stale run cannot change that result.
+    """
+
+    def __init__(self, run: Run, name: str, key: str, newest_by: Sequence[str]):
+        self._spark, self._path = run.spark, run.path(name)
+        self._key, self._newest_by = key, newest_by
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch into the table."""
+        level, position = 0, batch_id
+        while True:
+            position, slot = divmod(position, RUNS_PER_LEVEL)
+            filesystem.write_table(self._newest(rows), self._folders(level)[slot])
+            if slot < RUNS_PER_LEVEL - 1:
+                return
+            rows, level = self._spark.read.parquet(*self._folders(level)), level + 1
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        levels = range(len(filesystem.children(self._spark, self._path)))
+        folders = (folder for level in levels for folder in self._folders(level))
+        whole = [folder for folder in folders if filesystem.is_written(self._spark, folder)]
+        return self._newest(self._spark.read.parquet(*whole))
+
+    def _folders(self, level: int) -> list[str]:
+        slots = range(RUNS_PER_LEVEL)
+        return [filesystem.join(self._path, f"level={level}", f"slot={slot}") for slot in slots]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        # An aggregate rather than a window, so that a hot key is reduced before the shuffle.
+        newest = F.max_by(F.struct(*rows.columns), F.struct(*self._newest_by))
+        return rows.groupBy(self._key).agg(newest.alias("row")).select("row.*")
+
+
+class DailyTable:
+    """A table with one row per ``key`` and ``day``, of which a batch rewrites only its own days.
+
     They are written to a staging folder first. After a crash while they replace the old ones, the
     replayed batch finds them there and repeats only that last step.
     """
 
-    def __init__(
-        self, run: Run, name: str, key: str, newest_by: Sequence[str], n_buckets: int = N_BUCKETS
-    ):
-        self._run = run
-        self._path = run.path(name)
-        self._staging_name = f"{name}_staging"
-        self._key, self._newest_by, self._n_buckets = key, newest_by, n_buckets
+    def __init__(self, run: Run, name: str, key: str, day: str):
+        self._run, self._path, self._staging_name = run, run.path(name), f"{name}_staging"
+        self._key, self._day = key, day
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table."""
-        rows = rows.withColumn("bucket", F.pmod(F.hash(self._key), F.lit(self._n_buckets)))
+        """Put a batch's rows in the place of those with their keys and days."""
         staging = self._run.path(self._staging_name)
         staged = filesystem.join(staging, f"batch={batch_id}")
-        if not (self._exists(staged) and filesystem.is_written(self._run.spark, staging)):
-            merged = self._newest(self._with_stored_rows(rows)).withColumn("batch", F.lit(batch_id))
-            self._run.save(self._staging_name, merged, partition_by=["batch", "bucket"])
-        if self._exists(staged):
-            buckets = self._run.spark.read.schema(rows.schema).parquet(staged)
-            writer = buckets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self._path, partitionBy="bucket")
+        with cached(rows):
+            days = [day for (day,) in rows.select(self._day).distinct().collect()]
+            if not (self._exists(staged) and filesystem.is_written(self._run.spark, staging)):
+                touched = self.read(rows.schema).where(F.col(self._day).isin(days))
+                merged = rows.unionByName(touched.join(rows, [self._key, self._day], "left_anti"))
+                marked = merged.withColumn("batch", F.lit(batch_id)).hint("rebalance", self._day)
+                self._run.save(self._staging_name, marked, partition_by=["batch", self._day])
+        if days:
+            whole_days = self._run.spark.read.schema(rows.schema).parquet(staged)
+            writer = whole_days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._path, partitionBy=self._day)
 
     def read(self, schema: StructType) -> DataFrame:
         """The current rows."""
@@ -108,16 +170,5 @@ class NewestRowTable:
             return self._run.spark.createDataFrame([], schema)
         return self._run.spark.read.schema(schema).parquet(self._path).select(schema.names)
 
-    def _with_stored_rows(self, rows: DataFrame) -> DataFrame:
-        if not self._exists(self._path):
-            return rows
-        touched = [row.bucket for row in rows.select("bucket").distinct().collect()]
-        return rows.unionByName(self.read(rows.schema).where(F.col("bucket").isin(touched)))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        # An aggregate rather than a window, so that a hot key is reduced before the shuffle.
-        newest = F.max_by(F.struct(*rows.columns), F.struct(*self._newest_by))
-        return rows.groupBy(self._key).agg(newest.alias("row")).select("row.*")
-
     def _exists(self, path: str) -> bool:
         return filesystem.exists(self._run.spark, path)

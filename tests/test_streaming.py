@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from scorewright import UnusableDataError
+from scorewright import UnusableDataError, filesystem
 from scorewright.sources.catalog_sql import RATED_SCORES, areas
 from scorewright.streaming import (
     ingest,
@@ -18,8 +18,9 @@ from scorewright.streaming import (
     monitoring_sql,
     scoring,
     scoring_sql,
+    sinks,
 )
-from scorewright.streaming.sinks import BatchFolders, NewestRowTable
+from scorewright.streaming.sinks import KEPT_SNAPSHOTS, DailyTable, NewestRowTable, Snapshots
 from tests import brute_force, made_up
 from tests.comparison import assert_matches_sql
 
@@ -63,15 +64,15 @@ def run_with_a_stop_and_a_crash(spark, stream, arrivals, monkeypatch):
     def resume():
         return stream(spark, arrivals.data_dir, arrivals.output_dir, files_per_batch=1)
 
-    def write_and_crash(folders, rows, batch_id, write=BatchFolders.write):
-        write(folders, rows, batch_id)
+    def write_and_crash(*arguments, write=filesystem.write_table):
+        write(*arguments)
         raise RuntimeError("made-up crash")
 
     arrivals.deliver(1)
     resume()
     arrivals.deliver(2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(BatchFolders, "write", write_and_crash)
+        patch.setattr(filesystem, "write_table", write_and_crash)
         resume()
     return resume()
 
@@ -102,15 +103,36 @@ def test_file_counts_match_the_written_tables(spark, odd_dir, tmp_path):
     assert pq.read_table(tmp_path / "quarantine").num_rows == sum(counts.n_rejected)
 
 
-def test_snapshots_that_do_not_count_are_quarantined(spark, odd_dir, tmp_path):
-    scoring.stream_latest_score(spark, odd_dir, str(tmp_path))
-    reasons = pq.read_table(tmp_path / "quarantine").to_pandas().groupby("reason").snapshot_id
-    assert reasons.agg(set).to_dict() == {
-        "bad_feature": {5, 18, 31, 44, 57},
-        "no_taken_at": {0, 11, 22, 33, 55},
+def test_snapshots_that_do_not_count_are_quarantined_once(spark, odd_dir, tmp_path):
+    arrivals = Arrivals(tmp_path, odd_dir, "customer_feed", shuffled, n_pieces=3)
+    arrivals.deliver(3)
+    scoring.stream_latest_score(spark, arrivals.data_dir, arrivals.output_dir, files_per_batch=1)
+    quarantine = pq.read_table(tmp_path / "output" / "quarantine").to_pandas()
+    assert quarantine.groupby("reason").snapshot_id.agg(sorted).to_dict() == {
+        "bad_feature": [5, 18, 31, 44, 57],
+        "no_taken_at": [0, 11, 22, 33, 55],
     }
 
 
+def test_the_stored_confusion_table_has_one_row_per_run_and_day(spark, odd_dir, tmp_path):
+    arrivals = Arrivals(tmp_path, odd_dir, "score_log", shuffled, n_pieces=3)
+    arrivals.deliver(3)
+    result = monitoring.stream_daily_confusion(spark, arrivals.data_dir, arrivals.output_dir, 1)
+    stored = pq.read_table(tmp_path / "output" / "daily_confusion").to_pandas()
+    assert len(stored) == result.count() and not stored.duplicated(["run_id", "score_date"]).any()
+
+
+@each_stream
+def test_a_stream_can_start_before_its_first_file(spark, small_dir, tmp_path, stream):
+    table, sql, tolerance = STREAMS[stream]
+    arrivals = Arrivals(tmp_path, small_dir, table, shuffled, n_pieces=1)
+    early = stream(spark, arrivals.data_dir, arrivals.output_dir)
+    assert early.count() == (320 if stream is learning.stream_scaler_stats else 0)
+    arrivals.deliver(1)
+    result = stream(spark, arrivals.data_dir, arrivals.output_dir)
+    assert_matches_sql(result, sql, small_dir, tolerance)
+
+
 def test_scoring_needs_a_sound_model(spark, tmp_path):
     tables = made_up.odd_tables()
     tables["linear_models"] = tables["linear_models"].slice(2)
@@ -118,17 +140,40 @@ def test_scoring_needs_a_sound_model(spark, tmp_path):
         scoring.stream_score(spark, made_up.write_folder(tmp_path, tables))
 
 
-def test_upsert_recovers_from_a_crash_while_buckets_are_replaced(spark, run, tmp_path):
-    table = NewestRowTable(run, "current", key="id", newest_by=["version"])
-    first = spark.range(40).selectExpr("id", "1 AS version")
-    second = spark.range(20, 50).selectExpr("id", "if(id < 30, 0, 2) AS version")
+def test_upsert_recovers_from_a_crash_while_days_are_replaced(spark, run, tmp_path):
+    table = DailyTable(run, "current", key="id", day="day")
+    first = spark.range(40).selectExpr("id", "1 AS version", "int(id % 8) AS day")
+    second = spark.range(30, 50).selectExpr("id", "2 AS version", "int(id % 8) AS day")
     table.upsert(first, 0)
     table.upsert(second, 1)
-    # The crash leaves one bucket removed and not yet replaced.
-    shutil.rmtree(tmp_path / "output" / "current" / "bucket=3")
+    # The crash leaves one day removed and not yet replaced.
+    shutil.rmtree(tmp_path / "output" / "current" / "day=3")
     table.upsert(second, 1)
 
-    assert sorted(table.read(first.schema).collect()) == [(key, 1 + key // 30) for key in range(50)]
+    expected = [(key, 1 + key // 30, key % 8) for key in range(50)]
+    assert sorted(table.read(first.schema).collect()) == expected
+
+
+def test_small_batches_write_little_and_merging_loses_nothing(spark, run, monkeypatch):
+    monkeypatch.setattr(sinks, "RUNS_PER_LEVEL", 2)
+    table = NewestRowTable(run, "current", key="id", newest_by=["version"])
+    written, write = [], filesystem.write_table
+    table.upsert(spark.range(1000).selectExpr("id", "0 AS version"), 0)
+    monkeypatch.setattr(filesystem, "write_table", lambda *own: written.append(write(*own).count()))
+    for batch_id in (1, 2, 3, 3, 4, 5, 6):
+        rows = spark.createDataFrame([(batch_id, 1), (999, -1)], "id long, version int")
+        table.upsert(rows, batch_id)
+
+    assert sorted(table.read().collect()) == [(key, 0 < key < 7) for key in range(1000)]
+    assert written[-4:] == [2, 2, 3, 2]
+
+
+def test_only_the_last_snapshots_are_kept(spark, run, tmp_path):
+    snapshots = Snapshots(run, "model")
+    for batch_id in range(5):
+        snapshots.write(spark.range(batch_id, batch_id + 1), batch_id)
+    assert (snapshots.latest().first(), snapshots.before(4).first()) == ((4,), (3,))
+    assert pq.read_table(tmp_path / "output" / "model").num_rows == KEPT_SNAPSHOTS
 
 
 def test_logistic_model_stays_near_a_refit_when_rows_arrive_sorted_by_label(
