@@ -69,12 +69,13 @@ def tune_logistic(
 ) -> tuple[Validation, LinearModel | None]:
     """Validate each candidate on each of ``folds`` after fitting it to the other ``parts``.
 
-    Also returns the best candidate's refit on all ``parts``, or ``None`` if those lack a class. The
-    refits ride along in the same passes as the folds, so choosing does not cost a second series.
+    Also returns the best candidate's refit on all ``parts``, or ``None`` if those lack a class. No
+    other candidate is refitted; a single one needs no choosing and shares the passes of the folds.
     """
+    held_out = (*folds, None) if len(candidates) == 1 else folds
     trials = {
         (candidate, fold): make_fit(penalty, fitted)
-        for fold in (*folds, None)
+        for fold in held_out
         if all(census.class_counts(fitted := parts_outside(parts, fold)))
         for candidate, penalty in enumerate(candidates)
     }
@@ -92,4 +93,7 @@ def tune_logistic(
     if scores_by_fold:
         scores = F.posexplode(F.coalesce(*scores_by_fold)).alias("candidate", "score")
         validation = judge(rows.select("part", "label", scores))
-    return validation, models.get((validation.best, None))
+    refit = models.get((validation.best, None))
+    if refit is None and all(census.class_counts(parts)):
+        (refit,) = fit_together(rows, census, [make_fit(candidates[validation.best], tuple(parts))])
+    return validation, refit
