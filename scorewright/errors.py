@@ -1,5 +1,12 @@
-"""Errors that the library raises on purpose."""
+"""Errors that the library raises on purpose, and its warning about unfinished fits."""
+
+import logging
 
 
 class UnusableDataError(ValueError):
     """The input cannot support the requested job, for the reason in the message."""
+
+
+def report_unconverged(what: str, why: str) -> None:
+    """Warn that an iteration ended, and returns its best result, before it had converged."""
+    logging.getLogger("scorewright").warning("%s has not converged: %s", what, why)

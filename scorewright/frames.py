@@ -63,28 +63,3 @@ def parallelism(spark: SparkSession) -> int:
     """How many tasks a large shuffle should be able to keep busy."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan of Parquet files would keep at most half of the cores busy.
-
-    A row group is read by one task, so the other splits of a file with few of them are empty.
-    """
-    half = scan.sparkSession.sparkContext.defaultParallelism // 2
-    if len(scan.inputFiles()) > half:
-        return False
-    tasks = scan.select(F.spark_partition_id())
-    n_splits = tasks.rdd.getNumPartitions()
-    return n_splits <= half or (n_splits <= 4 * half and tasks.distinct().count() <= half)
-
-
-def spread(scan: DataFrame, key: str = "_metadata.row_index") -> DataFrame:
-    """Share a scan of a few small files among all cores; larger scans are left as they are.
-
-    ``key`` should be close to unique. Rows are placed and ordered by it alone, so samples drawn per
-    partition do not change when a task is retried or when other rows change.
-    """
-    if not leaves_cores_idle(scan):
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key).sortWithinPartitions(key)

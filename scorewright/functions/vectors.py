@@ -43,6 +43,15 @@ def sparse_features(names: Sequence[str]) -> Column:
     return features.alias("features", metadata={"width": len(names), "names": list(names)})
 
 
+def densified(width: int) -> Column:
+    """Sparse ``features`` as an array with a value for every feature."""
+    before = "nvl(get(features.indices, n - 1), -1)"
+    gaps = f"transform(features.indices, (own, n) -> own - 1 - {before})"
+    runs = f"zip_with({gaps}, features.values, (n, own) -> array_append(array_repeat(0d, n), own))"
+    rest = f"array_repeat(0d, {width} - 1 - nvl(array_max(features.indices), -1))"
+    return F.expr(f"concat(flatten({runs}), {rest})")
+
+
 def needed_width() -> Column:
     """An aggregate: the least number of features that covers every stored index."""
     return F.expr("coalesce(max(array_max(features.indices)) + 1L, 0)")

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 
+from scorewright.errors import report_unconverged
 from scorewright.models.linear import Penalty
 
 # The search ends with the first step that promises less than this. Without a penalty the minimum
@@ -13,7 +14,6 @@ from scorewright.models.linear import Penalty
 CONVERGED_GAIN = 1e-9
 UNPENALIZED_CONVERGED_GAIN = 1e-6
 
-MAX_FREE_TERMS = 2048
 MAX_HALVINGS = 30
 MAX_SWEEPS = 500
 
@@ -54,12 +54,15 @@ class NewtonSearch:
             self._halvings_left -= 1
             self.done = self._halvings_left < 0
             self.point = self._best if self.done else (self.point + self._best) / 2
+            if self.done:
+                report_unconverged("a logistic fit", "no shorter step lowers its objective")
             return
         if self._best_objective == math.inf:
             hessian = FIRST_STEP_CAUTION * hessian
         self._best, self._best_objective = self.point, objective
         if self._steps_left == 0:
             self.done = True
+            report_unconverged("a logistic fit", "it used all of its iterations")
             return
 
         free, slope = self.free, gradient + self._l2 * self.point
@@ -81,17 +84,17 @@ class NewtonSearch:
         return np.where(self._best == 0, at_zero, np.abs(slope + self._l1 * np.sign(self._best)))
 
     def _free_terms(self, slope: np.ndarray) -> np.ndarray:
-        """The terms that may move. If they are too many, the steepest go first and others later."""
-        may_move = (self.point != 0) | (np.abs(slope) >= NEARLY_ACTIVE * self._l1)
-        features = np.flatnonzero(may_move[1:]) + 1
-        steepest = features[np.argsort(-self._steepness(slope)[features])[:MAX_FREE_TERMS]]
-        return np.append(0, np.sort(steepest))
+        """The terms that may move."""
+        return np.flatnonzero((self.point != 0) | (np.abs(slope) >= NEARLY_ACTIVE * self._l1))
 
 
 def _minimize_quadratic(
     start: np.ndarray, slope: np.ndarray, curvature: np.ndarray, l1: np.ndarray
 ) -> np.ndarray:
-    """Minimize a quadratic, given by its derivatives at ``start``, plus ``l1 @ abs(point)``."""
+    """Minimize a quadratic, given by its derivatives at ``start``, plus ``l1 @ abs(point)``.
+
+    Running out of sweeps only shortens this step; the search goes on while there is more to gain.
+    """
     if not l1.any():
         return start - np.linalg.solve(curvature, slope)
     point, slope, total_gain = start.copy(), slope.copy(), 0.0

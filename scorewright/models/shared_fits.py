@@ -5,6 +5,9 @@ basis. Fitted one by one with L-BFGS, each needs up to a hundred passes, and a b
 components needs a dense copy of the table. Here one pass sums the loss, gradient and Hessian of
 every unfinished model, and Newton steps reach each minimum in about six passes. A basis is applied
 to those sums rather than to the rows, which stay sparse.
+
+The Hessians are dense, so this suits up to a few thousand features. Wider fits are refused here and
+belong to :mod:`scorewright.models.sparse_newton`.
 """
 
 from __future__ import annotations
@@ -28,7 +31,13 @@ from scorewright.operators.balancing import (
     require_non_negative,
 )
 from scorewright.operators.blocks import Block, aggregate_blocks
-from scorewright.operators.moments import Census, Moments, reciprocal
+from scorewright.operators.moments import (
+    MAX_COVARIANCE_WIDTH,
+    Census,
+    Moments,
+    reciprocal,
+    require_width,
+)
 from scorewright.operators.splitting import TRAIN
 
 
@@ -50,29 +59,13 @@ def fit_together(rows: DataFrame, census: Census, fits: Sequence[Fit]) -> list[L
     """Fit all models to cached rows. A fit with a basis needs a ``covariance_census``."""
     if "part" in rows.columns:
         rows = rows.where(F.col("part").isin([part for fit in fits for part in fit.parts]))
-    n_partitions = rows.rdd.getNumPartitions()
     searches = [_Search(fit, census) for fit in fits]
     while probes := {at: search.probe() for at, search in enumerate(searches) if not search.done}:
-        for at, sums in _measure_all(rows, n_partitions, probes).items():
+        for at, sums in _measure_all(rows, probes).items():
             searches[at].advance(*sums)
     return [search.model() for search in searches]
 
 
-def fit_softmax(
-    rows: DataFrame, census: Census, penalty: Penalty, max_iter: int
-) -> tuple[LinearModel, LinearModel]:
-    """Softmax regression: one linear score per class, each of them penalized.
-
-    The loss depends only on the difference of the two scores, and the penalty is least when they
-    are opposite halves of it. That leaves one binary fit with half the L2 term.
-    """
-    strength = penalty.l1 + penalty.l2 / 2
-    binary = Penalty(strength, penalty.l1 / strength if strength else 0.0)
-    (difference,) = fit_together(rows, census, [Fit(binary, max_iter=max_iter)])
-    intercept, coefficients = difference.intercept / 2, difference.coefficients / 2
-    return LinearModel(-intercept, 0.0 - coefficients), LinearModel(intercept, coefficients)
-
-
 class _Probe(NamedTuple):
     """What a task needs to measure one model."""
 
@@ -84,14 +77,13 @@ class _Probe(NamedTuple):
     centres: np.ndarray
 
 
-def _measure_all(rows: DataFrame, n_partitions: int, probes: dict[int, _Probe]) -> dict[int, tuple]:
+def _measure_all(rows: DataFrame, probes: dict[int, _Probe]) -> dict[int, tuple]:
     n_values = sum(width_of(rows) + len(probe.columns) ** 2 for probe in probes.values())
     return aggregate_blocks(
         rows,
         lambda block: {at: _measure(block, probe) for at, probe in probes.items()},
         n_bytes=8 * n_values,
         combine=lambda left, right: tuple(a + b for a, b in zip(left, right)),
-        n_partitions=n_partitions,
     )
 
 
@@ -149,6 +141,7 @@ class _Search:
     def probe(self) -> _Probe:
         mean = self._moments.mean
         columns = self._newton.free[1:] - 1 if self._fit.basis is None else np.arange(len(mean))
+        require_width(len(columns), MAX_COVARIANCE_WIDTH)
         model, parts = self.model(), self._fit.parts
         return _Probe(
             model.intercept, model.coefficients, parts, self._row_weights, columns, mean[columns]

@@ -8,8 +8,10 @@ the same class, and with a rare class that is nearly all of them, which destroys
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorewright.functions.numeric import sigmoid
+from scorewright.models.logistic import MIN_TASKS, ROWS_PER_TASK
 from scorewright.run import Run
 
 N_TREES = 10
@@ -59,6 +62,19 @@ class Node(NamedTuple):
         return self.threshold is None
 
 
+def in_fixed_order(vectors: DataFrame) -> DataFrame:
+    """Training rows in partitions and an order that follow from the rows alone.
+
+    MLlib draws its samples partition by partition. After this shuffle a model no longer depends on
+    how the rows were filed, on the number of cores or on retried tasks.
+    """
+    identity = "line_id" if "line_id" in vectors.columns else "id"
+    place = F.xxhash64(identity, "label", "features.indices", "features.values")
+    n_tasks = max(MIN_TASKS, vectors.count() // ROWS_PER_TASK)
+    placed = vectors.withColumn("place", place).repartition(n_tasks, "place")
+    return placed.sortWithinPartitions("place").drop("place")
+
+
 def fit_tree(vectors: DataFrame, **settings) -> DecisionTreeRegressionModel:
     """One Gini tree whose leaves hold their share of positive rows."""
     return DecisionTreeRegressor(**GROWTH | {"leafCol": "leaf"} | settings).fit(vectors)
@@ -76,6 +92,17 @@ def fit_boosted(vectors: DataFrame, **settings) -> GBTClassificationModel:
     return GBTClassifier(**GROWTH | defaults | settings).fit(vectors)
 
 
+GROWERS = {"tree": fit_tree, "forest": fit_forest, "boosted": fit_boosted}
+
+
+def grow_all(vectors: DataFrame) -> dict[str, TreeModel]:
+    """A model of each family, grown side by side from the same rows."""
+    training, in_thread = in_fixed_order(vectors), inheritable_thread_target(vectors.sparkSession)
+    with ThreadPoolExecutor(len(GROWERS)) as pool:
+        growing = {name: pool.submit(in_thread(grow), training) for name, grow in GROWERS.items()}
+    return {name: model.result() for name, model in growing.items()}
+
+
 def with_probability(model: TreeModel, vectors: DataFrame) -> DataFrame:
     """Append class 1's ``probability``; a tree adds its ``leaf`` and boosting its ``raw_score``."""
     scored = model.transform(vectors)
@@ -85,13 +112,15 @@ def with_probability(model: TreeModel, vectors: DataFrame) -> DataFrame:
     return scored.withColumn("probability", sigmoid(2.0 * F.col("raw_score")))
 
 
-def save_and_list_nodes(run: Run, model: TreeModel, names: Sequence[str]) -> list[Node]:
+def save_and_list_nodes(
+    run: Run, model: TreeModel, names: Sequence[str], folder: str = "model"
+) -> list[Node]:
     """Save a model with the run and list its nodes, depth first and from left to right.
 
     The saved form is the only public view of the node statistics that PySpark offers.
     """
-    model.write().overwrite().save(run.path("model"))
-    saved = run.spark.read.parquet(run.path("model/data"))
+    model.write().overwrite().save(run.path(folder))
+    saved = run.spark.read.parquet(run.path(f"{folder}/data"))
     if "treeID" in saved.columns:
         saved = saved.select("treeID", "nodeData.*")
     else:

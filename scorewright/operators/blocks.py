@@ -9,25 +9,20 @@ from __future__ import annotations
 
 import math
 import operator
-import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from scorewright.frames import parallelism
 from scorewright.functions.vectors import width_of
+from scorewright.operators.reduction import reduce_partitions
 from scorewright.operators.splitting import TRAIN
 
 ROWS_PER_BLOCK = 2048
-MERGE_FAN_IN = 8
-MAX_COLLECTED_BYTES = 32 * 2**20
 
 _TERMS_PER_CHUNK = 1024
-_SCHEMA = "origin int, payload binary"
 
 type Summary = dict[Hashable, Any]
 
@@ -59,11 +54,13 @@ class Block:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """``X @ weights``, for a vector or matrix with one row per feature."""
-        return _scatter_sum(self.row_of, self.n_rows, self.values, weights, self.indices)
+        total = np.zeros((self.n_rows, *weights.shape[1:]))
+        return _scatter_sum(self.row_of, total, self.values, weights, self.indices)
 
-    def transposed_times(self, weights: np.ndarray) -> np.ndarray:
-        """``X.T @ weights``, for a vector or matrix with one row per row of the block."""
-        return _scatter_sum(self.indices, self.width, self.values, weights, self.row_of)
+    def transposed_times(self, weights: np.ndarray, onto: np.ndarray | None = None) -> np.ndarray:
+        """``X.T @ weights``, one row of which is per row of the block, added ``onto`` a total."""
+        total = np.zeros((self.width, *weights.shape[1:])) if onto is None else onto
+        return _scatter_sum(self.indices, total, self.values, weights, self.row_of)
 
     def dense(self, columns: np.ndarray) -> np.ndarray:
         """``X[:, columns]`` as a new dense matrix."""
@@ -81,35 +78,30 @@ def aggregate_blocks(
     summarize: Callable[[Block], Summary],
     n_bytes: int,
     combine: Callable[[Any, Any], Any] = operator.add,
-    n_partitions: int | None = None,
 ) -> Summary:
     """Summarize labelled rows block by block, in one pass, and combine the values of each key.
 
-    ``n_bytes`` is about the size of one summary. Executors merge summaries until those that remain
-    are few and small enough to collect. Knowing ``n_partitions`` can save them the first merge.
+    ``n_bytes`` is about the size of one summary.
     """
-    width = width_of(rows)
-
-    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _as_batch(_merged(map(summarize, _blocks(batches, width)), combine))
-
-    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _as_batch(_merged(_from_batches(batches), combine))
+    return fold_blocks(rows, lambda own: _merged(map(summarize, own), combine), n_bytes, combine)
 
-    def merged_into(n_tasks: int, summaries: DataFrame) -> DataFrame:
-        return summaries.repartitionById(n_tasks, "origin").mapInArrow(merge_partition, _SCHEMA)
 
+def fold_blocks(
+    rows: DataFrame,
+    fold: Callable[[Iterator[Block]], Summary],
+    n_bytes: int,
+    combine: Callable[[Any, Any], Any] = operator.add,
+) -> Summary:
+    """Like :func:`aggregate_blocks`, for a summary that a task builds up in place."""
+    width = width_of(rows)
     part = "part" if "part" in rows.columns else f"{TRAIN} as part"
-    columns = rows.selectExpr("label", part, "features.indices", "features.values")
-    summaries = columns.mapInArrow(summarize_partition, _SCHEMA)
-    if n_partitions is None:
-        n_partitions = math.ceil(parallelism(rows.sparkSession) / MERGE_FAN_IN)
-        summaries = merged_into(n_partitions, summaries)
-    collectable = max(1, min(MERGE_FAN_IN**2, MAX_COLLECTED_BYTES // max(n_bytes, 1)))
-    while n_partitions > collectable:
-        n_partitions = math.ceil(n_partitions / MERGE_FAN_IN)
-        summaries = merged_into(n_partitions, summaries)
-    return _merged(_from_batches(summaries.toArrow().to_batches()), combine)
+    total = reduce_partitions(
+        rows.selectExpr("label", part, "features.indices", "features.values"),
+        lambda batches: fold(_blocks(batches, width)),
+        n_bytes,
+        lambda *both: _merged(both, combine),
+    )
+    return total or {}
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:
@@ -126,29 +118,24 @@ def _merged(summaries: Iterable[Summary], combine: Callable[[Any, Any], Any]) ->
     return total
 
 
-def _as_batch(summary: Summary) -> pa.RecordBatch:
-    origin = pa.array([TaskContext.get().partitionId()], pa.int32())
-    return pa.record_batch({"origin": origin, "payload": [pickle.dumps(summary)]})
-
-
-def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Summary]:
-    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
-
-
 def _scatter_sum(
-    targets: np.ndarray, size: int, factors: np.ndarray, table: np.ndarray, sources: np.ndarray
+    targets: np.ndarray,
+    result: np.ndarray,
+    factors: np.ndarray,
+    table: np.ndarray,
+    sources: np.ndarray,
 ) -> np.ndarray:
     """``result[targets[k]] += factors[k] * table[sources[k]]`` for every stored value ``k``."""
     if table.ndim == 1:
-        return np.bincount(targets, factors * table[sources], size)
+        result += np.bincount(targets, factors * table[sources], len(result))
+        return result
     by_target = np.argsort(targets, kind="stable")
-    n_terms = np.bincount(targets, minlength=size)
+    n_terms = np.bincount(targets)
     first_term = np.cumsum(n_terms) - n_terms
-    result = np.zeros((size, table.shape[1]))
     # Targets with equally many terms form a rectangular array, which is summed in one call.
     for count in np.unique(n_terms[n_terms > 0]):
         alike = np.flatnonzero(n_terms == count)
         for chunk in np.array_split(alike, math.ceil(len(alike) * count / _TERMS_PER_CHUNK)):
             terms = by_target[first_term[chunk, np.newaxis] + np.arange(count)]
-            result[chunk] = np.einsum("tk,tkc->tc", factors[terms], table[sources[terms]])
+            result[chunk] += np.einsum("tk,tkc->tc", factors[terms], table[sources[terms]])
     return result

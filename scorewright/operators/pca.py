@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.errors import UnusableDataError
+from scorewright.errors import UnusableDataError, report_unconverged
 from scorewright.functions.vectors import width_of
-from scorewright.operators.blocks import Block, aggregate_blocks
+from scorewright.operators.blocks import Block, fold_blocks
 from scorewright.operators.moments import Moments, require_width
 
 # A component with less than this share of the first one's variance is rounding noise.
@@ -83,6 +84,8 @@ def iterated_components(rows: DataFrame, moments: Moments, k: int, seed: int = 0
         shortfall = (explained - previous) * iteration
         if np.all(shortfall <= TOLERATED_SHORTFALL * explained):
             break
+    else:
+        report_unconverged("subspace iteration", f"it used all {MAX_ITERATIONS} iterations")
     return Components(variances, _signed(basis @ rotation), float(np.sum(moments.std**2)))
 
 
@@ -120,12 +123,16 @@ def _covariance_times(rows: DataFrame, moments: Moments, basis: np.ndarray) -> n
     centre = moments.mean @ basis
     shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis))
 
-    def multiply(block: Block) -> dict[str, np.ndarray]:
-        scores = block.times(shared.value) - centre
-        return {"product": block.transposed_times(scores), "drift": scores.sum(axis=0)}
+    def multiply(blocks: Iterator[Block]) -> dict[str, np.ndarray]:
+        product, drift = np.zeros_like(shared.value), np.zeros_like(centre)
+        for block in blocks:
+            scores = block.times(shared.value) - centre
+            block.transposed_times(scores, onto=product)
+            drift += scores.sum(axis=0)
+        return {"product": product, "drift": drift}
 
     try:
-        sums = aggregate_blocks(rows, multiply, basis.nbytes)
+        sums = fold_blocks(rows, multiply, basis.nbytes)
     finally:
         shared.unpersist()
     return (sums["product"] - np.outer(moments.mean, sums["drift"])) / (moments.n_rows - 1)

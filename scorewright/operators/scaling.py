@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +25,12 @@ def with_standardized_vector(vectors: DataFrame) -> DataFrame:
     """Append ``standardized``: the MLlib ``vector`` at mean 0 and deviation 1 over these rows."""
     if vectors.isEmpty():
         return vectors.withColumn("standardized", F.col("vector"))
-    scaler = StandardScaler(withMean=True, inputCol="vector", outputCol="standardized")
-    return scaler.fit(vectors).transform(vectors)
+    return fit_scaler(vectors).transform(vectors)
+
+
+def fit_scaler(vectors: DataFrame) -> StandardScalerModel:
+    """The model behind :func:`with_standardized_vector`, for rows that are known to exist."""
+    return StandardScaler(withMean=True, inputCol="vector", outputCol="standardized").fit(vectors)
 
 
 def with_unit_deviation(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:

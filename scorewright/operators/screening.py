@@ -37,10 +37,10 @@ def without_valid_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("line", F.when(F.col("status") != VALID, F.col("line")))
 
 
-def set_aside(run: Run, written: DataFrame) -> DataFrame:
-    """The valid rows of a written table, whose statuses are cheap to read again."""
-    _record(run, written, _count_by_status(written))
-    return valid_only(written)
+def set_aside(run: Run, rows: DataFrame) -> DataFrame:
+    """The valid rows of a table that is cheap to read again; an aggregate counts the others."""
+    _record(run, rows, _count_by_status(rows))
+    return valid_only(rows)
 
 
 @contextmanager

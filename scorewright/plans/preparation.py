@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.frames import spread
 from scorewright.functions.vectors import quoted
 from scorewright.operators import balancing, splitting
 from scorewright.operators.profiling import profile_features
-from scorewright.operators.screening import valid_for_one_pass
-from scorewright.operators.staging import stage_vectors
-from scorewright.run import Run
+from scorewright.operators.screening import set_aside, valid_for_one_pass
+from scorewright.run import PREVIEW_ROWS, Run
 from scorewright.settings import HOLDOUT_TRAIN_PERCENT, TUNING_TRAIN_PERCENT
 from scorewright.sources import catalog
-from scorewright.sources.feature_tables import names_between, names_except, pack, with_label
-
-PREVIEW_ROWS = 20
+from scorewright.sources.feature_tables import (
+    labelled_rows,
+    names_between,
+    names_except,
+    pack,
+    with_label,
+)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +63,15 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the features that are missing, not finite, negative or constant in any row."""
     table = _satisfaction(spark, data_dir)
-    return profile_features(pack(spread(table), names_except(table, "id", "target")))
+    return profile_features(pack(table, names_except(table, "id", "target")))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pack each usable customer row into a label and an array of all features in table order."""
     run = Run(spark, "feature_vectors", output_dir)
-    vectors = stage_vectors(run, catalog.customers(spark, data_dir))
-    return vectors.select("id", "label", vector_to_array("vector").alias("features"))
+    table = _satisfaction(spark, data_dir)
+    rows = labelled_rows(pack(table, names_except(table, "id", "target"), dense=True))
+    return set_aside(run, rows).select("id", "label", "features")
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def train_test_split(
     """
     run = Run(spark, "train_test_split", output_dir)
     subset = splitting.subset("id", TUNING_TRAIN_PERCENT)
-    table = spread(_satisfaction(spark, data_dir)).withColumn("subset", subset)
+    table = _satisfaction(spark, data_dir).withColumn("subset", subset)
     return run.save("subsets", table, partition_by=["subset"]).select("id", "target", "subset")
 
 

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,6 @@ from scorewright.functions.vectors import names_of
 from scorewright.models import trees
 from scorewright.models.gaussian_bayes import GaussianBayes
 from scorewright.models.linear import NO_PENALTY, TERM_SCHEMA, LinearModel
-from scorewright.models.logistic import fit_logistic
 from scorewright.models.multinomial_bayes import MultinomialBayes, count_totals
 from scorewright.models.shared_fits import Fit, fit_together
 from scorewright.models.tuning import Validation, judge, tune_logistic
@@ -261,22 +258,17 @@ def compare_classifiers(
     """
     run = Run(spark, "compare_classifiers", output_dir)
     vectors = stage_for_training(run, _holdout(spark, data_dir))
-    training = training_rows(vectors)
-
-    growers = {"tree": trees.fit_tree, "forest": trees.fit_forest, "boosted": trees.fit_boosted}
-    with ThreadPoolExecutor(len(growers)) as pool:
-        in_thread = inheritable_thread_target(spark)
-        grown = {name: pool.submit(in_thread(grow), training) for name, grow in growers.items()}
-        logistic = fit_logistic(training, max_iter=settings.LONG_FIT)
-        census = take_census(vectors)
+    grown = trees.grow_all(training_rows(vectors))
+    census = take_census(vectors)
+    (logistic,) = fit_together(vectors, census, [Fit(NO_PENALTY, max_iter=settings.LONG_FIT)])
     bayes = GaussianBayes(census.by_class([TRAIN]), scaling=census.over())
 
     scores = {"logistic": logistic.log_odds(), "bayes": bayes.log_odds()}
     scored = held_out_rows(vectors).withColumns(scores)
     for name, model in grown.items():
-        predicted = trees.with_probability(model.result(), scored)
+        predicted = trees.with_probability(model, scored)
         scored = predicted.select(*scored.columns, F.col("probability").alias(name))
-    names = [*scores, *growers]
+    names = [*scores, *grown]
     aucs = areas_of(run.save("scores", scored.select("label", *names)), list(map(F.col, names)))
     return small_table(
         spark,

@@ -7,14 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.frames import small_table
-from scorewright.functions.vectors import names_of, width_of
+from scorewright.functions.vectors import names_of
 from scorewright.models import trees
 from scorewright.models.gaussian_bayes import PARAMETER_SCHEMA, GaussianBayes
 from scorewright.models.linear import NO_PENALTY, TERM_SCHEMA, Penalty
 from scorewright.models.logistic import UNTIL_CONVERGED, fit_logistic
 from scorewright.models.multinomial_bayes import MultinomialBayes, count_totals
-from scorewright.models.shared_fits import Fit, fit_softmax, fit_together
+from scorewright.models.shared_fits import Fit, fit_together
+from scorewright.models.sparse_newton import fit_softmax, fit_sparse
 from scorewright.operators.balancing import balancing_weights
+from scorewright.operators.compaction import features_in_use
 from scorewright.operators.moments import take_census
 from scorewright.operators.screening import valid_cached, valid_for_one_pass
 from scorewright.operators.staging import stage_for_training
@@ -87,19 +89,20 @@ def sparse_elastic_net(
 ) -> DataFrame:
     """Fit a strongly penalized elastic-net model to the sparse lines, in the features' units."""
     run = Run(spark, "sparse_elastic_net", output_dir)
-    with valid_cached(run, catalog.usage_lines(spark, data_dir)) as lines:
+    with features_in_use(run, catalog.usage_lines(spark, data_dir)) as (lines, in_use):
         census = take_census(lines)
-        (model,) = fit_together(lines, census, [Fit(SPARSE_ELASTIC_NET, max_iter=SHORT_FIT)])
+        model = fit_sparse(lines, census, SPARSE_ELASTIC_NET, SHORT_FIT)
         loss = model.mean_log_loss(lines)
     moments = census.over()
     objective = loss + SPARSE_ELASTIC_NET.of(model.coefficients * moments.std)
     fitted = (model.intercept, model.coefficients, model.n_nonzero, objective)
-    return small_table(
+    result = small_table(
         spark,
-        [(moments.n_rows, width_of(lines), *fitted)],
+        [(moments.n_rows, in_use.width, *fitted)],
         "n_rows bigint, width int, intercept double, coefficients array<double>, n_nonzero int, "
         "objective double",
     )
+    return in_use.widened(result, "coefficients")
 
 
 def logistic_multinomial(
@@ -107,13 +110,13 @@ def logistic_multinomial(
 ) -> DataFrame:
     """Fit softmax regression to the sparse lines: an intercept and coefficients for each class."""
     run = Run(spark, "logistic_multinomial", output_dir)
-    with valid_cached(run, catalog.usage_lines(spark, data_dir)) as lines:
+    with features_in_use(run, catalog.usage_lines(spark, data_dir)) as (lines, in_use):
         census = take_census(lines)
         scores = fit_softmax(lines, census, SPARSE_ELASTIC_NET, SHORT_FIT)
         loss = (scores[1] - scores[0]).mean_log_loss(lines)
     std = census.over().std
     objective = loss + sum(SPARSE_ELASTIC_NET.of(score.coefficients * std) for score in scores)
-    return small_table(
+    result = small_table(
         spark,
         [
             (label, n_rows, score.intercept, score.coefficients, objective)
@@ -121,6 +124,7 @@ def logistic_multinomial(
         ],
         "label int, n_rows bigint, intercept double, coefficients array<double>, objective double",
     )
+    return in_use.widened(result, "coefficients")
 
 
 def decision_tree_nodes(
@@ -218,5 +222,5 @@ def _grow(
     run: Run, data_dir: str, fit: Callable[[DataFrame], trees.TreeModel]
 ) -> tuple[trees.TreeModel, list[trees.Node]]:
     vectors = _customer_vectors(run, data_dir)
-    model = fit(vectors)
+    model = fit(trees.in_fixed_order(vectors))
     return model, trees.save_and_list_nodes(run, model, names_of(vectors))

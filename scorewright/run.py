@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewright import filesystem
 
+PREVIEW_ROWS = 20
+
 
 class Run:
     """Where one execution of a job writes its tables and reports what it found.
@@ -40,7 +42,7 @@ class Run:
         """Write a table and return it as read back, so later steps do not recompute it."""
         return filesystem.write_table(table, self.path(name), partition_by)
 
-    def preview(self, title: str, table: DataFrame, n_rows: int = 20) -> None:
+    def preview(self, title: str, table: DataFrame, n_rows: int = PREVIEW_ROWS) -> None:
         """Log the first rows of a table, untruncated."""
         lines = [table.columns, *table.take(n_rows)]
         self.log.info("%s:\n%s", title, "\n".join(" | ".join(map(str, line)) for line in lines))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import filesystem
-from scorewright.frames import leaves_cores_idle, spread
 from scorewright.functions.numeric import predicted_class
 from scorewright.sources.csv_lines import CsvLayout, parse_csv_lines
 from scorewright.sources.feature_tables import labelled_rows, names_except, pack
@@ -25,6 +24,18 @@ from scorewright.sources.sparse_lines import parse_sparse_lines
 CUSTOMER_CSV = CsvLayout(n_features=320)
 SNAPSHOT_COLUMNS = ("snapshot_id", "id", "taken_at", "received_at")
 
+_FEATURES = ", ".join(f"f{n:03d} {'int' if n < 204 else 'double'}" for n in range(1, 321))
+_LINES = "line_id bigint, file_name string, line_no bigint, line string"
+DECLARED_SCHEMAS = {
+    "satisfaction": f"id bigint, {_FEATURES}, target int",
+    "satisfaction_csv": _LINES,
+    "sparse_lines": _LINES,
+    "customer_feed": "snapshot_id bigint, id bigint, taken_at timestamp_ntz, "
+    f"received_at timestamp_ntz, {_FEATURES}",
+    "score_log": "score_id bigint, run_id bigint, id bigint, scored_at timestamp_ntz, "
+    "raw_score double, probability double, label int",
+}
+
 # A stream works off a large backlog in batches of this many files, committing after each.
 FILES_PER_BATCH = 10_000
 
@@ -35,35 +46,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """One table as a stream of the files that arrive in it; a few small ones use all cores."""
-    table = read_table(spark, data_dir, name)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    """One table as a stream of the files that arrive in it. Until one has, it is as declared."""
+    entries = filesystem.children(spark, filesystem.join(data_dir, f"{name}.parquet"))
+    has_files = any(not entry.startswith(("_", ".")) for entry in entries)
+    schema = read_table(spark, data_dir, name).schema if has_files else DECLARED_SCHEMAS[name]
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern also matches a table that is a single file.
-    stream = reader.parquet(filesystem.join(data_dir, f"{{{name}}}.parquet"))
-    if leaves_cores_idle(table):
-        return stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
-
-
-def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw lines, ready to be parsed on all cores."""
-    return spread(read_table(spark, data_dir, name), "line_id")
+    return reader.parquet(filesystem.join(data_dir, f"{{{name}}}.parquet"))
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``satisfaction`` as ``id``, ``target``, ``features``, ``label`` and ``status``."""
     table = read_table(spark, data_dir, "satisfaction")
-    return labelled_rows(pack(spread(table), names_except(table, "id", "target")))
+    return labelled_rows(pack(table, names_except(table, "id", "target")))
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``satisfaction_csv``, parsed."""
-    return parse_csv_lines(read_lines(spark, data_dir, "satisfaction_csv"), CUSTOMER_CSV)
+    return parse_csv_lines(read_table(spark, data_dir, "satisfaction_csv"), CUSTOMER_CSV)
 
 
 def usage_lines(spark: SparkSession, data_dir: str, counts_only: bool = False) -> DataFrame:
     """``sparse_lines``, parsed."""
-    return parse_sparse_lines(read_lines(spark, data_dir, "sparse_lines"), counts_only)
+    return parse_sparse_lines(read_table(spark, data_dir, "sparse_lines"), counts_only)
 
 
 def snapshot_features(feed: DataFrame) -> list[str]:

@@ -6,10 +6,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.errors import UnusableDataError
 from scorewright.frames import evaluated_once
 from scorewright.functions.csv_fields import BIGINT, EMPTY, INT, SQL_TYPES, TEXT, csv_fields
 from scorewright.functions.text import WHITE_SPACE
@@ -22,11 +21,12 @@ SKIPPED = ("blank", "header")
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The shape that every line should have."""
+    """The shape that every line should have. Without ``feature_names``, a header line has them."""
 
     n_features: int
     key_name: str = "ID"
     target_name: str = "TARGET"
+    feature_names: tuple[str, ...] = ()
 
     @property
     def n_fields(self) -> int:
@@ -50,15 +50,6 @@ class CsvColumn(NamedTuple):
     n_text: int
 
 
-def layout_from_header(lines: DataFrame) -> CsvLayout:
-    """The layout that the very first line announces."""
-    (header,) = lines.where(F.col("line_no") == 1).agg(F.min_by("line", "line_id")).first()
-    names = [name.strip(WHITE_SPACE) for name in (header or "").split(",")]
-    if len(names) < 3:
-        raise UnusableDataError("the first line must name a key, some features and a target")
-    return CsvLayout(len(names) - 2, key_name=names[0], target_name=names[-1])
-
-
 def parse_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Append ``id``, ``label``, ``features``, ``kinds`` and ``status`` to a table of lines.
 
@@ -128,6 +119,9 @@ def infer_columns(parsed: DataFrame, layout: CsvLayout) -> list[CsvColumn]:
 def loadable_columns(parsed: DataFrame, layout: CsvLayout) -> dict[str, str]:
     """Names from the header and the narrowest numeric types that hold every valid line."""
     inferred = infer_columns(parsed.where(F.col("status").isin(VALID, "header")), layout)
+    if layout.feature_names:
+        given = (layout.key_name, *layout.feature_names, layout.target_name)
+        inferred = [column._replace(name=name) for column, name in zip(inferred, given)]
     names, types = [], []
     for column, (declared_name, declared_type) in zip(inferred, layout.declared_columns.items()):
         names.append(column.name or declared_name)
@@ -135,15 +129,15 @@ def loadable_columns(parsed: DataFrame, layout: CsvLayout) -> dict[str, str]:
     return dict(zip(_made_distinct(names), types))
 
 
-def typed_rows(parsed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The valid lines as ``line_id`` and one typed column per field."""
+def typed_rows(parsed: DataFrame, columns: Mapping[str, str], *kept: Column) -> DataFrame:
+    """The valid lines as ``line_id``, one typed column per field, and any ``kept`` columns."""
     *others, (target, target_type) = columns.items()
     schema = ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in others)
     padded = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
     fields = F.from_csv(F.substring_index("line", ",", len(others)), schema, padded)
     # The target comes from the parsed label, because a declared integer may be spelled 1.0.
     return parsed.where(F.col("status") == VALID).select(
-        "line_id", F.inline(F.array(fields)), F.col("label").cast(target_type).alias(target)
+        "line_id", F.inline(F.array(fields)), F.col("label").cast(target_type).alias(target), *kept
     )
 
 

@@ -7,9 +7,11 @@ from pyspark.ml import PipelineModel
 from pytest import approx
 
 from scorewright import UnusableDataError
-from scorewright.models import newton
+from scorewright.jobs.sparse_logistic import sparse_logistic_job
+from scorewright.models import newton, tuning
 from scorewright.models.linear import Penalty
-from scorewright.plans import scoring, selection, training
+from scorewright.operators import pca
+from scorewright.plans import features, scoring, selection, training
 from tests import brute_force, made_up
 
 
@@ -53,7 +55,13 @@ def test_other_penalties_give_their_minimizers(spark, odd_dir, query, penalty):
 def test_best_model_is_the_winner_refitted_on_all_training_rows(spark, odd_dir):
     train, _ = brute_force.customers(odd_dir).split(70)
     terms = selection.best_model(spark, odd_dir)
-    winner = terms.select("reg_param", "elastic_net").first()
+    cv_aucs = {
+        grid: np.mean([brute_force.minimize(fit, *grid).auc(rest) for fit, rest in train.folds()])
+        for grid in [(0.05, 0.5), (0.01, 0.5), (0.05, 1.0), (0.01, 1.0)]
+    }
+    winner = max(cv_aucs, key=lambda grid: round(cv_aucs[grid], 9))
+    chosen = terms.select("reg_param", "elastic_net", "cv_auc").first()
+    assert chosen == (*winner, approx(cv_aucs[winner]))
     assert_terms_are(terms, train, brute_force.minimize(train, *winner))
 
 
@@ -173,8 +181,7 @@ def test_newton_search_backs_off_where_full_steps_diverge():
     assert search_to_the_end(loss, np.zeros(2), Penalty(0.0, 0.0)) == approx([5, 5])
 
 
-def test_newton_search_reaches_all_terms_when_only_some_may_move_at_once(monkeypatch):
-    monkeypatch.setattr(newton, "MAX_FREE_TERMS", 2)
+def test_newton_search_shrinks_every_term_but_the_intercept():
     target = np.linspace(-4, 4, 9)
 
     def loss(point):
@@ -182,3 +189,55 @@ def test_newton_search_reaches_all_terms_when_only_some_may_move_at_once(monkeyp
 
     shrunk = [-4, -1.5, -0.5, 0, 0, 0, 0.5, 1.5, 2.5]
     assert search_to_the_end(loss, np.zeros(9), Penalty(1.5, 1.0)) == approx(shrunk)
+
+
+def test_thousands_of_identical_features_share_their_weight(spark, tmp_path):
+    everything = "1 " + " ".join(f"{index}:1" for index in range(1, 12_001))
+    lines = made_up.line_table(["0", everything] * 10)
+    data_dir = made_up.write_folder(tmp_path, {"sparse_lines": lines})
+    (fit,) = training.sparse_elastic_net(spark, data_dir).collect()
+    assert (fit.n_nonzero, fit.objective) == (12_000, approx(0.558164, abs=1e-6))
+    assert min(fit.coefficients) == approx(max(fit.coefficients))
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (sparse_logistic_job, "coefficients"),
+        (training.sparse_elastic_net, "coefficients"),
+        (training.logistic_multinomial, "coefficients"),
+        (features.sparse_pca_approx, "loadings"),
+    ],
+)
+def test_a_very_large_index_widens_only_the_result(spark, tmp_path, monkeypatch, query, column):
+    monkeypatch.setattr(features, "N_SPARSE_COMPONENTS", 1)
+    lines = made_up.line_table(["0 2:1", "1 2:1 5000000:1"] * 30)
+    result = query(spark, made_up.write_folder(tmp_path, {"sparse_lines": lines}))
+    shapes = (f"size({column})", f"size(array_remove({column}, 0d))", f"{column}[4999999] != 0")
+    assert set(result.selectExpr(*shapes).collect()) == {(5_000_000, 1, True)}
+
+
+def test_iterations_that_stop_short_say_so(spark, odd_dir, monkeypatch, caplog, tmp_path):
+    lines = made_up.line_table(["0 2:1", "1 2:1 5:1"] * 30)
+    data_dir = made_up.write_folder(tmp_path, {"sparse_lines": lines})
+    training.sparse_elastic_net(spark, data_dir)
+    assert "not converged" not in caplog.text
+
+    monkeypatch.setattr(training, "SHORT_FIT", 1)
+    monkeypatch.setattr(pca, "MAX_ITERATIONS", 1)
+    training.sparse_elastic_net(spark, data_dir)
+    features.sparse_pca_approx(spark, odd_dir)
+    assert "a sparse logistic fit has not converged" in caplog.text
+    assert "subspace iteration has not converged" in caplog.text
+
+
+def test_tuning_refits_only_the_winner(spark, odd_dir, monkeypatch):
+    fitted, fit_together = [], tuning.fit_together
+
+    def counting(rows, census, fits):
+        fitted.extend(fits)
+        return fit_together(rows, census, fits)
+
+    monkeypatch.setattr(tuning, "fit_together", counting)
+    winner = selection.train_validation_tune(spark, odd_dir).where("is_best").first()
+    assert len(fitted) == 5 and fitted[-1].penalty == (winner.reg_param, winner.elastic_net)

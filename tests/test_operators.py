@@ -1,16 +1,19 @@
 """Building blocks, including the paths that only large inputs would otherwise take."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pytest import approx
 
 from scorewright import UnusableDataError
-from scorewright.functions.vectors import centred_dot
+from scorewright.functions.vectors import centred_dot, densified
 from scorewright.jobs.sparse_logistic import sparse_logistic_job
 from scorewright.models.multinomial_bayes import count_totals
-from scorewright.operators import blocks, lookup, moments, quantiles
+from scorewright.operators import blocks, lookup, moments, quantiles, reduction
 from scorewright.operators.balancing import balancing_weights, require_non_negative
 from scorewright.operators.screening import valid_only
 from scorewright.operators.splitting import FOLDS, with_folds
@@ -63,12 +66,40 @@ def test_summaries_too_large_to_collect_are_merged_in_a_tree(spark, odd_dir, mon
         rows,
         lambda block: {"positives": block.transposed_times(block.labels), "rows": block.n_rows},
         n_bytes=2**30,
-        n_partitions=20,
     )
     _, _, x, y = brute_force.customers(odd_dir)
     assert sums == {"positives": approx(y @ x), "rows": len(y)}
 
 
+def test_no_merge_receives_more_than_its_share_of_summaries(spark):
+    def merge(left, right):
+        task = TaskContext.get()
+        merger = task and (task.stageId(), task.partitionId())
+        return left[0] + right[0], [*left[1], *right[1], merger]
+
+    rows = spark.range(1000, numPartitions=70)
+    n_rows, mergers = reduction.reduce_partitions(
+        rows, lambda batches: (sum(map(len, batches)), []), 8, merge
+    )
+    assert n_rows == 1000 and len(mergers) == 69
+    assert max(Counter(mergers).values()) + 1 == reduction.MERGE_FAN_IN
+
+
+def test_only_hot_keys_are_salted_and_in_proportion(spark):
+    rows = spark.range(1600).selectExpr("id", "if(id < 800, 0, if(id < 1200, 1, id)) as key")
+    table = spark.range(1400).selectExpr("id as key", "-id as salt")
+    assert dict(lookup.hot_keys(rows, ["key"]).collect()) == {0: 8, 1: 4}
+    for how in ("inner", "left", "left_anti"):
+        joined = lookup.salted_join(rows, table, ["key"], F.col("id"), how)
+        assert Counter(joined.collect()) == Counter(rows.join(table, "key", how).collect())
+
+
+def test_sparse_features_become_dense_again(spark):
+    rows = [(0.0, 0.0, 0.0), (1.0, 0.0, 2.0), (0.0, 3.0, 0.0)]
+    packed = pack(spark.createDataFrame(rows, ["a", "b", "c"]), ["a", "b", "c"])
+    assert [tuple(dense) for (dense,) in packed.select(densified(3)).collect()] == rows
+
+
 def test_sparse_scores_stay_precise_far_from_the_origin(spark):
     table = spark.createDataFrame([(1e15 + 1, 0.0), (0.0, 3.0)], "far double, near double")
     score = centred_dot(centres=np.array([1e15, 1.0]), weights=np.array([0.3, 0.01]))

@@ -11,7 +11,6 @@ import pytest
 
 from scorewright import Run, filesystem, launch
 from scorewright.__main__ import commands, main
-from scorewright.frames import spread
 from scorewright.models import stored
 from scorewright.plans import (
     evaluation,
@@ -57,7 +56,8 @@ def test_job_runs_on_its_own_from_raw_files_of_another_width(command_line, tmp_p
     # Made-up rows, and one corrupted line at the end.
     rows = (f"{key},{key % 7},{key % 2 * 3 + key % 3},{key % 2}" for key in range(90))
     (tmp_path / "train.csv").write_text("\n".join(["key,noise,signal,answer", *rows, "1,NA,2,0"]))
-    command_line("--files", tmp_path / "train.csv", "--output", tmp_path / "output")
+    roles = ("--id-column", "key", "--target-column", "answer")
+    command_line("--files", tmp_path / "train.csv", "--output", tmp_path / "output", *roles)
     runpy.run_path(commands()["tuned_logistic_job"].__code__.co_filename, run_name="__main__")
 
     (result,) = pq.read_table(tmp_path / "output" / "result").to_pylist()
@@ -67,6 +67,24 @@ def test_job_runs_on_its_own_from_raw_files_of_another_width(command_line, tmp_p
     assert dict(zip(set_aside.line_no, set_aside.status)) == {1: "header", 92: "bad_feature"}
 
 
+def test_jobs_find_columns_by_name_in_reordered_and_quoted_files(command_line, tmp_path):
+    # Made-up customers: the amount decides the target, and the 0/1 flag in last place is noise.
+    layouts = {
+        "a.csv": ("ID,TARGET,amount,has_card", "{key},{target},{amount},{flag}"),
+        "b.csv": ('"has_card","amount","TARGET","ID"\r', '"{flag}",{amount},"{target}","{key}"\r'),
+    }
+    for number, (name, (header, line)) in enumerate(layouts.items()):
+        keys = range(100 * number, 100 * number + 60)
+        rows = (line.format(key=k, target=k % 2, amount=k % 2 * 9, flag=k // 7 % 2) for k in keys)
+        (tmp_path / name).write_text("\n".join([header, *rows]))
+    command_line("--files", f"{tmp_path}/*.csv", "--output", tmp_path / "output", "--k", 1)
+    runpy.run_path(commands()["pca_logistic_job"].__code__.co_filename, run_name="__main__")
+
+    (result,) = pq.read_table(tmp_path / "output" / "result").to_pylist()
+    assert result["n_train"] + result["n_test"] == 120 and result["auc"] == 1
+    assert len(result["coefficients"]) == 1
+
+
 def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
     Run(spark, "first", str(tmp_path)).save("result", spark.range(3))
     with pytest.raises(FileExistsError):
@@ -81,13 +99,6 @@ def test_working_tables_go_to_the_shared_folder_and_never_to_local_disk_on_a_clu
         filesystem.new_scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
 
 
-def test_only_scans_that_leave_cores_idle_are_shuffled(spark, tmp_path):
-    for n_files in (1, 4):
-        spark.range(100, numPartitions=n_files).write.parquet(f"{tmp_path}/{n_files}")
-    narrow, wide = (spark.read.parquet(f"{tmp_path}/{n_files}") for n_files in (1, 4))
-    assert spread(narrow).rdd.getNumPartitions() == 4 and spread(wide) is wide
-
-
 def test_scoring_reports_what_it_skips_and_takes_models_in_groups(
     spark, odd_dir, monkeypatch, caplog
 ):

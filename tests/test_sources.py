@@ -10,13 +10,8 @@ from scorewright import UnusableDataError
 from scorewright.functions.vectors import names_of, width_of
 from scorewright.plans import ingest, ingest_sql
 from scorewright.sources import catalog, files
-from scorewright.sources.csv_lines import (
-    CsvLayout,
-    layout_from_header,
-    loadable_columns,
-    parse_csv_lines,
-    typed_rows,
-)
+from scorewright.sources.csv_files import align_files
+from scorewright.sources.csv_lines import CsvLayout, loadable_columns, parse_csv_lines, typed_rows
 from scorewright.sources.feature_tables import names_between, names_except, pack
 from scorewright.sources.sparse_lines import parse_sparse_lines
 from tests import made_up
@@ -87,8 +82,7 @@ def test_typed_rows_follow_the_header_and_keep_large_integers_exact(spark):
             "3,words,1,0.5,1,0",
         ],
     )
-    layout = layout_from_header(lines)
-    assert layout == CsvLayout(4, "key", "answer")
+    layout = CsvLayout(4, "key", "answer")
     parsed = parse_csv_lines(lines, layout)
     table = typed_rows(parsed, loadable_columns(parsed, layout)).sort("line_id").drop("line_id")
 
@@ -151,3 +145,27 @@ def test_clean_files_are_read_with_inferred_types_and_width(spark, tmp_path):
     (tmp_path / "usage.txt").write_text("1 2:0.5 7:3\n0\n")
     rows = files.read_libsvm(spark, str(tmp_path / "usage.txt"))
     assert width_of(rows) == 7 and rows.collect() == [(1, ([1, 6], [0.5, 3])), (0, ([], []))]
+
+
+def test_each_file_is_read_by_its_own_header(spark, run):
+    headers = ['"a,""b""",TARGET,ID,c', 'c,ID,"a,""b""",TARGET', '\ufeffID,c,"a,""b""","TARGET"\r']
+    records = ["5,1,7,6", '"6", 8,"5",0', '9,6,"1,5",1', '5,1,7,"6', "6,8"]
+    lines, layout = align_files(run, lines_of(spark, headers + records))
+    parsed = parse_csv_lines(lines, layout).sort("line_id")
+
+    assert parsed.select("status", "target_position").collect() == [
+        *[("header", 2), ("header", 4), ("header", 4), ("valid", 2), ("valid", 4)],
+        *[("bad_feature", 4), ("field_count", 2), ("field_count", 4)],
+    ]
+    table = typed_rows(parsed, loadable_columns(parsed, layout)).drop("line_id")
+    assert table.columns == ["ID", 'a,"b"', "c", "TARGET"]
+    assert table.collect() == [(7, 5, 6, 1), (8, 5, 6, 0)]
+
+
+@pytest.mark.parametrize(
+    ("header", "reason"),
+    [("ID,a,target", "must name"), ("ID,a,a,TARGET", "repeats"), ("ID,b,TARGET", "differ in")],
+)
+def test_a_file_with_an_unfit_header_is_refused(spark, run, header, reason):
+    with pytest.raises(UnusableDataError, match=f"A.txt.*{reason}"):
+        align_files(run, lines_of(spark, ["ID,a,TARGET", header]))

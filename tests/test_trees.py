@@ -73,3 +73,10 @@ def test_each_boosted_tree_fits_the_gradient_left_by_the_earlier_ones(spark, dat
                 total[here] += node.tree_weight * node.leaf_value
             else:
                 assert node.leaf_value is None
+
+
+def test_a_forest_is_the_same_from_one_file_and_from_many(spark, medium_dir, tmp_path):
+    table = spark.read.parquet(f"{medium_dir}/satisfaction.parquet")
+    table.repartition(7).write.parquet(f"{tmp_path}/satisfaction.parquet")
+    one, many = (training.random_forest_nodes(spark, own) for own in (medium_dir, str(tmp_path)))
+    assert one.collect() == many.collect()
