@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorewright.errors import UnusableDataError
+from scorewright.frames import small_table
 from scorewright.functions.numeric import (
     all_finite,
     array_sum,
@@ -24,6 +25,8 @@ from scorewright.functions.numeric import (
 )
 from scorewright.functions.vectors import centred_dot
 from scorewright.operators.moments import reciprocal
+from scorewright.operators.ranking import areas_of
+from scorewright.run import Run
 from scorewright.sources.feature_tables import has_finite_features
 
 TREE_FAMILIES = ("tree", "forest", "boosted")
@@ -79,6 +82,14 @@ def check_tree_models(models: DataFrame, width: int) -> DataFrame:
     return models.withColumn("defect", defect)
 
 
+def sound_models(run: Run, checked: DataFrame) -> DataFrame:
+    """The checked models that can be applied. The others are reported."""
+    skipped = checked.where(F.isnotnull("defect")).select("model_id", "defect")
+    for model in skipped.toLocalIterator():
+        run.log.warning("skipped model %d: %s", model.model_id, model.defect)
+    return checked.where(F.isnull("defect")).drop("defect")
+
+
 def linear_scorer(model: Row) -> Scorer:
     """Score sparse features by a sound logistic model; a feature with spread 0 has no effect."""
     slopes = np.array(model.weights) * reciprocal(np.array(model.spreads))
@@ -129,14 +140,14 @@ def newest_linear_scorer(models: DataFrame, width: int) -> Scorer:
 
 
 def score_in_passes(
-    rows: DataFrame, keys: Sequence[str], checked: DataFrame, make_scorer: Callable[[Row], Scorer]
+    rows: DataFrame, keys: Sequence[str], sound: DataFrame, make_scorer: Callable[[Row], Scorer]
 ) -> Iterator[DataFrame]:
     """Score each distinct row by every sound model, a bounded group of models at a time.
 
     Rows with equal ``keys`` must be copies. They are dropped after scoring, so the shuffle carries
     scores instead of features. A row with a feature that is not finite gets null scores.
     """
-    for models in batched(checked.where(F.isnull("defect")).toLocalIterator(), MODELS_PER_PASS):
+    for models in batched(sound.toLocalIterator(), MODELS_PER_PASS):
         scorers = [make_scorer(model) for model in models]
         raw_scores = F.when(has_finite_features(rows), F.array(*(s.raw_score for s in scorers)))
         distinct = rows.select(*keys, raw_scores.alias("raw_scores")).distinct()
@@ -150,3 +161,15 @@ def score_in_passes(
         ]
         scored = distinct.select(*keys, F.inline(F.array(*results)))
         yield scored.withColumn("prediction", predicted_class(F.col("probability")))
+
+
+def with_areas(
+    sound: DataFrame, rows: DataFrame, make_scorer: Callable[[Row], Scorer]
+) -> DataFrame:
+    """Append each model's ``auc`` on labelled rows, scoring a bounded group of models at a time."""
+    areas = []
+    for models in batched(sound.toLocalIterator(), MODELS_PER_PASS):
+        found = areas_of(rows, [make_scorer(model).raw_score for model in models])
+        areas += [(model.model_id, area) for model, area in zip(models, found)]
+    listed = small_table(rows.sparkSession, areas, "model_id bigint, auc double")
+    return sound.join(listed, "model_id")

@@ -16,19 +16,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.frames import parallelism
+from scorewright.functions.numeric import DECISION_THRESHOLD
 
 MIN_BANDS = 128
 BANDS_PER_TASK = 4
 CUT_SAMPLE_SHARE = 0.02
 
 
-def area_under_roc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def area_under_roc(scored: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
     """``n_positive``, ``n_negative`` and ``auc`` per group.
 
     The area is the share of (positive, negative) pairs that are ranked correctly, a tie counting
-    one half. It is null if a class is missing.
+    one half. It is null if a class is missing. A row counts as many times as its ``weight``.
     """
-    counts = _with_tied_wins(_counts_by_score(scored, by))
+    counts = _with_tied_wins(_with_cells(_counts_by_score(scored, by, weight), by))
     bands = _join_ranges(counts, ["cell", *by, "band"], "score")
     return _areas(_join_ranges(bands, by, "band"), by)
 
@@ -67,20 +68,86 @@ def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         point(number, F.col("score"), F.col("fpr"), F.col("tpr")),
         F.when(number == F.col("all_scores"), end),
     )
-    return _descending_totals(scored, by).select(*by, F.inline(points)).where("fpr is not null")
+    return descending_totals(scored, by).select(*by, F.inline(points)).where("fpr is not null")
 
 
-def _counts_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Adding 0.0 turns -0.0 into 0.0, which keeps the two in one band.
-    scored = scored.select(*by, "label", (F.col("score") + 0.0).alias("score"))
+def best_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per two-class group: the score from which predicting 1 has the best F1, and its confusion.
+
+    Ties go to the highest score. Also gives the F1 at the usual threshold and average precision.
+    """
+    candidates = descending_totals(scored, by).selectExpr(
+        "*",
+        "positives_so_far as tp",
+        "negatives_so_far as fp",
+        "all_positives - positives_so_far as fn",
+        "all_negatives - negatives_so_far as tn",
+        f"int(score > {DECISION_THRESHOLD}) as by_default",
+    )
+    flagged = "sum(by_default * (positives + negatives))"
+    chosen = candidates.groupBy(*by).agg(
+        F.expr("max(struct(2 * tp / (2 * tp + fp + fn) as f1, score, tn, fp, fn, tp)) as best"),
+        F.expr(f"2 * sum(by_default * positives) / ({flagged} + sum(positives)) as default_f1"),
+        F.expr("sum(tp / (tp + fp) * positives / all_positives) as average_precision"),
+    )
+    best = (f"best.{name}" for name in ("score as threshold", "tn", "fp", "fn", "tp", "f1"))
+    return chosen.selectExpr(*by, *best, "default_f1", "average_precision")
+
+
+def descending_totals(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each distinct score of a two-class group, with its running totals, ``fpr`` and ``tpr``."""
+    counts = _counts_by_score(scored, by).withColumn("scores", F.lit(1))
+    totals = with_running_totals(counts, by, ("positives", "negatives", "scores"))
+    rates = {
+        "fpr": F.col("negatives_so_far") / F.col("all_negatives"),
+        "tpr": F.col("positives_so_far") / F.col("all_positives"),
+    }
+    return totals.where("all_positives > 0 and all_negatives > 0").withColumns(rates)
+
+
+def with_bands(scored: DataFrame) -> DataFrame:
+    """Append ``band``, which rises with the score and holds about equally many rows."""
     n_bands = max(MIN_BANDS, BANDS_PER_TASK * parallelism(scored.sparkSession))
     levels = [band / n_bands for band in range(1, n_bands)]
     cuts = scored.sample(CUT_SAMPLE_SHARE, seed=0).approxQuantile("score", levels, 0.5 / n_bands)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     banded = Bucketizer(splits=splits, inputCol="score", outputCol="band").transform(scored)
-    counts = banded.groupBy(*by, F.expr("coalesce(int(band), 0) as band"), "score").agg(
-        F.expr("count_if(label = 1) as positives"), F.expr("count_if(label = 0) as negatives")
+    return banded.withColumn("band", F.expr("coalesce(int(band), 0)"))
+
+
+def with_running_totals(counts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """For banded rows of distinct scores: each measure ``_so_far`` from the top, and ``all_``."""
+    cell = ["cell", *by, "band"]
+    counts = _with_cells(counts, by)
+    group = Window.partitionBy(*by)
+    higher_bands = group.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = counts.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in measures))
+    offsets = bands.select(
+        *cell,
+        *(F.sum(name).over(higher_bands).alias(f"{name}_above") for name in measures),
+        *(F.sum(name).over(group).alias(f"all_{name}") for name in measures),
+    )
+
+    band = Window.partitionBy(*cell).orderBy(F.desc("score"))
+    in_band = band.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = {
+        f"{name}_so_far": F.zeroifnull(f"{name}_above") + F.sum(name).over(in_band)
+        for name in measures
+    }
+    # The join shuffles by the same keys as the window, so the counts move only once for both.
+    return counts.join(offsets.hint("shuffle_hash"), cell).withColumns(so_far)
+
+
+def _counts_by_score(scored: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
+    # Adding 0.0 turns -0.0 into 0.0, which keeps the two in one band.
+    banded = with_bands(scored.withColumn("score", F.col("score") + 0.0))
+    return banded.groupBy(*by, "band", "score").agg(
+        F.expr(f"sum(if(label = 1, {weight}, 0)) as positives"),
+        F.expr(f"sum(if(label = 0, {weight}, 0)) as negatives"),
     )
+
+
+def _with_cells(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     # A sort compares its leading key fastest, so a hash of group and band leads the windows.
     return counts.withColumn("cell", F.xxhash64(*by, "band"))
 
@@ -109,32 +176,3 @@ def _areas(totals: DataFrame, by: Sequence[str]) -> DataFrame:
         F.col("negatives").alias("n_negative"),
         F.try_divide(F.least("wins", n_pairs), n_pairs).alias("auc"),
     )
-
-
-def _descending_totals(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per distinct score: the positives, negatives and scores at or above it, and in its group."""
-    measures = ("positives", "negatives", "scores")
-    cell = ["cell", *by, "band"]
-    counts = _counts_by_score(scored, by).withColumn("scores", F.lit(1))
-
-    group = Window.partitionBy(*by)
-    higher_bands = group.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
-    bands = counts.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in measures))
-    offsets = bands.select(
-        *cell,
-        *(F.sum(name).over(higher_bands).alias(f"{name}_above") for name in measures),
-        *(F.sum(name).over(group).alias(f"all_{name}") for name in measures),
-    ).where("all_positives > 0 and all_negatives > 0")
-
-    band = Window.partitionBy(*cell).orderBy(F.desc("score"))
-    in_band = band.rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {
-        f"{name}_so_far": F.zeroifnull(f"{name}_above") + F.sum(name).over(in_band)
-        for name in measures
-    }
-    rates = {
-        "fpr": F.col("negatives_so_far") / F.col("all_negatives"),
-        "tpr": F.col("positives_so_far") / F.col("all_positives"),
-    }
-    # The join shuffles by the same keys as the window, so the counts move only once for both.
-    return counts.join(offsets.hint("shuffle_hash"), cell).withColumns(so_far).withColumns(rates)

@@ -99,12 +99,9 @@ def multinomial_bayes_holdout(
 def _score_feed(
     run: Run, feed: DataFrame, checked: DataFrame, make_scorer: Callable[[Row], stored.Scorer]
 ) -> DataFrame:
-    skipped = checked.where(F.isnotnull("defect")).select("model_id", "defect")
-    for model in skipped.toLocalIterator():
-        run.log.warning("skipped model %d: %s", model.model_id, model.defect)
-
+    sound = stored.sound_models(run, checked)
     scores = small_table(run.spark, [], SCORE_SCHEMA)
-    for more in stored.score_in_passes(feed, ["snapshot_id", "id"], checked, make_scorer):
+    for more in stored.score_in_passes(feed, ["snapshot_id", "id"], sound, make_scorer):
         scores = scores.unionByName(more)
     scores = run.save("scores", scores)
 

@@ -11,6 +11,7 @@ import pytest
 
 from scorewright import Run, filesystem, launch
 from scorewright.__main__ import commands, main
+from scorewright.jobs import csv_merge
 from scorewright.models import stored
 from scorewright.plans import (
     evaluation,
@@ -85,6 +86,19 @@ def test_jobs_find_columns_by_name_in_reordered_and_quoted_files(command_line, t
     assert len(result["coefficients"]) == 1
 
 
+def test_merge_runs_on_its_own_and_a_rerun_replaces_both_outputs(command_line, tmp_path):
+    # Made-up exports; the second run finds the corrupted record mended.
+    (tmp_path / "a.csv").write_text("ID,origin,TARGET\n1,2.5,0\n")
+    for amount, n_loaded, reasons in (('"1,5"', 1, ["bad_feature"]), ('"1.5"', 2, [])):
+        (tmp_path / "b.csv").write_text(f'"TARGET","ID","origin"\n"1","2",{amount}\n')
+        command_line("--files", f"{tmp_path}/*.csv", "--output", tmp_path / "output")
+        csv_merge.main()
+        customers = pq.read_table(tmp_path / "output" / "customers").sort_by("ID").to_pandas()
+        loaded = customers[["ID", "origin", "TARGET"]].values.tolist()
+        assert loaded == [[1, 2.5, 0], [2, 1.5, 1]][:n_loaded]
+        assert pq.read_table(tmp_path / "output" / "quarantine")["reason"].to_pylist() == reasons
+
+
 def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
     Run(spark, "first", str(tmp_path)).save("result", spark.range(3))
     with pytest.raises(FileExistsError):
