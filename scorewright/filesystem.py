@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,8 +99,8 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(
             f"on a cluster, pass an output folder or set {SHARED_FOLDER_SETTING} to shared storage"
         )
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scorewright-"))
-    return context.getCheckpointDir()
+    # A local master's tasks all run on this machine.
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _resolve(spark: SparkSession, path: str):

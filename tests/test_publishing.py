@@ -160,4 +160,4 @@ def test_bayes_models_have_hand_computed_parameters(spark, tmp_path):
     assert normal[0][3:] == approx((math.log(2 / 3), -0.5, 0.25))
     assert normal[1][3:] == approx((math.log(1 / 3), 1.0, 1e-9 * 2 / 3))
     counts = sorted(training.multinomial_bayes_fit(spark, data_dir).collect())
-    assert [math.exp(row[-1]) for row in counts] == approx([5 / 8, 3 / 8, 1 / 3, 2 / 3])
+    assert [math.exp(row.log_likelihood) for row in counts] == approx([5 / 8, 3 / 8, 1 / 3, 2 / 3])
