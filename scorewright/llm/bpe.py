@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ class Encoder:
         return over_texts(self._encode_texts, "array<int>", text)
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
-        lexicon = Transducer.mapped(SparkFiles.get(self.lexicon_file))
+        lexicon = Transducer.mapped(_local_copy(self.lexicon_file))
         return encode_texts(texts, self.vocabulary, lexicon)
 
 
@@ -107,6 +108,12 @@ def encode_texts(texts: pa.Array, vocabulary: ByteVocabulary, lexicon: Transduce
     return list_array(in_text_order.offsets.to_numpy()[words.offsets], in_text_order.values)
 
 
+def _local_copy(name: str) -> Path:
+    """A session with isolated artifacts looks in a folder below that of the application's files."""
+    path = Path(SparkFiles.get(name))
+    return path if path.exists() else path.parents[1] / name
+
+
 def _by_word(ids: np.ndarray, words: np.ndarray, n_words: int) -> pa.ListArray:
     ordered = ids[np.argsort(words, kind="stable")].astype(np.int32)
     return list_array(offsets_of(np.bincount(words, minlength=n_words)), ordered)

@@ -8,8 +8,8 @@ to 1 over the whole vocabulary in every context.
 
 Training sees every training token once. Tasks train on their partitions from common parameters,
 which are then averaged; this happens for a small, a larger and the remaining share of the corpus.
-Only the counts of frequent words go to the tasks. The other words, none of which can be a hot key,
-are joined to the count table.
+Only the counts of frequent words go to the tasks. The other words are joined to the count table;
+in the corpus that was counted, none of them is frequent enough to be a hot key.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import chain, groupby, takewhile
+from pathlib import Path
 
 import numpy as np
 
@@ -57,7 +58,7 @@ class Transducer:
         self.keys, self.targets, self.output_offsets, self.outputs = parts
 
     @classmethod
-    def mapped(cls, path: str) -> Transducer:
+    def mapped(cls, path: Path) -> Transducer:
         """Map a file of cells into memory, where all processes of a machine share it."""
         return cls(np.asarray(np.memmap(path, CELL, "r")))
 

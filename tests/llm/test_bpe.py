@@ -95,6 +95,14 @@ def test_invalid_utf8_is_encoded_as_replacement_characters(spark, vocabulary, li
     assert ids == ids_of(library, "a�b")
 
 
+def test_the_lexicon_is_found_in_a_session_with_isolated_artifacts(spark, vocabulary, library):
+    isolated = spark.newSession()
+    isolated.conf.set("spark.sql.artifact.isolation.enabled", "true")
+    docs = isolated.sql("select 'to be or not to be' as text")
+    (ids,) = docs.select(bpe.build_encoder(docs, vocabulary).encode()).first()
+    assert ids == ids_of(library, "to be or not to be")
+
+
 def test_digests_of_all_documents(spark, medium_dir, documents, library):
     def digests(key, text):
         ids = np.array(ids_of(library, text), "<u4")
