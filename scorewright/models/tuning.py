@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.errors import UnusableDataError
+from scorewright.frames import cached
 from scorewright.models.linear import LinearModel, Penalty
 from scorewright.models.shared_fits import Fit, fit_together
 from scorewright.operators.moments import Census
@@ -92,7 +93,8 @@ def tune_logistic(
     validation = Validation({})
     if scores_by_fold:
         scores = F.posexplode(F.coalesce(*scores_by_fold)).alias("candidate", "score")
-        validation = judge(rows.select("part", "label", scores))
+        with cached(rows.select("part", "label", scores)) as scored:
+            validation = judge(scored)
     refit = models.get((validation.best, None))
     if refit is None and all(census.class_counts(parts)):
         (refit,) = fit_together(rows, census, [make_fit(candidates[validation.best], tuple(parts))])

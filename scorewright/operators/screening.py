@@ -49,9 +49,16 @@ def valid_for_one_pass(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
 
     Nothing is cached, so keeping the others in an output folder takes a second scan.
     """
+    with counted_in_passing(run, rows) as watched:
+        yield valid_only(watched)
+
+
+@contextmanager
+def counted_in_passing(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
+    """All rows, whose statuses are counted during the first pass that the block makes over them."""
     tally = Observation()
     counts = [F.expr(f"count_if(status = '{status}')").alias(status) for status in STATUSES]
-    yield valid_only(rows.observe(tally, *counts))
+    yield rows.observe(tally, *counts)
     try:
         counted = tally.get
     except Py4JJavaError:
@@ -61,26 +68,17 @@ def valid_for_one_pass(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def all_cached(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
-    """All rows, parsed once, counted and cached.
+def valid_cached(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
+    """The valid rows, parsed once, counted and cached for a block that reads them repeatedly.
 
     If the reader could not know the number of features, the valid rows' largest index gives it.
     """
-    rows = without_valid_text(rows)
-    with cached(rows):
-        tallies = rows.groupBy("status").agg(F.count("*"), needed_width()).collect()
-        _record(run, rows, {status: count for status, count, _ in tallies})
-        if "width" in rows.schema["features"].metadata:
-            yield rows
-        else:
-            yield with_width(rows, {status: width for status, _, width in tallies}.get(VALID, 0))
-
-
-@contextmanager
-def valid_cached(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
-    """The valid rows of :func:`all_cached`, for a block that reads them repeatedly."""
-    with all_cached(run, rows) as everything:
-        yield valid_only(everything)
+    with cached(without_valid_text(rows)) as parsed:
+        tallies = parsed.groupBy("status").agg(F.count("*"), needed_width()).collect()
+        _record(run, parsed, {status: count for status, count, _ in tallies})
+        valid, widths = valid_only(parsed), {status: width for status, _, width in tallies}
+        has_width = "width" in rows.schema["features"].metadata
+        yield valid if has_width else with_width(valid, widths.get(VALID, 0))
 
 
 def _count_by_status(rows: DataFrame) -> dict[str, int]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewright.frames import cached, small_table
 from scorewright.functions.vectors import dense_features, needed_width, quoted
-from scorewright.operators.screening import rejected_lines, valid_only
+from scorewright.operators.screening import rejected_lines, valid_only, without_valid_text
 from scorewright.run import Run
 from scorewright.sources import catalog, csv_lines, sparse_lines
 
@@ -19,7 +19,7 @@ def csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     is neither valid, blank nor a header. Repeated lines and customers all stay.
     """
     run = Run(spark, "csv_load", output_dir)
-    with cached(catalog.customer_lines(spark, data_dir)) as parsed:
+    with cached(without_valid_text(catalog.customer_lines(spark, data_dir))) as parsed:
         columns = csv_lines.loadable_columns(parsed, catalog.CUSTOMER_CSV)
         table = run.save("customers", csv_lines.typed_rows(parsed, columns))
         run.save("quarantine", rejected_lines(parsed, csv_lines.SKIPPED))
@@ -57,7 +57,7 @@ def sparse_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     comment.
     """
     run = Run(spark, "sparse_load", output_dir)
-    with cached(catalog.usage_lines(spark, data_dir)) as parsed:
+    with cached(without_valid_text(catalog.usage_lines(spark, data_dir))) as parsed:
         valid = valid_only(parsed)
         (width,) = valid.agg(needed_width()).first()
         run.save("quarantine", rejected_lines(parsed, sparse_lines.SKIPPED))

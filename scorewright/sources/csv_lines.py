@@ -6,13 +6,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.frames import evaluated_once
 from scorewright.functions.csv_fields import BIGINT, EMPTY, INT, SQL_TYPES, TEXT, csv_fields
 from scorewright.functions.text import WHITE_SPACE
-from scorewright.functions.vectors import quoted
+from scorewright.functions.vectors import densified, quoted
 from scorewright.sources import VALID
 
 # Statuses of the lines that carry no data, and so are neither loaded nor quarantined.
@@ -55,7 +55,8 @@ def parse_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
     The status is the first that applies of ``blank``, ``header``, ``field_count``, ``bad_id``,
     ``bad_feature``, ``bad_target`` and ``valid``. ``kinds`` tells what the key, each stored feature
-    and the target hold, from which the column types follow without reading the text again.
+    and the target hold, from which the column types follow without reading the text again. A line
+    with an integer too large for a double also keeps its fields as text, in ``exact_fields``.
     """
     has_key = f"fields.kinds[0] in ({INT}, {BIGINT})"
     status = F.expr(
@@ -70,6 +71,7 @@ def parse_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         end as status"""
     )
     features = F.struct("fields.indices", "fields.values")
+    is_too_large = f"greatest(array_max(fields.values), -array_min(fields.values)) >= {2**53}d"
     parsed = (
         lines.withColumn("fields", csv_fields("line"))
         .withColumn("is_header", F.col("fields.first") == layout.key_name)
@@ -79,6 +81,7 @@ def parse_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
             F.expr("case fields.last when 0 then 0d when 1 then 1d end as label"),
             features.alias("features", metadata={"width": layout.n_features}),
             F.expr(f"if(fields.n_fields = {layout.n_fields}, fields.kinds, null) as kinds"),
+            F.expr(f"if({is_too_large}, split(line, ','), null) as exact_fields"),
             status,
         )
     )
@@ -129,22 +132,29 @@ def loadable_columns(parsed: DataFrame, layout: CsvLayout) -> dict[str, str]:
     return dict(zip(_made_distinct(names), types))
 
 
-def typed_rows(parsed: DataFrame, columns: Mapping[str, str], *kept: Column) -> DataFrame:
-    """The valid lines as ``line_id``, one typed column per field, and any ``kept`` columns."""
-    *others, (target, target_type) = columns.items()
-    schema = ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in others)
-    padded = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
-    fields = F.from_csv(F.substring_index("line", ",", len(others)), schema, padded)
-    # The target comes from the parsed label, because a declared integer may be spelled 1.0.
-    return parsed.where(F.col("status") == VALID).select(
-        "line_id", F.inline(F.array(fields)), F.col("label").cast(target_type).alias(target), *kept
-    )
+def typed_rows(parsed: DataFrame, columns: Mapping[str, str], *kept: str) -> DataFrame:
+    """The valid lines as ``line_id``, one typed column per field, and any ``kept`` expressions."""
+    (key, key_type), *features, (target, target_type) = columns.items()
+
+    def feature(index: int, name: str, sql_type: str) -> str:
+        value = f"cast(dense[{index}] as {sql_type})"
+        if sql_type == "bigint":
+            value = f"coalesce(bigint(exact_fields[{index + 1}]), {value})"
+        return f"{value} as {quoted(name)}"
+
+    typed = [
+        f"cast(id as {key_type}) as {quoted(key)}",
+        *(feature(index, *column) for index, column in enumerate(features)),
+        f"cast(label as {target_type}) as {quoted(target)}",
+    ]
+    valid = parsed.where(F.col("status") == VALID).withColumn("dense", densified(len(features)))
+    return valid.selectExpr("line_id", *typed, *kept)
 
 
 def _header_names(parsed: DataFrame, line_id: int | None, layout: CsvLayout) -> list[str | None]:
     if line_id is None:
         return [None] * layout.n_fields
-    (header,) = parsed.where(F.col("line_id") == line_id).select("line").collect()
+    header = parsed.where(F.col("line_id") == line_id).select("line").first()
     return [name.strip(WHITE_SPACE) for name in header.line.split(",")]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewright.frames import cached
 from scorewright.operators.balancing import BALANCING_MARGIN
-from scorewright.operators.screening import rejected_lines
+from scorewright.operators.screening import rejected_lines, without_valid_text
 from scorewright.run import Run
 from scorewright.sources import VALID, catalog
 from scorewright.sources.csv_lines import SKIPPED, parse_csv_lines, typed_rows
@@ -40,7 +40,7 @@ def stream_csv_load(
     }
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_csv_lines(lines, layout).drop("features", "kinds")
+        parsed = without_valid_text(parse_csv_lines(lines, layout)).drop("kinds")
         with cached(parsed):
             customers.write(typed_rows(parsed, layout.declared_columns), batch_id)
             quarantine.write(rejected_lines(parsed, SKIPPED), batch_id)
