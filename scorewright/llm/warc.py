@@ -28,7 +28,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -75,15 +74,17 @@ def write_archives(
     A new archive starts after ``archive_bytes`` of records. A null page has an empty payload, a
     null URL becomes ``about:blank``, and a repeated row is written each time. The list gives each
     record's ``archive``, its ``number`` there, its ids, and its payload's length and digest.
+    Archives that are already in the folder are left alone.
     """
     folder = filesystem.make_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    series = uuid.uuid4().hex[:12]
 
     def write_archive(path: str, rows: Iterator[dict]) -> Iterator[tuple]:
         n_bytes = 0
         with _new_file(path) as file, gzip.open(file, "wb", STREAM_COMPRESSION) as stream:
             for number, page in enumerate(rows):
-                record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{date}#{number}').urn}>"
+                record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{number}').urn}>"
                 fields = {
                     "WARC-Record-ID": record_id,
                     "WARC-Date": date,
@@ -98,10 +99,11 @@ def write_archives(
 
     def write_partition(rows: Iterator[dict]) -> Iterator[tuple]:
         for sequence, first in zip(count(), rows):
-            name = f"pages-{TaskContext.get().partitionId():05}-{sequence:03}.warc.gz"
+            name = f"pages-{series}-{first['partition']:05}-{sequence:03}.warc.gz"
             yield from write_archive(filesystem.join(folder, name), chain([first], rows))
 
     columns = pages.select(
+        F.spark_partition_id().alias("partition"),
         F.col(id_col).cast("long").alias("id"),
         text_of(url_col).alias("url"),
         text_of(html_col).cast("binary").alias("html"),

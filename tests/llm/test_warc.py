@@ -58,7 +58,7 @@ def test_all_pages_read_back(spark, medium_dir):
 
 def test_payloads_survive_many_archives_and_a_repeated_run(spark, tmp_path):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
-    clashing = pages.selectExpr("*", "1 as id", "2 as archive")
+    clashing = pages.repartition(12).selectExpr("*", "1 as id", "2 as archive")
     written = warc.write_archives(clashing, str(tmp_path / "raw 100%"), archive_bytes=2000)
     for _ in range(2):
         report = warc.normalize_archives(written, str(tmp_path / "seekable"))
