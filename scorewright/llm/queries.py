@@ -118,7 +118,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = assign_shards(sizes, N_SHARDS)
+    placed = assign_shards(sizes, N_SHARDS, key_col="doc_id", id_col="doc_id")
     return placed.withColumn("grown_shard", shard_of("doc_id", N_SHARDS + 1))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.frames import parallelism, unused_name
+from scorewright.functions.vectors import quoted
 
 STRETCHES_PER_TASK = 32
 
@@ -46,20 +47,20 @@ def assign_shards(
 ) -> DataFrame:
     """Append each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
-    Rows with equal keys share a shard. Slots follow a hash of ``id_col`` (by default the key), so
-    they are a shuffled order that is the same on every run. Name an ``id_col`` if very many rows
-    share a key. Rows with equal or null ids get consecutive slots.
+    Rows with equal keys share a shard. Slots follow a hash of ``id_col`` or, without one, of the
+    whole row but its maps. They are thus a shuffled order that is the same on every run, in which
+    the rows of a hot key are spread out. Repeated rows or ids, and null ids, get consecutive slots.
 
     No shard is sorted in one task: the hash range is cut into stretches, rows are numbered within
     their stretch, and the rows of the earlier stretches are added. There are as many stretches as
     the shards and the cluster need, however large the table is.
     """
-    id_col = id_col or key_col
+    identity = [id_col] if id_col else [name for name, kind in rows.dtypes if "map<" not in kind]
     shard, stretch, slot, first = (
         unused_name(name, rows) for name in ("_shard", "_stretch", "_slot", "_first")
     )
     n_bits = max(1, STRETCHES_PER_TASK * parallelism(rows.sparkSession) // n_shards).bit_length()
-    order = F.xxhash64(F.lit("slot"), id_col)
+    order = F.xxhash64(F.lit("slot"), *map(quoted, identity))
     placed = rows.withColumns(
         {shard: shard_of(key_col, n_shards), stretch: F.shiftright(order, 64 - n_bits)}
     )
@@ -67,7 +68,7 @@ def assign_shards(
     passed = F.sum("count").over(Window.partitionBy(shard).orderBy(stretch))
     counts = placed.groupBy(shard, stretch).count()
     firsts = counts.select(shard, stretch, (passed - F.col("count")).alias(first))
-    within = Window.partitionBy(shard, stretch).orderBy(order, id_col)
+    within = Window.partitionBy(shard, stretch).orderBy(order)
     numbered = placed.withColumn(slot, F.row_number().over(within) - 1)
     return (
         numbered.join(F.broadcast(firsts), [shard, stretch], "left")
@@ -76,6 +77,12 @@ def assign_shards(
     )
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write placed rows into a new folder: each shard as files that follow its slots in order."""
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.parquet(folder, partitionBy="shard")
+
+
 def moved_rows(rows: DataFrame, n_before: int, n_after: int, key_col: str = "doc_id") -> DataFrame:
     """The rows that move when the number of shards changes, ``from_shard`` and ``to_shard``."""
     shards = {"from_shard": shard_of(key_col, n_before), "to_shard": shard_of(key_col, n_after)}

@@ -4,10 +4,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from scorewright.llm import queries
-from scorewright.llm.sharding import assign_shards, jump_hash, moved_rows, shard_of
+from scorewright.llm.sharding import assign_shards, jump_hash, moved_rows, shard_of, write_shards
 from tests.llm import corpora
 
 KEYS = np.random.default_rng(0).integers(0, 2**64, 20_000, np.uint64)
@@ -43,7 +44,7 @@ def test_a_new_shard_takes_its_share_and_nothing_else_moves(n_shards):
 def test_places_do_not_depend_on_partitioning_and_a_hot_key_stays_together(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) as host")
     first, second = (
-        sorted(assign_shards(table, 5, "host", "id").collect())
+        sorted(assign_shards(table, 5, "host").collect())
         for table in (rows, rows.repartition(7))
     )
     assert first == second
@@ -52,6 +53,13 @@ def test_places_do_not_depend_on_partitioning_and_a_hot_key_stays_together(spark
     assert {row.to_shard for row in moved_rows(rows, 5, 7, "id").collect()} == {5, 6}
 
 
+def test_written_shards_follow_their_slots(spark, tmp_path):
+    write_shards(assign_shards(spark.range(500), 3, "id"), str(tmp_path / "shards"))
+    shards = [pq.read_table(tmp_path / "shards" / f"shard={number}") for number in range(3)]
+    assert sum(map(len, shards)) == 500
+    assert all(shard["slot"].to_pylist() == list(range(len(shard))) for shard in shards)
+
+
 def test_odd_rows(spark):
     docs = corpora.table(spark, corpora.ODD_ROWS).selectExpr("*", "'old' as slot", "7 as _shard")
     placed = assign_shards(docs, 3)
