@@ -28,6 +28,10 @@ PAGES = [
 ]
 
 
+def page_table(pages):
+    return made_up.table(pages, page_id=pa.int64(), url=pa.string(), html=pa.string())
+
+
 def foreign_record(kind, block):
     head = f"WARC/1.0\r\nwarc-type: {kind}\r\nX-Note: one\r\n two\r\nContent-Length: {len(block)}"
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -45,8 +49,7 @@ def members_of(data):
 )
 def test_equal_payloads_revisit_the_first(spark, tmp_path, monkeypatch, pages, max_broadcast_rows):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", max_broadcast_rows)
-    table = made_up.table(pages, page_id=pa.int64(), url=pa.string(), html=pa.string())
-    data_dir = made_up.write_folder(tmp_path, {"pages": table})
+    data_dir = made_up.write_folder(tmp_path, {"pages": page_table(pages)})
     records = queries.archived_pages(spark, data_dir)
     assert_matches_sql(records, queries_sql.ARCHIVED_PAGES, data_dir)
 
@@ -57,7 +60,7 @@ def test_all_pages_read_back(spark, medium_dir):
 
 
 def test_payloads_survive_many_archives_and_a_repeated_run(spark, tmp_path):
-    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
+    pages = spark.createDataFrame(page_table(PAGES))
     clashing = pages.repartition(12).selectExpr("*", "1 as id", "2 as archive")
     written = warc.write_archives(clashing, str(tmp_path / "raw 100%"), archive_bytes=2000)
     for _ in range(2):
