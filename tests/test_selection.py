@@ -152,3 +152,9 @@ def test_every_family_ranks_held_out_rows_better_than_chance(spark, medium_dir):
     assert [row.place for row in rows] == [1, 2, 3, 4, 5]
     aucs = [row.auc for row in rows]
     assert aucs == sorted(aucs, reverse=True) and aucs[0] > 0.7 and aucs[-1] > 0.5
+
+
+def test_every_family_reaches_its_floor_from_twenty_thousand_rows(spark, large_dir):
+    floors = {"logistic": 0.79, "boosted": 0.79, "forest": 0.6, "tree": 0.55, "bayes": 0.55}
+    aucs = dict(selection.compare_classifiers(spark, large_dir).select("model", "auc").collect())
+    assert all(aucs[family] > floor for family, floor in floors.items())
