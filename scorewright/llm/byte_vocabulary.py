@@ -12,7 +12,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scorewright.llm.ragged import list_array, offsets_of, owners_of, ranges, run_starts
+from scorewright.llm.ragged import (
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    string_bytes,
+)
 
 # Vocabulary files write these bytes as themselves, and the others as code points from 256 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -55,28 +62,15 @@ class ByteVocabulary:
     def merge(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple:
         """Encode many words at once: their ids, and each id's word.
 
-        Each step joins, in every word, all occurrences of its pair of lowest rank, from the left.
-        The ids of one word are in order, but the words are not.
+        No merge can join two bytes that are neighbours in no token, so words are cut there first.
+        That keeps the number of steps small even for a very long word.
         """
-        ids, words = self.byte_ids[data[ranges(starts, lengths)]], owners_of(lengths)
-        ranks = self._ranks_at(np.arange(len(ids)), ids, words)
-        final_ids, final_words = [ids[:0]], [words[:0]]
-        while len(ids):
-            firsts = np.flatnonzero(run_starts(words))
-            best = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(ids)))
-            is_open = best < len(self.merges)
-            final_ids.append(ids[~is_open])
-            final_words.append(words[~is_open])
-
-            joined = _without_overlaps(np.flatnonzero(is_open & (ranks == best)))
-            ids[joined] = self.merges[ranks[joined], 2]
-            ranks[joined] = ranks[joined - 1] = -1
-            is_open[joined + 1] = False
-            left = np.flatnonzero(is_open)
-            ids, words, ranks = ids[left], words[left], ranks[left]
-            changed = np.flatnonzero(ranks < 0)
-            ranks[changed] = self._ranks_at(changed, ids, words)
-        return np.concatenate(final_ids), np.concatenate(final_words)
+        spelled, words = data[ranges(starts, lengths)], owners_of(lengths)
+        is_cut = run_starts(words)
+        is_cut[1:] |= ~self._are_neighbours[spelled[:-1], spelled[1:]]
+        ids, stretches = self._merged(self.byte_ids[spelled], np.cumsum(is_cut) - 1)
+        order = np.argsort(stretches, kind="stable")
+        return ids[order], words[is_cut][stretches[order]]
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids; null for a null list.
@@ -94,11 +88,40 @@ class ByteVocabulary:
     def _pairs(self) -> pd.Index:
         return pd.Index(self.merges[:, 0] * len(self.tokens) + self.merges[:, 1])
 
-    def _ranks_at(self, positions: np.ndarray, ids: np.ndarray, words: np.ndarray) -> np.ndarray:
+    @cached_property
+    def _are_neighbours(self) -> np.ndarray:
+        data, offsets = string_bytes(self.tokens)
+        inner = ranges(offsets[:-1], np.maximum(np.diff(offsets) - 1, 0))
+        table = np.zeros((256, 256), bool)
+        table[data[inner], data[inner + 1]] = True
+        return table
+
+    def _merged(self, ids: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each step joins, in every stretch, all occurrences of its pair of lowest rank."""
+        ranks = self._ranks_at(np.arange(len(ids)), ids, stretches)
+        final_ids, final_stretches = [ids[:0]], [stretches[:0]]
+        while len(ids):
+            firsts = np.flatnonzero(run_starts(stretches))
+            best = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(ids)))
+            is_open = best < len(self.merges)
+            final_ids.append(ids[~is_open])
+            final_stretches.append(stretches[~is_open])
+
+            joined = _without_overlaps(np.flatnonzero(is_open & (ranks == best)))
+            ids[joined] = self.merges[ranks[joined], 2]
+            ranks[joined] = ranks[joined - 1] = -1
+            is_open[joined + 1] = False
+            left = np.flatnonzero(is_open)
+            ids, stretches, ranks = ids[left], stretches[left], ranks[left]
+            changed = np.flatnonzero(ranks < 0)
+            ranks[changed] = self._ranks_at(changed, ids, stretches)
+        return np.concatenate(final_ids), np.concatenate(final_stretches)
+
+    def _ranks_at(self, positions: np.ndarray, ids: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each position; past the last if it has no merge."""
         following = np.minimum(positions + 1, len(ids) - 1)
         ranks = self._pairs.get_indexer(ids[positions] * len(self.tokens) + ids[following])
-        is_pair = (following > positions) & (words[following] == words[positions])
+        is_pair = (following > positions) & (owners[following] == owners[positions])
         return np.where(is_pair & (ranks >= 0), ranks, len(self.merges))
 
 

@@ -50,6 +50,14 @@ def test_ids_equal_the_library_with_and_without_a_lexicon(vocabulary, library, t
         assert vocabulary.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ACGT", "的一是不了人我在"])
+def test_one_very_long_word_is_merged_exactly(vocabulary, library, letters):
+    word = "".join(np.random.default_rng(0).choice(list(letters), 200_000))
+    lexicon = Transducer(bpe.compile_lexicon([], vocabulary))
+    (ids,) = bpe.encode_texts(pa.array([word]), vocabulary, lexicon).to_pylist()
+    assert ids == ids_of(library, word)
+
+
 def test_every_character_is_classed_as_the_library_classes_it(library):
     characters = map(chr, [*range(0xD800), *range(0xE000, 0x20000)])
     text = "".join(f"a{character}1{character}!{character}" for character in characters)
