@@ -28,11 +28,16 @@ FEATURE_BITS = 20
 N_FEATURES = 2**FEATURE_BITS
 # A word's first letters are features too, which carry what is learned to its other forms.
 STEM_LENGTHS = (4, 6)
+# A feature has half its greatest value when it makes up this share of a text's words. Texts count
+# as longer by some words, so that one word does not decide a very short one.
+HALF_SATURATION_SHARE = 0.01
+PADDING_WORDS = 50
 
 MAX_TRAINING_ROWS = 20_000
 MAX_MODEL_FEATURES = 512
-LASSO, RIDGE = 0.01, 1e-4
+LASSO, RIDGE = 0.05, 0.0025
 
+_ROUNDING = 1e-4
 _GRADES = "struct<severity: double, toxic_probability: double, grade: int, toxic: boolean>"
 
 
@@ -116,7 +121,11 @@ def fit_toxicity(
 
 
 def text_features(texts: pa.Array) -> SparseRows:
-    """Log counts of each text's hashed terms and stems, scaled to length 1, in row order."""
+    """How dense each text's hashed terms and stems are, from 0 towards 1, in row order.
+
+    As in BM25, counts saturate relative to the text's length. An insult in every fiftieth word thus
+    weighs about the same in a post and in a book, and no repeated word outweighs all others.
+    """
     words = terms(texts)
     stems = (pc.utf8_slice_codeunits(words.distinct, 0, length) for length in STEM_LENGTHS)
     hashes = [words.distinct_hashes, *(hash_strings(own) >> FEATURE_BITS for own in stems)]
@@ -124,9 +133,9 @@ def text_features(texts: pa.Array) -> SparseRows:
     cells = np.sort(cells + (owners_of(words.lengths) << FEATURE_BITS), axis=None)
     firsts = np.flatnonzero(run_starts(cells))
     rows, columns = cells[firsts] >> FEATURE_BITS, cells[firsts] & (N_FEATURES - 1)
-    values = 1 + np.log(np.diff(firsts, append=len(cells)), dtype=np.float32)
-    lengths = np.sqrt(np.bincount(rows, values**2), dtype=np.float32)
-    return SparseRows(rows, columns, values / lengths[rows])
+    counts = np.diff(firsts, append=len(cells)).astype(np.float32)
+    half_counts = (HALF_SATURATION_SHARE * (words.lengths + PADDING_WORDS)).astype(np.float32)
+    return SparseRows(rows, columns, counts / (counts + half_counts[rows]))
 
 
 def _labelled_sample(
@@ -141,21 +150,23 @@ def _labelled_sample(
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features, each in several documents, whose presence correlates most with the grade."""
+    """The features, each in several documents, whose values correlate most with the grade."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros((2, N_FEATURES), np.float32)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        totals = np.zeros((4, N_FEATURES), np.float32)
         for chunk in text_chunks(batches):
-            rows, columns, _ = text_features(chunk["text"])
-            totals[0] += np.bincount(columns, minlength=N_FEATURES)
-            totals[1] += np.bincount(columns, chunk["grade"].to_numpy()[rows], N_FEATURES)
+            rows, columns, values = text_features(chunk["text"])
+            graded = values * chunk["grade"].to_numpy()[rows]
+            for total, summands in zip(totals, (None, values, values**2, graded)):
+                total += np.bincount(columns, summands, N_FEATURES)
         return totals
 
-    n_docs, grade_sums = reduce_partitions(sample.select("text", "grade"), count, 8 * N_FEATURES)
+    totals = reduce_partitions(sample.select("text", "grade"), add_up, 16 * N_FEATURES)
+    n_docs, sums, squares, graded_sums = totals
     n_rows, mean_grade = sample.agg(F.count("*"), F.avg("grade")).first()
-    usable = np.flatnonzero((n_docs > 1) & (n_docs < n_rows))
-    n_with, surplus = n_docs[usable], grade_sums[usable] - n_docs[usable] * mean_grade
-    strength = surplus**2 / (n_with * (n_rows - n_with))
+    scatter = squares - sums**2 / n_rows
+    usable = np.flatnonzero((n_docs > 1) & (scatter > _ROUNDING * squares))
+    strength = (graded_sums[usable] - sums[usable] * mean_grade) ** 2 / scatter[usable]
     return np.sort(usable[np.argsort(-strength, kind="stable")[:max_features]])
 
 

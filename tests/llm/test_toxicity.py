@@ -49,6 +49,16 @@ def test_held_out_grades_and_expected_severity(spark):
     assert all(row.toxic == (row.toxic_probability > 0.5) == (row.grade > 0) for row in found)
 
 
+def test_the_density_of_insults_decides_at_any_length(spark):
+    def text(seed, n_words, n_insults):
+        return f"{corpora.prose(seed, n_words)} {' '.join([INSULTS[1]] * n_insults)}"
+
+    posts = corpora.table(spark, [(key, text(key, 100, 2 * (key % 4 == 0))) for key in range(200)])
+    model = fit_toxicity(posts, labels_of(spark, [(key, int(key % 4 == 0)) for key in range(200)]))
+    books = corpora.table(spark, [(1, text("tirade", 50_000, 1000)), (2, text("novel", 50_000, 2))])
+    assert [row.doc_id for row in model.drop_toxic(books).collect()] == [2]
+
+
 def test_odd_documents_and_labels(spark):
     rows = [(key, f"{corpora.prose(key, 30)} {INSULTS[key % 4 == 0]}", "a") for key in range(80)]
     labels = [(key, int(key % 4 == 0)) for key in range(80)]
@@ -83,7 +93,7 @@ def test_held_out_accuracy_on_the_labelled_documents(spark, large_dir):
     truth = labels.where(is_held_out).selectExpr("doc_id", "toxic = 1 as is_toxic")
     cells = model.grade(docs.join(truth, "doc_id")).groupBy("is_toxic", "toxic").count().collect()
     n = {(actual, predicted): count for actual, predicted, count in cells}
-    assert n[True, True] > 0.85 * (n[True, True] + n.get((True, False), 0))
+    assert n[True, True] > 0.9 * (n[True, True] + n.get((True, False), 0))
     assert n.get((False, True), 0) < 0.01 * n[False, False]
 
 
