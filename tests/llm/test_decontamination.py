@@ -73,6 +73,20 @@ def test_recall_of_paraphrases_among_more_items_than_dimensions(spark, rules):
     assert len(found) >= 0.99 * 500
 
 
+def test_blocks_that_share_a_pass_find_what_they_find_alone(spark):
+    items = [(key, prose(f"item {key}", 20)) for key in range(20)]
+    rows = [(key, f"{items[key][1]} {prose(key, 50)} {items[19 - key][1]}") for key in range(10)]
+    docs, benchmark = corpora.table(spark, rows + corpora.ODD_ROWS), benchmark_of(spark, items)
+
+    def leaks(blocks_per_pass):
+        rules = LeakRules(block_bytes=1000, blocks_per_pass=blocks_per_pass)
+        return sorted(decontamination.find_leaks(docs, benchmark, rules).collect())
+
+    shared = leaks(blocks_per_pass=2)
+    assert [leak[:2] for leak in shared] == [(at, own) for at in range(10) for own in (at, 19 - at)]
+    assert shared == leaks(blocks_per_pass=1)
+
+
 def test_a_loose_match_needs_the_answer_and_a_part_of_a_long_item_is_enough(spark):
     words, long = prose("question", 30).split(), prose("long item", 900)
     loose = " ".join("other" if at % 3 == 2 else word for at, word in enumerate(words))
