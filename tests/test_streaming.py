@@ -176,6 +176,16 @@ def test_only_the_last_snapshots_are_kept(spark, run, tmp_path):
     assert pq.read_table(tmp_path / "output" / "model").num_rows == KEPT_SNAPSHOTS
 
 
+def assert_near_a_refit(model, data_dir, tolerance):
+    sample = brute_force.customers(data_dir)
+    std = brute_force.deviation(sample.x)
+    assert (model.n_rows, model.n_positive) == (len(sample.y), sample.y.sum())
+    assert not np.array(model.coefficients)[std == 0].any()
+    loss = brute_force.log_loss(sample.x @ model.coefficients + model.intercept, sample.y)
+    objective = loss + brute_force.penalty(model.coefficients * std, 0.01, 0.0)
+    assert objective < (1 + tolerance) * brute_force.minimize(sample, 0.01, 0.0).objective
+
+
 def test_logistic_model_stays_near_a_refit_when_rows_arrive_sorted_by_label(
     spark, medium_dir, tmp_path, monkeypatch
 ):
@@ -186,11 +196,13 @@ def test_logistic_model_stays_near_a_refit_when_rows_arrive_sorted_by_label(
     stream = learning.stream_logistic_update
     (model,) = run_with_a_stop_and_a_crash(spark, stream, arrivals, monkeypatch).collect()
 
-    sample = brute_force.customers(medium_dir)
-    std = brute_force.deviation(sample.x)
-    assert (model.n_rows, model.n_positive) == (len(sample.y), sample.y.sum())
-    assert not np.array(model.coefficients)[std == 0].any()
-    loss = brute_force.log_loss(sample.x @ model.coefficients + model.intercept, sample.y)
-    objective = loss + brute_force.penalty(model.coefficients * std, 0.01, 0.0)
-    assert objective < 1.04 * brute_force.minimize(sample, 0.01, 0.0).objective
+    assert_near_a_refit(model, medium_dir, tolerance=0.04)
     assert pq.read_table(tmp_path / "output" / "model")["n_positive"].to_pylist()[:2] == [0, 0]
+
+
+def test_logistic_model_stays_near_a_refit_over_ten_large_batches(spark, large_dir, tmp_path):
+    arrivals = Arrivals(tmp_path, large_dir, "satisfaction", shuffled, n_pieces=10)
+    arrivals.deliver(10)
+    model = learning.stream_logistic_update(spark, arrivals.data_dir, files_per_batch=1).first()
+    assert model.n_rows > 20_000
+    assert_near_a_refit(model, large_dir, tolerance=0.05)
