@@ -32,25 +32,36 @@ def look_up(rows: DataFrame, key: str, slots: Column, table: DataFrame, n_slots:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    salt: Column,
+    how: str = "inner",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a stored table of short rows: by broadcast if it is small, else under salts."""
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, salt, how)
+    return salted_join(rows, table, on, salt, how, keys)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    salt: Column,
+    how: str = "inner",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows with hot keys to a table, dividing each hot key by the integer ``salt``.
 
     A key is divided in proportion to its number of rows, and its rows in ``table`` are repeated as
-    often. The other keys are neither divided nor repeated.
+    often. The other keys are neither divided nor repeated. Counting takes a pass over the rows, or
+    over ``keys`` if that is a cheaper table with the same keys.
     """
     piece = unused_name("salt", rows, table)
     n_salts = unused_name("n_salts", rows, table)
-    hot = F.broadcast(hot_keys(rows, on, n_salts))
+    hot = F.broadcast(hot_keys(rows if keys is None else keys, on, n_salts))
     n_pieces = F.coalesce(n_salts, F.lit(1))
     salted = rows.withColumn(piece, salt).join(hot, list(on), "left")
     salted = salted.withColumn(piece, F.pmod(piece, n_pieces))

@@ -94,6 +94,14 @@ def test_only_hot_keys_are_salted_and_in_proportion(spark):
         assert Counter(joined.collect()) == Counter(rows.join(table, "key", how).collect())
 
 
+def test_hot_keys_can_be_counted_in_another_table(spark):
+    rows = spark.range(1600).selectExpr("id", "if(id < 800, 0, id) as key")
+    table = spark.range(1400).toDF("key")
+    for keys in (rows.select("key"), table, table.limit(0)):
+        joined = lookup.salted_join(rows, table, ["key"], F.col("id"), keys=keys)
+        assert Counter(joined.collect()) == Counter(rows.join(table, "key").collect())
+
+
 def test_sparse_features_become_dense_again(spark):
     rows = [(0.0, 0.0, 0.0), (1.0, 0.0, 2.0), (0.0, 3.0, 0.0)]
     packed = pack(spark.createDataFrame(rows, ["a", "b", "c"]), ["a", "b", "c"])
