@@ -8,9 +8,9 @@ fewer words, all of them are one shingle; a text without words has an empty set
    has no partner, which settles most of a corpus without moving a text or a shingle.
 3. The remaining sets drop their most frequent signatures, as far as the scheme has some to spare.
    The sets that share a signature gather around the most central of them, its anchor.
-4. Each member is compared with its anchor. Only those that differ from it are then compared with
-   the other members, in tiles of bounded size. A huge group of close copies thus costs linear work,
-   and a loose one is spread over as many tasks as it needs. Nothing is capped.
+4. Each member is compared with its anchor. Only those that can still add a link are then compared
+   with the other members, in tiles of bounded size. A huge group of copies thus costs linear work,
+   and any other is spread over as many tasks as it needs. Nothing is capped.
 """
 
 from __future__ import annotations
@@ -26,17 +26,14 @@ from pyspark.sql import functions as F
 
 from scorewright.frames import unused_name
 from scorewright.llm.components import connected_components
+from scorewright.llm.neighbourhoods import links_among
 from scorewright.llm.partenum import Entries, Scheme
 from scorewright.llm.ragged import list_array, slices_of_size
-from scorewright.llm.shingle_sets import ShingleSets, are_similar, spanning_links
-from scorewright.llm.tables import row_key, stored, with_fields
+from scorewright.llm.shingle_sets import ShingleSets
+from scorewright.llm.tables import count_unshared, row_key, stored, with_fields
 from scorewright.llm.texts import over_texts, records, text_chunks, text_of
 from scorewright.operators.lookup import lookup_join, salted_join
 
-# One side of a tile holds about this many shingles; a smaller set counts as the second number.
-BLOCK_SHINGLES = 2**17
-SMALLEST_COUNTED_SET = 2**8
-
 _SHINGLES_PER_CHUNK = 2**19
 _SPARE_BITS = 8
 _PROFILE = (
@@ -87,9 +84,14 @@ def drop_near_duplicates(
     """One unchanged row of each class, that with the smallest id. A repeated row stays once."""
     key = unused_name("key", docs)
     classes = _classes(docs, similarity, id_col, text_col)
-    staying = classes.where("node = component").select(F.col("node").alias(key))
+    fates = stored(classes.selectExpr(f"node as {key}", "node = component as stays"), "fates")
+    surplus = stored(fates.groupBy(key, "stays").count().where("count > 1 or not stays"), "surplus")
     keyed = docs.withColumn(key, row_key(id_col, text_col))
-    return keyed.join(staying, key, "left_semi").dropDuplicates([key]).drop(key)
+    salt = F.spark_partition_id()
+    single = lookup_join(keyed, surplus.select(key), [key], salt, "left_anti", fates)
+    repeated = surplus.where("stays").select(key)
+    twins = lookup_join(keyed, repeated, [key], salt, "left_semi", fates)
+    return single.union(twins.dropDuplicates([key])).drop(key)
 
 
 def similar_pairs(
@@ -143,13 +145,13 @@ class _Join:
 
     def links(self, every_link: bool) -> DataFrame:
         """Links between ``left`` and ``right`` nodes: all, or enough to connect the same sets."""
-        scheme, suspects = self.similarity.scheme, self._suspects()
-        texts = lookup_join(self.texts, suspects, ["node"], F.spark_partition_id(), "left_semi")
+        scheme, suspects, salt = self.similarity.scheme, self._suspects(), F.spark_partition_id()
+        texts = lookup_join(self.texts, suspects, ["node"], salt, "left_semi", self.profiles)
         shingled = with_fields(texts, _shingle_set(self.similarity)).drop("text")
         sets = stored(shingled.dropDuplicates(["node"]), "shingle-sets")
         members = _neighbourhoods(sets, scheme)
         direct = members.where("is_attached").selectExpr("anchor_node as left", "node as right")
-        return direct.union(_links_within(members, sets, scheme.threshold, every_link))
+        return direct.union(links_among(members, sets, scheme.threshold, every_link))
 
     def _suspects(self) -> DataFrame:
         """The nodes of the sets that share enough signatures to have a partner.
@@ -169,17 +171,10 @@ class _Join:
                 names = _entry_names(sets, entries)
                 yield pa.record_batch({"signature": signatures & mask, "entry": names[owners]})
 
-        unshared = (
-            self.texts.select("text")
-            .mapInArrow(sign, "signature long, entry long")
-            .groupBy("signature")
-            .agg(F.min("entry").alias("entry"), F.max("entry").alias("last_entry"))
-            .where("entry = last_entry")
-            .groupBy("entry")
-            .count()
-        )
+        signed = self.texts.select("text").mapInArrow(sign, "signature long, entry long")
+        unshared = count_unshared(signed, "signature", "entry")
         entries = self.copies.select("node", F.inline("entries")).join(unshared, "entry", "left")
-        suspects = entries.where("coalesce(count, 0) <= allowance").select("node").distinct()
+        suspects = entries.where("coalesce(n_unshared, 0) <= allowance").select("node").distinct()
         return stored(suspects, "suspects")
 
 
@@ -258,47 +253,3 @@ def _neighbourhoods(sets: DataFrame, scheme: Scheme) -> DataFrame:
         {"is_attached": overlap * (share + whole) >= total * share, "size": F.size("shingles")}
     )
     return stored(compared.drop("shingles", "centre"), "neighbourhoods")
-
-
-def _links_within(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, every_link: bool
-) -> DataFrame:
-    """Compare the loose members of each neighbourhood with all its members, tile by tile.
-
-    Loose members fill the first blocks and attached ones the others. A tile is two blocks of which
-    the first is loose.
-    """
-    is_loose = F.lit(every_link) | ~F.col("is_attached")
-    weight = F.greatest("size", F.lit(SMALLEST_COUNTED_SET)) / BLOCK_SHINGLES
-    blocks = members.groupBy("anchor").agg(
-        F.ceil(F.sum(weight * is_loose.cast("int"))).alias("n_loose"),
-        F.ceil(F.sum(weight * (~is_loose).cast("int"))).alias("n_attached"),
-        F.count("*").alias("n_members"),
-    )
-    n_loose, n_attached, draw = F.col("n_loose"), F.col("n_attached"), F.xxhash64("node")
-    block = F.when(is_loose, F.pmod(draw, n_loose)).otherwise(n_loose + F.pmod(draw, n_attached))
-    n_met = F.when(is_loose, n_loose + n_attached).otherwise(n_loose)
-    tiles = (
-        salted_join(members, blocks.where("n_loose > 0 and n_members > 1"), ["anchor"], draw)
-        .join(sets.select("node", "shingles"), "node")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
-        .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-        .select("anchor", "first", "second", "block", "node", "shingles")
-    )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        in_block, lists = tile["block"].to_numpy(), tile["shingles"].combine_chunks()
-        sides = [np.flatnonzero(in_block == tile[name][0].as_py()) for name in ("first", "second")]
-        first, second = (ShingleSets.of_lists(lists.take(rows)) for rows in sides)
-        is_link = are_similar(first, second, threshold)
-        left, right = (rows[found] for rows, found in zip(sides, np.nonzero(is_link)))
-        left, right = left[left != right], right[left != right]
-        if not every_link:
-            left, right = spanning_links(left, right)
-        return pa.table({"left": tile["node"].take(left), "right": tile["node"].take(right)})
-
-    node_type = dict(sets.dtypes)["node"]
-    return tiles.groupBy("anchor", "first", "second").applyInArrow(
-        compare, f"left {node_type}, right {node_type}"
-    )

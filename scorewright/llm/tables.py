@@ -43,6 +43,13 @@ def with_fields(table: DataFrame, record: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def count_unshared(rows: DataFrame, value: str, owner: str) -> DataFrame:
+    """Each ``owner`` of values that no other one has, with their number ``n_unshared``."""
+    owners = rows.groupBy(value).agg(F.min(owner).alias("first"), F.max(owner).alias("last"))
+    sole = owners.where("first = last").select(F.col("first").alias(owner))
+    return sole.groupBy(owner).agg(F.count("*").alias("n_unshared"))
+
+
 def _useful_files(table: DataFrame) -> int:
     """Two for each split of the largest table that is read, and at least one for each core."""
     spark = table.sparkSession

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scorewright.llm import jaccard_join, queries, queries_sql
+from scorewright.llm import jaccard_join, neighbourhoods, queries, queries_sql
 from scorewright.llm.components import connected_components
 from scorewright.llm.jaccard_join import Similarity
 from scorewright.llm.partenum import PARTS, Scheme
@@ -59,6 +59,15 @@ def families():
     return list(zip(ids, texts))
 
 
+def loose_copies():
+    """A text, its start, edited copies, texts that link only with that start, and a twin of one."""
+    base = prose("base", 150)
+    start = " ".join(base.split()[:128])
+    texts = [base, start, *(edited(base, 1 + seed % 6, seed) for seed in range(300))]
+    texts += [f"{start} {prose(seed, 22)}" for seed in range(40)]
+    return list(enumerate([*texts, edited(texts[7], 1, seed=-1)]))
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.integers(1, 400), st.sampled_from([".5", ".8", ".9", "1"]), st.randoms(), st.booleans())
 def test_similar_sets_share_more_signatures_than_either_may_spare(n_shared, threshold, rng, spread):
@@ -86,7 +95,7 @@ def test_similar_sets_share_more_signatures_than_either_may_spare(n_shared, thre
 @pytest.mark.parametrize("is_large", [False, True], ids=["small", "tiled and salted"])
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, is_large):
     if is_large:
-        monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 2000)
+        monkeypatch.setattr(neighbourhoods, "BLOCK_SHINGLES", 2000)
         monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", -1)
     rows = families() + corpora.ODD_ROWS + [(None, prose("base", 150))]
     found = jaccard_join.similarity_classes(corpora.table(spark, rows)).collect()
@@ -95,7 +104,7 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, is_large):
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 0.6)], ids=str)
 def test_pairs_and_membership_hold_every_link(spark, monkeypatch, similarity):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 10_000)
+    monkeypatch.setattr(neighbourhoods, "BLOCK_SHINGLES", 10_000)
     rows = families()
     sets, links = all_links(rows, similarity)
     stands_for = [min(key for (key, _), other in zip(rows, sets) if other == own) for own in sets]
@@ -107,10 +116,34 @@ def test_pairs_and_membership_hold_every_link(spark, monkeypatch, similarity):
     assert dict(members.collect()) == {key: first for (key, _), first in zip(rows, stands_for)}
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_many_loose_copies_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "BLOCK_SHINGLES", 2000)
+    found = jaccard_join.similarity_classes(corpora.table(spark, loose_copies())).collect()
+    assert corpora.in_order(found) == corpora.in_order(all_classes(loose_copies()))
+
+
+def test_of_many_loose_copies_only_the_shortened_one_and_the_twins_seek(spark, monkeypatch):
+    centre, *others = (shingles(text, 5) for _, text in loose_copies())
+    rows = [
+        (0, key, key, len(own), 5 * len(own & centre) >= 4 * len(own | centre), [*map(hash, own)])
+        for key, own in enumerate(others, 1)
+    ]
+    names = ["anchor", "node", "set_key", "size", "is_attached", "shingles"]
+    members = spark.createDataFrame(rows, names)
+    monkeypatch.setattr(neighbourhoods, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(neighbourhoods, "_compare_tiles", lambda members, *_: members)
+    chosen = neighbourhoods.links_among(members, members, Fraction(4, 5), every_link=False)
+
+    assert members.where("not is_attached").count() > 150
+    assert {row.node for row in chosen.where("seeks").collect()} == {1, 7, len(others)}
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [1000, -1], ids=["broadcast", "salted"])
+def test_one_row_of_each_class_stays(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     base = prose("base", 200)
     copies = [(key, edited(base, 1, key), "a") for key in range(5, 300)]
-    docs = corpora.table(spark, copies + corpora.ODD_ROWS)
+    docs = corpora.table(spark, copies + copies[:2] * 150 + corpora.ODD_ROWS)
     kept = jaccard_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = {copies[0], *corpora.ODD_ROWS}
