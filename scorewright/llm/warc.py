@@ -19,7 +19,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from itertools import batched, chain, count, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 from pathlib import PurePosixPath
 from string import punctuation
@@ -48,6 +48,7 @@ INDEX_SUFFIX = ".index.jsonl"
 STREAM_COMPRESSION, MEMBER_COMPRESSION = 1, 6
 
 _RECORDS_PER_BATCH = 128
+_PAYLOAD_BYTES_PER_BATCH = 2**23
 _MANIFEST = (
     "archive string, number long, record_id string, page_id long,"
     " payload_bytes long, payload_digest string"
@@ -247,7 +248,20 @@ def _map_rows(table: DataFrame, transform, schema: str) -> DataFrame:
                 yield from batch.slice(first, _RECORDS_PER_BATCH).to_pylist()
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(transform(rows_of(batches)), _RECORDS_PER_BATCH):
+        for rows in _in_batches(transform(rows_of(batches))):
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     return table.mapInArrow(apply, schema)
+
+
+def _in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """A batch ends early when its payloads are large, so that long records do not pile up."""
+    batch, n_bytes = [], 0
+    for row in rows:
+        batch.append(row)
+        n_bytes += sum(len(value) for value in row if isinstance(value, bytes))
+        if len(batch) == _RECORDS_PER_BATCH or n_bytes >= _PAYLOAD_BYTES_PER_BATCH:
+            yield batch
+            batch, n_bytes = [], 0
+    if batch:
+        yield batch

@@ -76,6 +76,13 @@ def test_payloads_survive_many_archives_and_a_repeated_run(spark, tmp_path):
     assert len({row.record_id for row in records}) == len(PAGES)
 
 
+def test_large_payloads_end_a_batch_early():
+    rows = [(key, bytes(5_000_000 if key < 5 else 10)) for key in range(200)]
+    batches = list(warc._in_batches(rows))
+    assert list(map(len, batches)) == [2, 2, 128, 68]
+    assert [row for batch in batches for row in batch] == rows
+
+
 def test_foreign_and_damaged_archives_become_one_indexed_member_per_record(spark, tmp_path):
     records = [foreign_record("warcinfo", b""), foreign_record("resource", bytes(range(256)) * 9)]
     whole = b"".join(records)
