@@ -7,7 +7,6 @@ projection over the feature table, with no join and no Python worker.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -31,8 +30,10 @@ from scorewright.sources.feature_tables import has_finite_features
 
 TREE_FAMILIES = ("tree", "forest", "boosted")
 
-# The most models that one pass applies, which bounds the literals sent to each task.
+# The most models that one pass applies, and the most nodes or numbers that they have together.
+# These bound the literals sent to each task.
 MODELS_PER_PASS = 32
+ELEMENTS_PER_PASS = 2**16
 
 
 class Scorer(NamedTuple):
@@ -90,6 +91,20 @@ def sound_models(run: Run, checked: DataFrame) -> DataFrame:
     return checked.where(F.isnull("defect")).drop("defect")
 
 
+def in_groups(models: DataFrame) -> Iterator[list[Row]]:
+    """The models in groups that one pass can apply. One that is larger than a group stays alone."""
+    group, n_elements = [], 0
+    for model in models.toLocalIterator():
+        size = sum(len(field) for field in model if isinstance(field, list))
+        if group and (len(group) == MODELS_PER_PASS or n_elements + size > ELEMENTS_PER_PASS):
+            yield group
+            group, n_elements = [], 0
+        group.append(model)
+        n_elements += size
+    if group:
+        yield group
+
+
 def linear_scorer(model: Row) -> Scorer:
     """Score sparse features by a sound logistic model; a feature with spread 0 has no effect."""
     slopes = np.array(model.weights) * reciprocal(np.array(model.spreads))
@@ -147,7 +162,7 @@ def score_in_passes(
     Rows with equal ``keys`` must be copies. They are dropped after scoring, so the shuffle carries
     scores instead of features. A row with a feature that is not finite gets null scores.
     """
-    for models in batched(sound.toLocalIterator(), MODELS_PER_PASS):
+    for models in in_groups(sound):
         scorers = [make_scorer(model) for model in models]
         raw_scores = F.when(has_finite_features(rows), F.array(*(s.raw_score for s in scorers)))
         distinct = rows.select(*keys, raw_scores.alias("raw_scores")).distinct()
@@ -168,7 +183,7 @@ def with_areas(
 ) -> DataFrame:
     """Append each model's ``auc`` on labelled rows, scoring a bounded group of models at a time."""
     areas = []
-    for models in batched(sound.toLocalIterator(), MODELS_PER_PASS):
+    for models in in_groups(sound):
         found = areas_of(rows, [make_scorer(model).raw_score for model in models])
         areas += [(model.model_id, area) for model, area in zip(models, found)]
     listed = small_table(rows.sparkSession, areas, "model_id bigint, auc double")

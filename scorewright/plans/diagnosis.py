@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +57,7 @@ def permutation_importance(
 
     keys = ["model_id", "feature_no"]
     areas = small_table(spark, [], "model_id bigint, feature_no int, auc double")
-    for group in batched(sound.toLocalIterator(), stored.MODELS_PER_PASS):
+    for group in stored.in_groups(sound):
         scores = importance.shuffled_scores(paired, group)
         areas = areas.union(ranking.area_under_roc(scores, keys).select(*keys, "auc"))
     areas = run.save("areas", areas)

@@ -124,6 +124,15 @@ def test_scoring_reports_what_it_skips_and_takes_models_in_groups(
     assert "5 snapshots have missing" in caplog.text
 
 
+def test_groups_of_models_are_bounded_by_their_nodes_too(spark, monkeypatch):
+    monkeypatch.setattr(stored, "MODELS_PER_PASS", 3)
+    monkeypatch.setattr(stored, "ELEMENTS_PER_PASS", 10)
+    sizes = [25, 6, 4, 1, 1, 1, 1, 10]
+    models = spark.createDataFrame([([0] * size,) for size in sizes], "nodes array<int>")
+    groups = [[len(model.nodes) for model in group] for group in stored.in_groups(models)]
+    assert groups == [[25], [6, 4], [1, 1, 1], [1], [10]]
+
+
 def test_searches_with_too_many_runs_to_list_give_the_same_winners(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(evaluation, "MAX_LISTED_RUNS", 1)
     winners = evaluation.best_candidate(spark, odd_dir)
