@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +36,20 @@ def unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
         spark.conf.unset(setting)
 
 
+def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """The rows, and a function for their named aggregates once a pass has read all of them."""
+    observation = Observation()
+
+    def values() -> dict:
+        try:
+            return observation.get
+        except Py4JJavaError:
+            # If the pass kept no row, adaptive execution has pruned its stage and the observation.
+            return rows.agg(*aggregates).first().asDict()
+
+    return rows.observe(observation, *aggregates), values
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn model-sized results, such as coefficients or metrics, into a DataFrame."""
     fields = StructType.fromDDL(schema)

@@ -9,11 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.frames import cached
+from scorewright.frames import cached, observed
 from scorewright.functions.vectors import needed_width, with_width
 from scorewright.run import Run
 from scorewright.sources import STATUSES, VALID
@@ -56,15 +55,10 @@ def valid_for_one_pass(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def counted_in_passing(run: Run, rows: DataFrame) -> Iterator[DataFrame]:
     """All rows, whose statuses are counted during the first pass that the block makes over them."""
-    tally = Observation()
     counts = [F.expr(f"count_if(status = '{status}')").alias(status) for status in STATUSES]
-    yield rows.observe(tally, *counts)
-    try:
-        counted = tally.get
-    except Py4JJavaError:
-        # If no row was valid, adaptive execution has pruned the empty stage and its observation.
-        counted = _count_by_status(rows)
-    _record(run, rows, counted)
+    watched, counted = observed(rows, *counts)
+    yield watched
+    _record(run, rows, counted())
 
 
 @contextmanager

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from scorewright.frames import observed
 from scorewright.functions.vectors import width_of
-from scorewright.operators.balancing import class_counts, require_both_classes
+from scorewright.operators.balancing import require_both_classes
 from scorewright.operators.moments import MAX_MODEL_WIDTH, require_width
 from scorewright.operators.screening import set_aside, valid_only
-from scorewright.operators.splitting import training_rows
+from scorewright.operators.splitting import TEST
 from scorewright.run import Run
+from scorewright.sources import VALID
 
 
 def stage_vectors(run: Run, rows: DataFrame) -> DataFrame:
@@ -43,7 +45,14 @@ def stage_vectors(run: Run, rows: DataFrame) -> DataFrame:
 
 def stage_for_training(run: Run, rows: DataFrame) -> DataFrame:
     """Like :func:`stage_vectors`, but fail unless the training rows hold both classes."""
-    vectors = stage_vectors(run, rows)
-    training = training_rows(vectors) if "part" in vectors.columns else vectors
-    require_both_classes(*class_counts(training))
+    label = F.col("label")
+    if "part" in rows.columns:
+        label = F.when(F.col("part") != TEST, label)
+    if "status" in rows.columns:
+        label = F.when(F.col("status") == VALID, label)
+    watched, class_counts = observed(
+        rows, F.count_if(label == 0).alias("n_negative"), F.count_if(label == 1).alias("n_positive")
+    )
+    vectors = stage_vectors(run, watched)
+    require_both_classes(**class_counts())
     return vectors
