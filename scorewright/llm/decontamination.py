@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, also when they are paraphrased.
 
 1. The term weights come from the windows of all documents.
-2. A randomized SVD of the items' sections and of a sample of the windows gives a latent space.
+2. A randomized SVD of the items' sections and of all those windows gives a latent space. Its power
+   iterations run on the sections, and one pass then multiplies their result by the whole matrix.
 3. Every window of every document is projected and compared with all sections by cosine.
 4. Around each candidate, the longest common subsequence of words and the answer decide.
 
@@ -11,7 +12,6 @@ latent space. Several blocks share a pass over the corpus, and only those are in
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,7 +19,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.frames import unused_name
@@ -30,6 +30,7 @@ from scorewright.llm.tables import row_key, stored
 from scorewright.llm.texts import over_texts, records, text_chunks, text_of
 from scorewright.llm.words import Words, terms
 from scorewright.operators.lookup import lookup_join
+from scorewright.operators.reduction import reduce_partitions
 
 # A longer item is compared in stretches of this many words, so that a part of it is a leak too.
 EXCERPT_WORDS = 64
@@ -56,8 +57,8 @@ class LeakRules:
     ``min_lcs_share`` of its words stand there in order, or ``min_lcs_share_with_answer`` of them
     and its answer. Items of fewer than ``min_item_words`` words would match by chance, and never
     count. The space has ``rank`` dimensions and is fitted on a block of about ``block_bytes`` of
-    items and answers together with about ``sample_windows`` windows of the corpus. One pass over
-    the corpus searches ``blocks_per_pass`` blocks, each of which costs a task tens of megabytes.
+    items and answers together with every window of the corpus. One pass over the corpus fits or
+    searches ``blocks_per_pass`` blocks, each of which costs a task tens of megabytes.
     """
 
     min_cosine: float = 0.25
@@ -65,7 +66,6 @@ class LeakRules:
     min_lcs_share_with_answer: float = 0.6
     min_item_words: int = 6
     rank: int = 128
-    sample_windows: int = 2**13
     block_bytes: int = 2**20
     blocks_per_pass: int = 4
 
@@ -152,20 +152,21 @@ def _leaks(
     answer = text_of(answer_col or F.lit(""))
     items = benchmark.select("item_id", text_of("text").alias("text"), answer.alias("answer"))
     idf, n_windows = latent.inverse_frequencies(texts.select("text"))
-    is_sampled = F.pmod(F.xxhash64("key"), F.lit(max(n_windows, 1))) < rules.sample_windows
-    sample = stored(texts.where(is_sampled).select("text"), "sampled-texts")
 
     evidence = ", ".join(f"{name}: {kind}" for name, (kind, _) in _EVIDENCE.items())
     leak_type = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, {evidence}>>"
     item_bytes = F.octet_length("text") + F.octet_length("answer")
     n_blocks = 1 + (items.agg(F.sum(item_bytes)).first()[0] or 0) // rules.block_bytes
 
-    def prepare(number: int) -> _Search:
+    def prepare(number: int) -> _Items:
         block = items.where(F.pmod(F.xxhash64("*"), F.lit(n_blocks)) == number).distinct()
-        return _Search(block.toArrow(), sample, idf, min(n_windows, rules.sample_windows), rules)
+        return _Items(block.toArrow(), idf, rules)
 
     def search_corpus(numbers: Sequence[int]) -> DataFrame:
-        search = partial(_search_texts, [prepare(number) for number in numbers], idf)
+        blocks = [prepare(number) for number in numbers]
+        bases = _fit_bases(blocks, texts.select("text"), idf, n_windows, rules.rank)
+        searches = [_Search(block, basis, rules) for block, basis in zip(blocks, bases)]
+        search = partial(_search_texts, searches, idf)
         leaks = texts.select("key", over_texts(search, leak_type, "text").alias("leaks"))
         return stored(leaks.select("key", F.inline("leaks")).distinct(), "leaks")
 
@@ -173,6 +174,36 @@ def _leaks(
     return reduce(DataFrame.union, found).distinct()
 
 
+def _fit_bases(
+    blocks: Sequence[_Items], texts: DataFrame, idf: np.ndarray, n_windows: int, rank: int
+) -> Iterator[np.ndarray]:
+    """Singular vectors over each block's terms, from its sections and the windows of all texts.
+
+    The windows together weigh no more than the sections. All blocks share one pass over them.
+    """
+    probes = [block.probe(texts.sparkSession, rank) for block in blocks]
+    columns = [block.columns for block in blocks]
+
+    def sketch_windows(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+        images = [np.zeros(probe.shape) for probe in probes]
+        for chunk in text_chunks(batches):
+            windows = Passages.windows(terms(chunk["text"]))
+            weights = windows.tf_idf(idf)
+            for image, own, probe in zip(images, columns, probes):
+                image += latent.sketch(own.take(windows.buckets), weights, probe)
+        return images
+
+    n_bytes = 8 * sum(probe.size for probe in probes)
+    images = reduce_partitions(texts, sketch_windows, n_bytes, lambda *both: [*map(np.add, *both)])
+    for block, probe, image in zip(blocks, probes, images or sketch_windows(iter(()))):
+        n_sections = len(block.weights)
+        sections = latent.sketch(block.columns[block.sections.buckets], block.weights, probe)
+        whole = sections + image * (n_sections / max(n_windows, n_sections, 1))
+        basis = latent.sketched_basis(probe, whole, rank)
+        basis[0] = 0
+        yield np.ascontiguousarray(basis, np.float32)
+
+
 def _search_texts(searches: Sequence[_Search], idf: np.ndarray, texts: pa.Array) -> pa.ListArray:
     """For each text, the items that leaked into it. All blocks share its windows and weights."""
     words = terms(texts)
@@ -184,23 +215,39 @@ def _search_texts(searches: Sequence[_Search], idf: np.ndarray, texts: pa.Array)
     return list_array(offsets, pa.concat_arrays(leaks).take(np.argsort(owners, kind="stable")))
 
 
+class _Items:
+    """One block of items, and their sections as weights over the block's own terms."""
+
+    def __init__(self, items: pa.Table, idf: np.ndarray, rules: LeakRules):
+        items = items.sort_by("text")
+        self.table = items.filter(terms(items["text"]).lengths >= rules.min_item_words)
+        self.words = terms(self.table["text"])
+        self.sections = Passages.sections(self.words)
+        self.weights = self.sections.tf_idf(idf)
+        self.columns = latent.column_numbers(latent.term_buckets(self.words))
+
+    def probe(self, spark: SparkSession, rank: int) -> np.ndarray:
+        """The sections' own leading directions, with some to spare."""
+        if not len(self.weights):
+            return np.zeros((1, 1), np.float32)
+        rows = latent.sparse_rows(self.columns[self.sections.buckets], self.weights)
+        matrix = spark.createDataFrame(pa.table(rows), "indices array<int>, values array<double>")
+        width = int(self.columns.max()) + 1
+        _, probe = latent.randomized_svd(matrix, width, rank + latent.SPARE_DIRECTIONS)
+        probe[0] = 0
+        return np.ascontiguousarray(probe, np.float32)
+
+
 class _Search:
     """One block of items with its latent space. It travels to the tasks."""
 
-    def __init__(
-        self, items: pa.Table, sample: DataFrame, idf: np.ndarray, n_sampled: int, rules: LeakRules
-    ):
-        items = items.sort_by("text")
-        items = items.filter(terms(items["text"]).lengths >= rules.min_item_words)
-        words = terms(items["text"])
-        self.rules, self.idf = rules, idf
-        self.item_ids = items["item_id"].combine_chunks()
-        self.item_words = _hash_lists(words)
-        self.answers = _hash_lists(terms(items["answer"]))
-        self.sections = Passages.sections(words)
-        self.section_weights = self.sections.tf_idf(idf)
-        self.columns = latent.column_numbers(latent.term_buckets(words))
-        self.basis = self._fit_basis(sample, n_sampled)
+    def __init__(self, items: _Items, basis: np.ndarray, rules: LeakRules):
+        self.rules, self.basis = rules, basis
+        self.item_ids = items.table["item_id"].combine_chunks()
+        self.item_words = _hash_lists(items.words)
+        self.answers = _hash_lists(terms(items.table["answer"]))
+        self.sections, self.section_weights = items.sections, items.weights
+        self.columns = items.columns
 
         # Dividing by the share of a section that the space keeps puts its products with unit
         # windows on the scale of a cosine: 1 for the section itself.
@@ -228,28 +275,6 @@ class _Search:
         leaks = records(item_id=self.item_ids.take(item.astype(np.int64)), **evidence)
         return text.astype(np.int64), leaks
 
-    def _fit_basis(self, sample: DataFrame, n_sampled: int) -> np.ndarray:
-        """Singular vectors over the items' terms; sections and sampled windows weigh the same."""
-        columns, idf = self.columns, self.idf
-        if not len(self.section_weights):
-            return np.zeros((1, 1), np.float32)
-        scale = math.sqrt(len(self.section_weights) / max(n_sampled, len(self.section_weights)))
-
-        def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches):
-                windows = Passages.windows(terms(chunk["text"]))
-                yield latent.sparse_rows(columns[windows.buckets], scale * windows.tf_idf(idf))
-
-        schema = "indices array<int>, values array<double>"
-        sections = latent.sparse_rows(columns[self.sections.buckets], self.section_weights)
-        matrix = sample.mapInArrow(window_rows, schema).union(
-            sample.sparkSession.createDataFrame(pa.table(sections), schema)
-        )
-        width = int(columns.max()) + 1
-        _, basis = latent.randomized_svd(stored(matrix, "passages"), width, self.rules.rank)
-        basis[0] = 0
-        return np.ascontiguousarray(basis, np.float32)
-
     def _close_pairs(self, windows: Passages, weights: np.ndarray) -> Iterator[tuple]:
         """Windows and sections that are close in the latent space, a bounded number at a time."""
         points = latent.project(self.columns.take(windows.buckets), weights, self.basis)

@@ -29,6 +29,9 @@ POWER_ITERATIONS = 1
 _BLANK = N_BUCKETS
 _TERM_WEIGHTS = np.append(0, 1 + np.log(np.arange(1, WINDOW_WORDS + 1))).astype(np.float32)
 _PASSAGES_PER_PRODUCT = 32
+_PASSAGES_PER_SUM = 16
+# A direction with less than this share of the strongest one's weight is rounding noise.
+_NEGLIGIBLE_WEIGHT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -137,6 +140,32 @@ def randomized_svd(matrix: DataFrame, width: int, rank: int, seed: int = 0) -> t
     return np.sqrt(np.maximum(squares[leading], 0)), basis @ rotation[:, leading]
 
 
+def sketch(columns: np.ndarray, weights: np.ndarray, probe: np.ndarray) -> np.ndarray:
+    """``X.T @ X @ probe`` for the passages ``X``. The sketches of the parts of a matrix add up."""
+    cells = np.flatnonzero((columns > 0) & (weights > 0))
+    targets = columns.take(cells).astype(np.min_scalar_type(len(probe)))
+    cells = cells[np.argsort(targets, kind="stable")]
+    counts = np.bincount(targets, minlength=len(probe))
+    # Each column's passages are padded to rows of equal length, which project like passages.
+    firsts = offsets_of(-(-counts // _PASSAGES_PER_SUM))
+    places, shape = ranges(firsts[:-1] * _PASSAGES_PER_SUM, counts), (firsts[-1], _PASSAGES_PER_SUM)
+    passages, factors = np.zeros(shape, np.intp), np.zeros(shape, np.float32)
+    passages.put(places, cells // columns.shape[1])
+    factors.put(places, weights.take(cells))
+    sums = project(passages, factors, project(columns, weights, probe))
+    image = np.zeros(probe.shape)
+    image[counts > 0] = np.add.reduceat(sums, firsts[:-1][counts > 0])
+    return image
+
+
+def sketched_basis(probe: np.ndarray, image: np.ndarray, rank: int) -> np.ndarray:
+    """The leading right singular vectors from a :func:`sketch` (Tropp et al., 2017)."""
+    squares, rotation = np.linalg.eigh(probe.T @ image)
+    is_kept = squares > _NEGLIGIBLE_WEIGHT * squares[-1]
+    root = image @ (rotation[:, is_kept] / np.sqrt(squares[is_kept]))
+    return np.linalg.svd(root, full_matrices=False).U[:, :rank]
+
+
 def project(columns: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The latent coordinates of passages, a few at a time so that their terms stay in cache."""
     latent = np.empty((len(columns), 1, basis.shape[1]), np.float32)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from scorewright.llm import decontamination, latent, queries
 from scorewright.llm.decontamination import LeakRules, common_subsequence_length
+from scorewright.llm.words import terms
 from scorewright.operators import lookup
 from tests.llm import corpora
 from tests.llm.corpora import edited, prose
@@ -73,6 +74,41 @@ def test_recall_of_paraphrases_among_more_items_than_dimensions(spark, rules):
     assert len(found) >= 0.99 * 500
 
 
+def test_sketches_of_the_parts_give_the_singular_vectors_of_the_whole():
+    rng = np.random.default_rng(0)
+    columns = np.array([rng.permutation(40)[:8] for _ in range(500)], np.int32)
+    weights, dense = rng.random(columns.shape, np.float32), np.zeros((500, 40))
+    np.put_along_axis(dense, columns, weights * (columns > 0), axis=1)
+    probe = np.vstack([np.zeros(39), np.linalg.qr(rng.random((39, 39))).Q]).astype(np.float32)
+    parts = (slice(0, 0), slice(0, 3), slice(3, 500))
+    image = sum(latent.sketch(columns[part], weights[part], probe) for part in parts)
+
+    assert image == pytest.approx(dense.T @ dense @ probe, abs=1e-3)
+    products = np.linalg.svd(dense).Vh[:4] @ latent.sketched_basis(probe, image, rank=4)
+    assert np.abs(products) == pytest.approx(np.eye(4), abs=1e-3)
+
+
+@pytest.mark.parametrize("operator", [decontamination.flag_leaks])
+def test_the_latent_space_is_fitted_on_every_document(spark, monkeypatch, operator):
+    item, fitted = prose("item", 64), []
+    rare = [word for word in item.split() if len(word) > 4]
+    # Only the short documents join words of different sections; the long ones bring many windows.
+    pairs = [f"{first} {second}" for first, second in zip(rare[:12], reversed(rare))]
+    docs = corpora.table(spark, list(enumerate(pairs + ["filler " * 20_000] * 40)))
+
+    def watched(function, searches, idf):
+        fitted.extend(searches)
+        return lambda texts: function(searches, idf, texts)
+
+    monkeypatch.setattr(decontamination, "partial", watched)
+    operator(docs, benchmark_of(spark, [(1, item)]))
+    (space,) = fitted
+    idf, _ = latent.inverse_frequencies(docs.select("text"))
+    windows = latent.Passages.windows(terms(pa.array(pairs)))
+    points = latent.project(space.columns[windows.buckets], windows.tf_idf(idf), space.basis)
+    assert np.linalg.norm(points, axis=1) == pytest.approx(1, abs=1e-3)
+
+
 def test_blocks_that_share_a_pass_find_what_they_find_alone(spark):
     items = [(key, prose(f"item {key}", 20)) for key in range(20)]
     rows = [(key, f"{items[key][1]} {prose(key, 50)} {items[19 - key][1]}") for key in range(10)]
