@@ -88,7 +88,7 @@ def test_sketches_of_the_parts_give_the_singular_vectors_of_the_whole():
     assert np.abs(products) == pytest.approx(np.eye(4), abs=1e-3)
 
 
-@pytest.mark.parametrize("operator", [decontamination.flag_leaks])
+@pytest.mark.parametrize("operator", [decontamination.flag_leaks, decontamination.drop_leaks])
 def test_the_latent_space_is_fitted_on_every_document(spark, monkeypatch, operator):
     item, fitted = prose("item", 64), []
     rare = [word for word in item.split() if len(word) > 4]
