@@ -4,7 +4,7 @@ A document's set is its different runs of ``shingle_words`` words, with A to Z i
 fewer words, all of them are one shingle; a text without words has an empty set and no link.
 
 1. Documents with equal sets are copies, and one of them stands for all.
-2. One aggregation finds the signatures that only one set has. A set with too many of them provably
+2. Aggregations find the signatures that only one set has. A set with too many of them provably
    has no partner, which settles most of a corpus without moving a text or a shingle.
 3. The remaining sets drop their most frequent signatures, as far as the scheme has some to spare.
    The sets that share a signature gather around the most central of them, its anchor.
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ from scorewright.operators.lookup import lookup_join, salted_join
 
 _SHINGLES_PER_CHUNK = 2**19
 _SPARE_BITS = 8
+_SIGNATURE_SLICES = 3
 _PROFILE = (
     "struct<n_shingles: long, fingerprint: binary,"
     " entries: array<struct<entry: long, allowance: long>>>"
@@ -157,22 +159,30 @@ class _Join:
         """The nodes of the sets that share enough signatures to have a partner.
 
         This is the largest shuffle, so signatures keep only as many bits as the corpus needs. Two
-        that agree by chance can add a suspect, but never lose one.
+        that agree by chance can add a suspect, but never lose one. They are shuffled one slice of
+        their values at a time, whose files are released before the next is signed. Equal signatures
+        lie in the same slice, so the counts of the slices add up.
         """
         scheme, shingle_words = self.similarity.scheme, self.similarity.shingle_words
         (n_shingles,) = self.profiles.agg(F.zeroifnull(F.sum("n_shingles"))).first()
         mask = 2 ** min(n_shingles.bit_length() + _SPARE_BITS, 63) - 1
 
-        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sign(number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
                 sets = ShingleSets.of_texts(chunk["text"], shingle_words)
                 entries = scheme.entries(sets.sizes)
                 signatures, owners = scheme.signatures(sets.features, sets.offsets, entries)
-                names = _entry_names(sets, entries)
-                yield pa.record_batch({"signature": signatures & mask, "entry": names[owners]})
+                signatures, names = signatures & mask, _entry_names(sets, entries)
+                own = np.flatnonzero(signatures % _SIGNATURE_SLICES == number)
+                yield pa.record_batch({"signature": signatures[own], "entry": names[owners[own]]})
 
-        signed = self.texts.select("text").mapInArrow(sign, "signature long, entry long")
-        unshared = count_unshared(signed, "signature", "entry")
+        def count_slice(number: int) -> DataFrame:
+            texts = self.texts.select("text")
+            signed = texts.mapInArrow(partial(sign, number), "signature long, entry long")
+            return stored(count_unshared(signed, "signature", "entry"), "unshared")
+
+        counts = reduce(DataFrame.union, map(count_slice, range(_SIGNATURE_SLICES)))
+        unshared = counts.groupBy("entry").agg(F.sum("n_unshared").alias("n_unshared"))
         entries = self.copies.select("node", F.inline("entries")).join(unshared, "entry", "left")
         suspects = entries.where("coalesce(n_unshared, 0) <= allowance").select("node").distinct()
         return stored(suspects, "suspects")

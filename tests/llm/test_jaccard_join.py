@@ -116,6 +116,21 @@ def test_pairs_and_membership_hold_every_link(spark, monkeypatch, similarity):
     assert dict(members.collect()) == {key: first for (key, _), first in zip(rows, stands_for)}
 
 
+def test_signatures_are_shuffled_in_disjoint_slices(spark, monkeypatch):
+    slices, count_unshared = [], jaccard_join.count_unshared
+
+    def watched(rows, value, owner):
+        slices.append(set(rows.toArrow()[value].to_pylist()))
+        return count_unshared(rows, value, owner)
+
+    monkeypatch.setattr(jaccard_join, "count_unshared", watched)
+    rows = [(key, prose(key, 200)) for key in range(30)] + [(30, edited(prose(0, 200), 1, 0))]
+    join = jaccard_join._Join(corpora.table(spark, rows), Similarity(), "doc_id", "text")
+
+    assert {row.node.id for row in join._suspects().collect()} == {0, 30}
+    assert 2 * max(map(len, slices)) < sum(map(len, slices)) == len(set().union(*slices))
+
+
 def test_many_loose_copies_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(neighbourhoods, "BLOCK_SHINGLES", 2000)
     found = jaccard_join.similarity_classes(corpora.table(spark, loose_copies())).collect()
