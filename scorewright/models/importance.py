@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
@@ -19,6 +20,11 @@ UNSHUFFLED = 0
 SCORE_DECIMALS = 9
 STRETCHES_PER_TASK = 8
 
+# A task pairs so few rows that the file it writes can later be scored, hundreds of times a row,
+# by one task.
+ROWS_PER_TASK = 2**15
+SCORES_PER_TASK = 2**22
+
 
 def with_next_features(rows: DataFrame, key: str) -> DataFrame:
     """Append ``next_features``: those of the next row in the cyclic order of a hash of the key.
@@ -26,21 +32,29 @@ def with_next_features(rows: DataFrame, key: str) -> DataFrame:
     The hash range is cut into stretches that are sorted apart. Each stretch borrows the first row
     of the next one, which takes one collected hash per stretch.
     """
-    n_stretches = STRETCHES_PER_TASK * parallelism(rows.sparkSession)
+    n_tasks = max(parallelism(rows.sparkSession), math.ceil(rows.count() / ROWS_PER_TASK))
+    n_stretches = STRETCHES_PER_TASK * n_tasks
     placed = rows.withColumn("place", F.md5(F.concat(F.lit("shuffle:"), F.col(key).cast("string"))))
     stretch = f"shiftright(bigint(conv(left(place, 8), 16, 10)) * {n_stretches}, 32)"
-    placed = placed.withColumn("stretch", F.expr(stretch))
+    placed = placed.withColumn("stretch", F.expr(stretch).cast("int"))
     firsts = sorted(placed.groupBy("stretch").agg(F.min("place")).collect())
     lent = [(place, firsts[at - 1][0]) for at, (_, place) in enumerate(firsts)]
-    borrowers = F.broadcast(small_table(rows.sparkSession, lent, "place string, stretch bigint"))
+    borrowers = F.broadcast(small_table(rows.sparkSession, lent, "place string, stretch int"))
     borrowed = placed.drop("stretch").join(borrowers, "place").withColumn("is_own", F.lit(False))
 
     order = Window.partitionBy("stretch").orderBy(F.desc("is_own"), "place")
     both = placed.withColumn("is_own", F.lit(True)).unionByName(borrowed)
-    paired = both.withColumn("next_features", F.lead("features").over(order))
+    dealt = both.repartitionById(n_tasks, "stretch")
+    paired = dealt.withColumn("next_features", F.lead("features").over(order))
     return paired.where("is_own").select(*rows.columns, "next_features")
 
 
+def scoring_tasks(paired: DataFrame, models: Sequence[Row]) -> int:
+    """How many tasks must share the rows, each of which has a score per model and used feature."""
+    n_variants = sum(len({None, *(node.feature_no for node in model.nodes)}) for model in models)
+    return math.ceil(paired.count() / min(ROWS_PER_TASK, SCORES_PER_TASK / n_variants))
+
+
 def shuffled_scores(paired: DataFrame, models: Sequence[Row]) -> DataFrame:
     """Each row's ``score`` per sound ``model_id`` and ``feature_no`` that the model uses.
 

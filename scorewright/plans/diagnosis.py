@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.frames import small_table
+from scorewright.frames import small_table, spread_over
 from scorewright.functions.dates import utc_date
 from scorewright.functions.vectors import width_of
 from scorewright.models import importance, stored
@@ -57,10 +57,13 @@ def permutation_importance(
 
     keys = ["model_id", "feature_no"]
     areas = small_table(spark, [], "model_id bigint, feature_no int, auc double")
+    n_tasks = 1
     for group in stored.in_groups(sound):
+        n_tasks = max(n_tasks, importance.scoring_tasks(paired, group))
         scores = importance.shuffled_scores(paired, group)
         areas = areas.union(ranking.area_under_roc(scores, keys).select(*keys, "auc"))
-    areas = run.save("areas", areas)
+    with spread_over(spark, n_tasks):
+        areas = run.save("areas", areas)
 
     numbers = F.explode(F.sequence(F.lit(1), F.lit(width_of(paired)))).alias("feature_no")
     usual = areas.where(F.col("feature_no") == importance.UNSHUFFLED).drop("feature_no")

@@ -6,13 +6,16 @@ from collections import defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
-from scorewright import UnusableDataError
+from scorewright import Run, UnusableDataError
 from scorewright.jobs.feature_selection import feature_selection_job
 from scorewright.jobs.publish_logistic import publish_logistic_job
 from scorewright.jobs.publish_trees import publish_trees_job
 from scorewright.jobs.stacked_ensemble import stacked_ensemble_job
+from scorewright.models import importance
+from scorewright.operators import ranking
 from scorewright.plans import diagnosis, scoring, training
 from tests import brute_force, made_up
 
@@ -138,6 +141,27 @@ def test_importance_equals_scoring_with_each_column_rolled(spark, small_dir):
     assert not found
 
 
+def test_importance_gives_each_task_a_bounded_number_of_scores(spark, small_dir, monkeypatch):
+    usual = sorted(diagnosis.permutation_importance(spark, small_dir).collect())
+    ranked, loads, area_under_roc, save = [], [], ranking.area_under_roc, Run.save
+
+    def watched_area(scores, by):
+        ranked.append(scores)
+        return area_under_roc(scores, by)
+
+    def watched_save(run, name, table):
+        for scores in ranked:
+            loads.extend(n for _, n in scores.groupBy(F.spark_partition_id()).count().collect())
+        return save(run, name, table)
+
+    monkeypatch.setattr(ranking, "area_under_roc", watched_area)
+    monkeypatch.setattr(Run, "save", watched_save)
+    monkeypatch.setattr(importance, "SCORES_PER_TASK", 10_000)
+    monkeypatch.setattr(importance, "ROWS_PER_TASK", 40)
+    assert sorted(diagnosis.permutation_importance(spark, small_dir).collect()) == usual
+    assert max(loads) < 15_000 < sum(loads) / 4
+
+
 def test_stored_models_give_hand_computed_scores(spark, tmp_path):
     snapshot = (1, 1, None, made_up.START, 4, 1, 9, 100.0, 5.0, 1e6 + 1.4)
     tables = made_up.odd_tables() | {"customer_feed": made_up.customer_feed([snapshot])}
