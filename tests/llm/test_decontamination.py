@@ -90,23 +90,26 @@ def test_sketches_of_the_parts_give_the_singular_vectors_of_the_whole():
 
 @pytest.mark.parametrize("operator", [decontamination.flag_leaks, decontamination.drop_leaks])
 def test_the_latent_space_is_fitted_on_every_document(spark, monkeypatch, operator):
-    item, fitted = prose("item", 64), []
-    rare = [word for word in item.split() if len(word) > 4]
-    # Only the short documents join words of different sections; the long ones bring many windows.
-    pairs = [f"{first} {second}" for first, second in zip(rare[:12], reversed(rare))]
-    docs = corpora.table(spark, list(enumerate(pairs + ["filler " * 20_000] * 40)))
+    item, fitted = prose("item", 12), []
+    texts = [f"{word} " * 8000 for word in item.split() * 3]
+    docs = corpora.table(spark, list(enumerate(texts)))
 
     def watched(function, searches, idf):
         fitted.extend(searches)
         return lambda texts: function(searches, idf, texts)
 
     monkeypatch.setattr(decontamination, "partial", watched)
-    operator(docs, benchmark_of(spark, [(1, item)]))
+    operator(docs, benchmark_of(spark, [(1, item)]), LeakRules(rank=1))
     (space,) = fitted
     idf, _ = latent.inverse_frequencies(docs.select("text"))
-    windows = latent.Passages.windows(terms(pa.array(pairs)))
-    points = latent.project(space.columns[windows.buckets], windows.tf_idf(idf), space.basis)
-    assert np.linalg.norm(points, axis=1) == pytest.approx(1, abs=1e-3)
+    passages = latent.Passages.windows(terms(pa.array([item, *texts])))
+    dense = np.zeros((len(passages.texts), len(space.basis)))
+    cells = np.arange(len(dense))[:, np.newaxis], space.columns[passages.buckets]
+    np.add.at(dense, cells, passages.tf_idf(idf))
+    dense[1:] /= np.sqrt(len(dense) - 1)
+
+    exact = np.linalg.svd(dense, full_matrices=False).Vh[0]
+    assert np.abs(space.basis[:, 0]) == pytest.approx(np.abs(exact), abs=1e-4)
 
 
 def test_blocks_that_share_a_pass_find_what_they_find_alone(spark):
