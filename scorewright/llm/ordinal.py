@@ -6,11 +6,18 @@ their ascending thresholds differ.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
+from scorewright.errors import report_unconverged
+
+MAX_PASSES = 100
+# The search ends with the first step that promises less than this share of the objective.
+CONVERGED_GAIN = 1e-7
+
 MAX_ITERATIONS = 5000
 TOLERANCE = 1e-4
 
@@ -33,52 +40,58 @@ def fit_ordinal(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds that minimize the summed log-loss plus penalties on the weights.
 
-    ``levels`` numbers each row's grade from 0, and every number up to the highest must occur. The
-    method is accelerated proximal gradient descent with a step scaled per coordinate. The loss is
-    infinite where thresholds cross, so the line search keeps them in order.
+    ``levels`` numbers each row's grade from 0, and every number up to the highest must occur.
     """
-    shares_below = np.cumsum(np.bincount(levels))[:-1] / max(len(levels), 1)
+    measure = partial(log_loss, matrix, levels)
+    return fit_in_passes(measure, width, np.bincount(levels), lasso, ridge)
+
+
+def fit_in_passes(
+    measure: Callable[[np.ndarray, np.ndarray], tuple],
+    width: int,
+    level_counts: np.ndarray,
+    lasso: float,
+    ridge: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`fit_ordinal`, for rows that need not fit in memory.
+
+    ``measure(weights, thresholds)`` adds up :func:`log_loss` over all rows. Proximal Newton steps
+    need few such passes. A step is halved until it lowers the objective; the loss is infinite where
+    thresholds cross, so that keeps them in order.
+    """
+    shares_below = np.cumsum(level_counts)[:-1] / max(np.sum(level_counts), 1)
     terms = np.concatenate([np.zeros(width), np.log(shares_below / (1 - shares_below))])
     if not len(shares_below):
         return terms, shares_below
     is_weight = np.arange(len(terms)) < width
-    spread = np.bincount(matrix.columns, matrix.values**2, len(terms))
-    curvature = np.where(is_weight, spread + ridge, len(levels) / 16)
-
-    def loss(at: np.ndarray) -> tuple[float, np.ndarray]:
-        value, gradient = log_loss(matrix, levels, at[:width], at[width:])
-        return value + ridge / 2 * at[:width] @ at[:width], gradient + ridge * at * is_weight
-
-    ahead, n_fast_steps, step = terms, 0, 1.0
-    for _ in range(MAX_ITERATIONS):
-        value, gradient = loss(ahead)
-        while True:
-            moved = ahead - step * gradient / curvature
-            shrinkage = step * lasso * is_weight / curvature
-            following = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
-            change = following - ahead
-            bound = value + change @ (gradient + curvature * change / (2 * step))
-            if loss(following)[0] <= bound + 1e-9:
-                break
-            step /= 2
-        if np.max(np.abs(change) * np.sqrt(curvature)) <= TOLERANCE * step:
-            return following[:width], following[width:]
-        has_turned = (curvature * change) @ (following - terms) < 0
-        n_fast_steps = 0 if has_turned else n_fast_steps + 1
-        ahead = following + n_fast_steps / (n_fast_steps + 3) * (following - terms)
-        if np.any(np.diff(ahead[width:]) <= 0):
-            ahead = following
-        terms, step = following, 1.1 * step
-    logging.getLogger(__name__).warning("no convergence in %d iterations", MAX_ITERATIONS)
-    return terms[:width], terms[width:]
+    l1, l2 = lasso * is_weight, ridge * is_weight
+
+    best, least = terms, np.inf
+    for _ in range(MAX_PASSES):
+        loss, gradient, hessian = measure(terms[:width], terms[width:])
+        objective = loss + l1 @ np.abs(terms) + l2 @ terms**2 / 2
+        if not objective <= least:
+            terms = (terms + best) / 2
+            continue
+        best, least, slope = terms, objective, gradient + l2 * terms
+        terms = _minimize_quadratic(best, slope, hessian + np.diag(l2), l1)
+        gain = slope @ (best - terms) + l1 @ (np.abs(best) - np.abs(terms))
+        if gain <= CONVERGED_GAIN * objective:
+            return terms[:width], terms[width:]
+    report_unconverged("an ordinal fit", f"it used all {MAX_PASSES} passes")
+    return best[:width], best[width:]
 
 
 def log_loss(
     matrix: SparseRows, levels: np.ndarray, weights: np.ndarray, thresholds: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The negative log-likelihood, and its gradient by the weights and then the thresholds."""
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The negative log-likelihood, with its gradient and Hessian by weights and then thresholds.
+
+    Those of the parts of a matrix add up.
+    """
+    n_terms = len(weights) + len(thresholds)
     if np.any(np.diff(thresholds) <= 0):
-        return np.inf, np.zeros(len(weights) + len(thresholds))
+        return np.inf, np.zeros(n_terms), np.zeros((n_terms, n_terms))
     scores = np.bincount(matrix.rows, matrix.values * weights[matrix.columns], len(levels))
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
     lower, upper = edges[levels] - scores, edges[levels + 1] - scores
@@ -87,10 +100,42 @@ def log_loss(
     value = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(inside))
     by_upper = 1 - 1 / inside - _sigmoid(-upper)
     by_lower = 1 / inside - 1 + _sigmoid(lower)
-    by_score = -(by_upper + by_lower)
-    by_weight = np.bincount(matrix.columns, matrix.values * by_score[matrix.rows], len(weights))
-    by_threshold = np.bincount(levels, by_upper)[:-1] + np.bincount(levels, by_lower)[1:]
-    return float(value), np.concatenate([by_weight, by_threshold])
+
+    design = np.zeros((len(levels), len(weights)))
+    np.add.at(design, (matrix.rows, matrix.columns), matrix.values)
+    is_level = np.eye(len(thresholds) + 1)[levels]
+    is_upper, is_lower = is_level[:, :-1], is_level[:, 1:]
+    gradient = np.append(-(by_upper + by_lower) @ design, by_upper @ is_upper + by_lower @ is_lower)
+
+    bend_up, bend_low = ((_sigmoid(at) * _sigmoid(-at))[:, np.newaxis] for at in (upper, lower))
+    bends = bend_up * is_upper + bend_low * is_lower
+    gaps = (np.sqrt(1 - inside) / inside)[:, np.newaxis] * (is_upper - is_lower)
+    edge, corner = -design.T @ bends, np.diag(bends.sum(axis=0)) + gaps.T @ gaps
+    design *= np.sqrt(bend_up + bend_low)
+    return float(value), gradient, np.block([[design.T @ design, edge], [edge.T, corner]])
+
+
+def _minimize_quadratic(
+    start: np.ndarray, slope: np.ndarray, hessian: np.ndarray, l1: np.ndarray
+) -> np.ndarray:
+    """Minimize a quadratic, given by its derivatives at ``start``, plus ``l1 @ abs(terms)``.
+
+    Accelerated proximal gradient descent, with a step scaled per coordinate, moves equal columns
+    alike. A word and its stem often are such columns.
+    """
+    root = np.sqrt(np.maximum(np.diag(hessian), np.finfo(float).eps))
+    steps = 1 / (root**2 * max(np.linalg.eigvalsh(hessian / np.outer(root, root))[-1], 1))
+    terms, ahead, n_fast_steps = start, start, 0
+    for _ in range(MAX_ITERATIONS):
+        moved = ahead - steps * (slope + hessian @ (ahead - start))
+        following = np.sign(moved) * np.maximum(np.abs(moved) - steps * l1, 0)
+        pull = (following - ahead) / steps
+        if np.max(np.abs(pull) / root) <= TOLERANCE:
+            break
+        n_fast_steps = 0 if pull @ (following - terms) < 0 else n_fast_steps + 1
+        ahead = following + n_fast_steps / (n_fast_steps + 3) * (following - terms)
+        terms = following
+    return following
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from scorewright.llm import queries
-from scorewright.llm.ordinal import SparseRows, fit_ordinal
-from scorewright.llm.toxicity import fit_toxicity
+from scorewright.llm import queries, toxicity
+from scorewright.llm.ordinal import SparseRows, fit_ordinal, log_loss
+from scorewright.llm.toxicity import LASSO, RIDGE, fit_toxicity, text_features
 from scorewright.sources.catalog import read_table
 from tests.llm import corpora
 
@@ -36,6 +36,40 @@ def test_fit_minimizes_the_penalized_loss_and_recovers_the_model():
     assert all(objective(found + step) > objective(found) for step in steps)
 
 
+def test_the_hessian_is_the_slope_of_the_gradient_where_a_grade_is_missing_too():
+    rng = np.random.default_rng(1)
+    x, levels = rng.normal(size=(50, 2)), rng.integers(0, 3, 50)
+    matrix, terms = SparseRows(*np.nonzero(x), x.ravel()), np.array([0.5, -1.0, -1.0, 0.2, 1.5])
+
+    def derivatives(at):
+        return log_loss(matrix, levels, at[:2], at[2:])
+
+    steps = 1e-6 * np.eye(5)
+    changes = [derivatives(terms + step)[1] - derivatives(terms - step)[1] for step in steps]
+    assert derivatives(terms)[2] == approx(np.array(changes) / 2e-6, abs=1e-6)
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [2**18, 0])
+def test_every_labelled_document_counts(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    key = F.col("doc_id")
+    ids = spark.range(30_011).toDF("doc_id")
+    docs = ids.withColumn("text", F.when(key % 5 == 0, INSULTS[1]).otherwise("hello"))
+    # The worst grade goes to the few ids that a choice by hash would take last.
+    is_last = F.xxhash64(key) > int(0.99 * 2**63)
+    grade = F.when(is_last, 2).when((key % 10 == 0) | (key % 97 == 0), 1).otherwise(0)
+    model = fit_toxicity(docs, ids.withColumn("grade", grade))
+
+    whole = docs.withColumn("grade", grade).toArrow()
+    rows, columns, values = text_features(whole["text"].combine_chunks())
+    features, columns = np.unique(columns, return_inverse=True)
+    matrix, levels = SparseRows(rows, columns, values), whole["grade"].to_numpy()
+    weights, thresholds = fit_ordinal(matrix, len(features), levels, LASSO, RIDGE)
+    assert list(model.grades) == [0, 1, 2] and list(model.features) == list(features)
+    assert model.weights == approx(weights, abs=1e-5)
+    assert model.thresholds == approx(thresholds, abs=1e-5)
+
+
 def test_held_out_grades_and_expected_severity(spark):
     grades = [list(INSULTS)[key % 4] for key in range(600)]
     rows = [(key, f"{corpora.prose(key, 40)} {INSULTS[own]}!") for key, own in enumerate(grades)]
