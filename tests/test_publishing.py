@@ -1,6 +1,7 @@
 """Publishing, stacking, selecting and explaining models, against plain NumPy."""
 
 import math
+import threading
 from collections import defaultdict
 
 import numpy as np
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from scorewright import Run, UnusableDataError
+from scorewright.functions.vectors import densified, sparse_features
 from scorewright.jobs.feature_selection import feature_selection_job
 from scorewright.jobs.publish_logistic import publish_logistic_job
 from scorewright.jobs.publish_trees import publish_trees_job
 from scorewright.jobs.stacked_ensemble import stacked_ensemble_job
-from scorewright.models import importance
+from scorewright.models import importance, publishing
+from scorewright.models import stored as stored_models
 from scorewright.operators import ranking
+from scorewright.operators.staging import stage_vectors
 from scorewright.plans import diagnosis, scoring, training
 from tests import brute_force, made_up
 
@@ -85,6 +89,46 @@ def test_stack_learns_from_out_of_fold_scores(spark, medium_dir):
     assert 0.7 < scores.auc[0] == approx(combination.auc(base.where(folds < 0)), abs=1e-4)
 
 
+def test_the_folds_of_a_stack_grow_their_trees_side_by_side(spark, small_dir, monkeypatch):
+    all_started, folders = threading.Barrier(4), set()
+
+    def meet(run, training, **settings):
+        folders.add(settings.get("folder"))
+        all_started.wait(timeout=30)
+        raise InterruptedError
+
+    monkeypatch.setattr(publishing, "grown_tree_models", meet)
+    with pytest.raises(InterruptedError):
+        stacked_ensemble_job(spark, small_dir)
+    assert len(folders) == 4
+
+
+def test_tree_families_share_one_shuffle_and_score_sparse_rows_like_dense_ones(spark, run):
+    rng = np.random.default_rng(0)
+    x = rng.integers(-2, 3, (200, 3)) * 2.0
+    labels = (x[:, 0] * x[:, 1] + rng.normal(size=200) > 0) * 1.0
+    names, n_dealt = ["a", "b", "c"], spark.sparkContext.accumulator(0)
+    cells = np.column_stack([np.arange(200), labels, x]).tolist()
+    table = spark.createDataFrame(cells, ["id", "label", *names])
+    vectors = stage_vectors(run, table.select("id", "label", sparse_features(names)))
+
+    @F.udf("double")
+    def counted(key):
+        n_dealt.add(1)
+        return key
+
+    models = publishing.grown_tree_models(run, vectors.withColumn("id", counted("id"))).collect()
+    assert n_dealt.value == 200
+
+    # The odd values lie exactly on the thresholds.
+    grid = spark.createDataFrame((np.indices((7, 7, 7)).reshape(3, -1).T - 3.0).tolist(), names)
+    columns = {"own": stored_models.summed_leaves(models, 3), "features": densified(3)}
+    both = grid.select(sparse_features(names)).withColumns(columns)
+    dense = F.array(*(stored_models.tree_scorer(model).raw_score for model in models))
+    found, expected = zip(*both.select("own", dense).collect())
+    assert found == expected
+
+
 @pytest.mark.parametrize("job", [publish_logistic_job, publish_trees_job, stacked_ensemble_job])
 def test_publishing_needs_both_classes(spark, unusable_dir, job):
     with pytest.raises(UnusableDataError, match="both classes"):
